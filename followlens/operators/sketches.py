@@ -1,0 +1,57 @@
+"""Bounded-memory heavy hitters (Misra-Gries summaries).
+
+Each task summarises its rows with at most ``m`` counters in pandas; the
+summaries are summed per key with an ordinary partially aggregated
+``groupBy``, and the top k are taken from that.  A summary of ``N_p`` rows
+underestimates any key by at most ``N_p / (m + 1)``, so the summed estimate of
+every key lies within ``N / (m + 1)`` below its exact count.  With
+``m + 1 >= 1 / epsilon`` that is at most ``epsilon * N``, which is enough to
+return every key whose count is more than ``epsilon * N`` above the k-th
+count and none more than ``epsilon * N`` below it.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def misra_gries(df: DataFrame, key: str, epsilon: float = 0.001) -> DataFrame:
+    """Per-task summaries ``(key, est)`` summed over tasks: ``est`` is an
+    underestimate of each key's row count by at most ``epsilon`` times the
+    row count.  Keys absent from every summary have small counts."""
+    m = max(1, math.ceil(1.0 / epsilon))
+    key_type = df.schema[key].dataType.simpleString()
+
+    # Nested so that the task closure carries it by value.
+    def _shrink(acc: pd.Series, m: int) -> pd.Series:
+        """Keep the ``m`` largest counters, each reduced by the (m+1)-th count."""
+        if len(acc) <= m:
+            return acc
+        top = acc.nlargest(m + 1)
+        cut = top.iloc[-1]
+        return top.iloc[:m] - cut
+
+    def summarise(batches):
+        acc = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = pdf[key].value_counts()
+            acc = acc.add(counts, fill_value=0).astype("int64")
+            if len(acc) > 4 * m:
+                acc = _shrink(acc, m)
+        acc = _shrink(acc, m)
+        yield pd.DataFrame({key: acc.index.values, "est": acc.values.astype("int64")})
+
+    summaries = df.select(key).where(F.col(key).isNotNull()).mapInPandas(
+        summarise, f"{key} {key_type}, est bigint"
+    )
+    return summaries.groupBy(key).agg(F.sum("est").cast("bigint").alias("est"))
+
+
+def approx_top_k(df: DataFrame, key: str, k: int = 10, epsilon: float = 0.001) -> DataFrame:
+    """The ``k`` keys with the largest estimated row counts (ties to the
+    smaller key), as ``key, est``."""
+    return misra_gries(df, key, epsilon).orderBy(F.col("est").desc(), F.col(key).asc()).limit(k)
