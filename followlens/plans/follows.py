@@ -436,6 +436,15 @@ def description_word_count(edges: DataFrame) -> DataFrame:
     return count_by(tokens, "word", "n")
 
 
+DESCRIPTION_WORD_COUNT_SQL = r"""
+WITH t AS (SELECT unnest(CASE WHEN description = '' THEN ['']::VARCHAR[]
+                              WHEN rtrim(description, ' ') = '' THEN []::VARCHAR[]
+                              ELSE string_split(rtrim(description, ' '), ' ') END) AS word
+           FROM follow_edges WHERE description IS NOT NULL)
+SELECT word, count(*) AS n FROM t GROUP BY word
+"""
+
+
 __all__ = [
     "UNKNOWN",
     "above_average_followers",

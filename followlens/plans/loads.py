@@ -16,6 +16,8 @@ from ..operators.relational import newest_by_key, oldest_by_key
 from ..schemas import FOLLOW_EDGES, USER_PROFILES
 from ..sources.delimited import (
     FOLLOW_LAYOUT,
+    LOAD_FOLLOW_LINES_SQL,
+    LOAD_PROFILE_LINES_SQL,
     PROFILE_LAYOUT,
     load_follow_lines,
     load_profile_lines,
@@ -75,3 +77,38 @@ def tagged_sources(profile_lines: DataFrame, follow_lines: DataFrame) -> DataFra
     columns = ["source", "file_name", "byte_offset"]
     columns += [n for n, _ in PROFILE_LAYOUT] + [n for n, _ in FOLLOW_LAYOUT]
     return merged.select(*columns)
+
+
+MERGE_PROFILE_UPDATES_SQL = f"""
+WITH k AS ({LOAD_PROFILE_LINES_SQL}),
+     u AS (SELECT user_id, nickname, job_title, region_code, hobby, 0 AS src,
+                  NULL::VARCHAR AS fn, NULL::BIGINT AS bo FROM user_profiles
+           UNION ALL
+           SELECT user_id, nickname, job_title, region_code, hobby, 1, file_name, byte_offset FROM k),
+     r AS (SELECT *, row_number() OVER (PARTITION BY user_id
+                                        ORDER BY src DESC, fn DESC NULLS LAST, bo DESC NULLS LAST) AS rk
+           FROM u)
+SELECT user_id, nickname, job_title, region_code, hobby FROM r WHERE rk = 1
+"""
+
+MERGE_FOLLOW_LINES_SQL = f"""
+WITH k AS ({LOAD_FOLLOW_LINES_SQL}),
+     f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY follow_id
+                                                       ORDER BY file_name, byte_offset) AS rk FROM k) t
+           WHERE rk = 1)
+SELECT follow_id, follower_id, followee_id, follow_time, description FROM follow_edges
+UNION ALL
+SELECT follow_id, follower_id, followee_id, follow_time, description FROM f
+WHERE follow_id NOT IN (SELECT follow_id FROM follow_edges)
+"""
+
+TAGGED_SOURCES_SQL = f"""
+SELECT 'profiles' AS source, file_name, byte_offset, user_id, nickname, job_title, region_code, hobby,
+       NULL::BIGINT AS follow_id, NULL::BIGINT AS follower_id, NULL::BIGINT AS followee_id,
+       NULL::BIGINT AS follow_time, NULL::VARCHAR AS description
+FROM ({LOAD_PROFILE_LINES_SQL}) p
+UNION ALL
+SELECT 'follows', file_name, byte_offset, NULL, NULL, NULL, NULL, NULL,
+       follow_id, follower_id, followee_id, follow_time, description
+FROM ({LOAD_FOLLOW_LINES_SQL}) f
+"""

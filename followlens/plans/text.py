@@ -25,7 +25,31 @@ def line_tokens(lines: DataFrame) -> DataFrame:
     ).withColumn("position", F.col("position").cast("int"))
 
 
+# Tokens of a line in DuckDB, with the same rules: CR removed, trailing
+# spaces dropped, an empty line one empty token, a line of spaces none.
+_TOKENS_SQL = r"""
+CASE WHEN s = '' THEN ['']::VARCHAR[]
+     WHEN rtrim(s, ' ') = '' THEN []::VARCHAR[]
+     ELSE string_split(rtrim(s, ' '), ' ') END
+"""
+
+LINE_TOKENS_SQL = f"""
+WITH l AS (SELECT file_name, byte_offset, regexp_replace(line, '\\r$', '') AS s FROM note_lines),
+     t AS (SELECT file_name, byte_offset, {_TOKENS_SQL} AS toks FROM l)
+SELECT file_name, byte_offset, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS position,
+       unnest(toks) AS token
+FROM t
+"""
+
+
 def word_count(lines: DataFrame, col: str = "line") -> DataFrame:
     """Occurrences of every token over all lines."""
     tokens = lines.select(F.explode(space_tokens(strip_one_cr(F.col(col)))).alias("word"))
     return count_by(tokens, "word", "n")
+
+
+WORD_COUNT_SQL = f"""
+WITH l AS (SELECT regexp_replace(line, '\\r$', '') AS s FROM note_lines),
+     t AS (SELECT unnest({_TOKENS_SQL}) AS word FROM l)
+SELECT word, count(*) AS n FROM t GROUP BY word
+"""

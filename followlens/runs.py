@@ -348,3 +348,20 @@ def activity_summary_line():
         F.col("user_id").cast("string"), F.lit("\t"), F.col("n_actions").cast("string"),
         F.lit(", "), F.col("n_pages").cast("string"),
     )
+
+
+# Learned scores
+
+
+def run_follow_back_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.prediction import follow_back_prediction
+
+    t = _t(spark, folder)
+    return follow_back_prediction(t.follow_edges, t.user_profiles, t.page_visits).scores
+
+
+def run_inactivity_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.prediction import inactivity_prediction
+
+    t = _t(spark, folder)
+    return inactivity_prediction(t.page_visits, t.follow_edges, t.user_profiles).scores

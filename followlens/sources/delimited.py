@@ -157,3 +157,35 @@ def read_text_lines(spark, path: str) -> DataFrame:
     return numbered.where(~((F.col("i") == F.col("_n")) & (F.col("line") == ""))).select(
         "file_name", "byte_offset", "line"
     )
+
+
+def _duck_load_sql(table: str, layout: Sequence[tuple[str, str]]) -> str:
+    """DuckDB SQL stating the kept rows of a drop, with the same rules."""
+    trim = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    duck_types = {"long": "BIGINT", "int": "INTEGER"}
+    fields, checks = [], []
+    for i, (name, kind) in enumerate(layout, start=1):
+        raw = f"f[{i}]"
+        if kind == "text":
+            fields.append(f"{raw} AS {name}")
+            continue
+        t = trim.format(x=raw)
+        fields.append(
+            f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {duck_types[kind]}) END AS {name}"
+        )
+        checks.append(f"{name} IS NOT NULL")
+    names = ", ".join(n for n, _ in layout)
+    where = " AND ".join([f"nf >= {len(layout)}", *checks])
+    return f"""
+WITH l AS (SELECT file_name, byte_offset, regexp_replace(line, '\\r$', '') AS s FROM {table}),
+     f AS (SELECT file_name, byte_offset,
+                  CASE WHEN s = '' THEN ['']::VARCHAR[] WHEN rtrim(s, ',') = '' THEN []::VARCHAR[]
+                       ELSE string_split(rtrim(s, ','), ',') END AS f FROM l),
+     p AS (SELECT file_name, byte_offset, len(f) AS nf, {", ".join(fields)} FROM f)
+SELECT {names}, file_name, byte_offset FROM p WHERE {where}
+"""
+
+
+LOAD_PROFILE_LINES_SQL = _duck_load_sql("profile_lines", PROFILE_LAYOUT)
+LOAD_FOLLOW_LINES_SQL = _duck_load_sql("follow_lines", FOLLOW_LAYOUT)
+LOAD_VISIT_LINES_SQL = _duck_load_sql("visit_lines", VISIT_LAYOUT)

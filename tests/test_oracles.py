@@ -7,11 +7,12 @@ import pytest
 
 from followlens import runs
 from followlens.plans import follows, graph, loads, profiles, text, visits
+from followlens.sources import delimited
 
 from .compare import assert_same_rows
 from .conftest import duck_for
 
-MODULES = [profiles, follows, visits, graph, text, loads]
+MODULES = [profiles, follows, visits, graph, text, loads, delimited]
 
 
 def _cases():
