@@ -134,12 +134,14 @@ def read_text_lines(spark, path: str) -> DataFrame:
 
     ``file_name`` is the file's path; the offset of each line is the byte
     length (UTF-8) of the lines before it plus their line feeds, so it
-    depends only on the file.  Files are read whole (``wholetext``) so that
-    offsets never depend on how a file is split; a drop is many files of
-    bounded size, which keeps each task small.
+    depends only on the file.  Files are read whole as bytes
+    (``binaryFile``) and decoded in the JVM: offsets never depend on how a
+    file is split, and a byte-order mark stays in the first line, where the
+    text reader would drop it.  A drop is many files of bounded size, which
+    keeps each task small.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    files = spark.read.format("binaryFile").load(path).select(
+        F.col("path").alias("file_name"), F.decode(F.col("content"), "UTF-8").alias("value")
     )
     parts = files.select(
         "file_name", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("i", "line")
