@@ -111,15 +111,17 @@ FROM follow_edges
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def follower_count_quantiles(edges: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def follower_count_quantiles(edges: DataFrame, quantiles=QUANTILES, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of the per-followee follower counts.
 
-    ``percentile_approx`` keeps a mergeable summary per task whose rank error
-    is at most 1/``accuracy`` of the followee count; only the summaries meet
+    ``percentile_approx`` keeps a mergeable summary per task; the value it
+    returns for q sits at a sorted position within G / ``accuracy`` of q G (G
+    followees).  A value repeated many times occupies a run of positions, and
+    the guarantee is about one position of that run.  Only the summaries meet
     in the final step.
     """
     counts = count_by(edges, "followee_id", "n")
-    qs = F.array(*[F.lit(q) for q in QUANTILES])
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
     values = counts.agg(F.percentile_approx("n", qs, accuracy).alias("v"))
     return values.select(F.inline(F.arrays_zip(qs.alias("q"), F.col("v").alias("n_followers"))))
 
