@@ -27,16 +27,17 @@ from .sources.reports import write_report as _write_lines
 from .sources.tables import TableSet
 
 
-def _tab(*parts: Column) -> Column:
-    return F.concat(*parts)
+def _tab(*parts) -> Column:
+    """Concatenate columns and literal separators (plain strings)."""
+    return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
 
 
 def _t(c: str) -> Column:
     return render(F.col(c))
 
 
-TAB = F.lit("\t")
-COMMA = F.lit(",")
+TAB = "\t"
+COMMA = ","
 
 
 @dataclass(frozen=True)

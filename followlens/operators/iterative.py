@@ -62,7 +62,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 200
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 200
 ) -> DataFrame:
     """PageRank over distinct follow pairs of different users, with the rank
     of vertices without outgoing edges spread evenly over all vertices.
@@ -70,7 +70,8 @@ def pagerank(
     Power iteration: each round joins arcs (weighted by 1/out-degree) with
     the ranks of their sources and sums the contributions per target, a
     partially aggregated shuffle even for the most-followed user.  It stops
-    when no rank moves by more than ``tol`` relative to its value.
+    when no rank moves by more than ``tol`` relative to its value; the error
+    left is then about ``tol * damping / (1 - damping)`` relative.
     """
     arcs = distinct_arcs(edges)
     out_deg = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
