@@ -174,3 +174,35 @@ def flag_missing(df: DataFrame, key: str, profiles: DataFrame, flag: str) -> Dat
         .drop(f"_m_{flag}")
         .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     )
+
+
+def full_join_defaults(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], defaults: dict[str, object]
+) -> DataFrame:
+    """Full outer join on ``on`` (the key columns are coalesced), with NULLs
+    from a missing side replaced by ``defaults``.  A sort-merge join: both
+    sides are shuffled once by the key."""
+    keys = [on] if isinstance(on, str) else list(on)
+    joined = left.join(right, keys, "full")
+    return joined.fillna(defaults) if defaults else joined
+
+
+def lookup_inner(df: DataFrame, dim: DataFrame, key: str, dim_key: str, columns: Sequence[str]) -> DataFrame:
+    """Inner lookup of ``columns`` from ``dim`` (unique on ``dim_key``); rows
+    without a match are dropped."""
+    right = dim.select(F.col(dim_key).alias("_lk"), *columns)
+    return df.join(right, df[key] == right["_lk"], "inner").drop("_lk")
+
+
+def filter_groups(df: DataFrame, keys: Sequence[str] | str, aggs: Sequence[Column], predicate: Column) -> DataFrame:
+    """``GROUP BY keys`` with ``aggs``, keeping the groups where ``predicate``
+    (over the aggregate columns) holds: SQL's ``HAVING``."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return df.groupBy(*keys).agg(*aggs).where(predicate)
+
+
+def order_by_key(df: DataFrame, key: str, as_text: bool = False) -> DataFrame:
+    """Rows ordered by ``key``: numerically, or as text by bytes (``10``
+    before ``2``).  A range-partitioned sort: every task sorts one key range."""
+    order = F.col(key).cast("string") if as_text else F.col(key)
+    return df.orderBy(order.asc())

@@ -53,3 +53,8 @@ WITH l AS (SELECT regexp_replace(line, '\\r$', '') AS s FROM note_lines),
      t AS (SELECT unnest({_TOKENS_SQL}) AS word FROM l)
 SELECT word, count(*) AS n FROM t GROUP BY word
 """
+
+
+def tokenize(df: DataFrame, col: str) -> DataFrame:
+    """One row per space-separated token of ``col`` (column ``word``)."""
+    return df.select(F.explode(space_tokens(F.col(col))).alias("word"))

@@ -191,3 +191,22 @@ SELECT {names}, file_name, byte_offset FROM p WHERE {where}
 LOAD_PROFILE_LINES_SQL = _duck_load_sql("profile_lines", PROFILE_LAYOUT)
 LOAD_FOLLOW_LINES_SQL = _duck_load_sql("follow_lines", FOLLOW_LAYOUT)
 LOAD_VISIT_LINES_SQL = _duck_load_sql("visit_lines", VISIT_LAYOUT)
+
+
+def read_sources(spark, sources: dict[str, tuple[str, Sequence[tuple[str, str]]]], mode: str = "drop") -> DataFrame:
+    """Several raw drops of different layouts as one table.
+
+    ``sources`` maps a source name to ``(path of text files, layout)``.  Each
+    drop is parsed by its own layout, tagged with ``source``, and the parts are
+    unioned by column name; fields of other layouts are NULL.
+    """
+    parts = []
+    for name, (path, layout) in sources.items():
+        rows = load_lines(read_text_lines(spark, path), layout, mode).withColumn("source", F.lit(name))
+        parts.append(rows)
+    if not parts:
+        raise ValueError("no sources given")
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part, allowMissingColumns=True)
+    return merged

@@ -1,0 +1,50 @@
+"""Generated tables: sizes, value ranges, no self-follows or self-visits,
+one coin flip per profile, and the same rows whatever the partitioning."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from followlens.plans import visits
+from followlens.sources import generate
+
+
+def test_profiles(spark):
+    df = generate.generate_profiles(spark, 2000, seed=5)
+    rows = df.collect()
+    assert [r.user_id for r in sorted(rows)] == list(range(1, 2001))
+    assert all(1 <= r.region_code <= 50 for r in rows)
+    words = [r.nickname in generate.NICKNAMES for r in rows]
+    for r, w in zip(rows, words):
+        assert (r.job_title in generate.JOB_TITLES) == w and (r.hobby in generate.HOBBIES) == w
+        if not w:
+            assert len(r.nickname) == len(r.job_title) == len(r.hobby) == 15
+            assert r.nickname.isalnum()
+    assert 0.4 < sum(words) / len(words) < 0.6
+
+
+def test_follows_and_visits(spark):
+    e = generate.generate_follows(spark, 5000, 30, seed=1)
+    assert e.count() == 5000
+    assert e.where(F.col("follower_id") == F.col("followee_id")).count() == 0
+    r = e.agg(F.min("follower_id"), F.max("followee_id"), F.min("follow_time"), F.max("follow_time")).first()
+    assert r[0] >= 1 and r[1] <= 30 and r[2] >= 1 and r[3] <= generate.MAX_HOUR
+    v = generate.generate_activity(spark, 5000, 30, seed=1)
+    assert v.where(F.col("actor_id") == F.col("page_id")).count() == 0
+    ends = {x[0] for x in v.select("page_id").distinct().collect()}
+    assert ends == set(range(1, 31))
+
+
+def test_same_rows_whatever_the_partitioning(spark):
+    a = generate.generate_follows(spark, 3000, 100, seed=9, partitions=1).collect()
+    b = generate.generate_follows(spark, 3000, 100, seed=9, partitions=7).collect()
+    assert sorted(a) == sorted(b)
+    c = generate.generate_follows(spark, 3000, 100, seed=10, partitions=7).collect()
+    assert sorted(a) != sorted(c)
+
+
+def test_analyses_run_on_generated_data(spark):
+    p = generate.generate_profiles(spark, 300, seed=2)
+    v = generate.generate_activity(spark, 3000, 300, seed=2)
+    top = visits.top_pages(v, p, 10).collect()
+    assert len(top) == 10 and all(t.nickname != "UNKNOWN" for t in top)
