@@ -6,6 +6,14 @@ the new state is checkpointed to the session's shared checkpoint folder,
 which cuts the lineage (so plans stay small and a lost executor recomputes
 one round, not all of them).  The driver only reads one number per round to
 decide whether to stop; no vertex or edge passes through it.
+
+The edge table does not change between rounds, so it is hash partitioned
+once on the key it is joined on and checkpointed; the per-vertex state is
+checkpointed with the same partitioning (a round's new state comes out of a
+join on the partitioned old state, so it keeps that partitioning).  A
+checkpointed DataFrame keeps its partitioning, so each round's join reads
+both sides in place: only the small per-vertex results move, never the
+edges.
 """
 
 from __future__ import annotations
@@ -23,6 +31,15 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _cut_by(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Hash partition ``df`` on ``key`` into ``n`` parts, then checkpoint."""
+    return _cut(df.repartition(n, key))
+
+
 def min_label_components(links: DataFrame, vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of an undirected graph, labelled by their
     smallest vertex id.
@@ -33,7 +50,9 @@ def min_label_components(links: DataFrame, vertices: DataFrame, max_rounds: int
     own label's label, which shortens long chains.  Labels only decrease and
     always name a vertex of the same component, so the fixpoint is exact.
     """
-    labels = _cut(vertices.select("user_id", F.col("user_id").alias("label")))
+    n = _partitions(links)
+    links = _cut_by(links.select("src", "dst"), "dst", n)
+    labels = _cut_by(vertices.select("user_id", F.col("user_id").alias("label")), "user_id", n)
     for _ in range(max_rounds):
         neighbour = labels.select(F.col("user_id").alias("dst"), F.col("label").alias("nl"))
         best = links.join(neighbour, "dst").groupBy("src").agg(F.min("nl").alias("m"))
@@ -46,7 +65,7 @@ def min_label_components(links: DataFrame, vertices: DataFrame, max_rounds: int
         jumped = step.join(target, step["label"] == target["t"], "left").select(
             "user_id", "old", F.least("label", F.coalesce("tl", "label")).alias("label")
         )
-        jumped = _cut(jumped)
+        jumped = _cut_by(jumped, "user_id", n)
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("user_id", "label")
         if changed == 0:
@@ -75,8 +94,9 @@ def pagerank(
     """
     arcs = distinct_arcs(edges)
     out_deg = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = _cut(
-        arcs.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
+    parts = _partitions(edges)
+    weighted = _cut_by(
+        arcs.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")), "src", parts
     )
     vertices = graph_vertices(edges)
     base = vertices.join(out_deg, vertices["user_id"] == out_deg["src"], "left").select(
@@ -86,7 +106,7 @@ def pagerank(
     n = base.count()
     if n == 0:
         return base.select("user_id", F.lit(0.0).alias("rank"))
-    ranks = _cut(base.select("user_id", "out", F.lit(1.0 / n).alias("rank")))
+    ranks = _cut_by(base.select("user_id", "out", F.lit(1.0 / n).alias("rank")), "user_id", parts)
     teleport = (1.0 - damping) / n
     for _ in range(max_rounds):
         dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
@@ -121,8 +141,10 @@ def hop_distance_to(edges: DataFrame, target: int, max_rounds: int = 10_000) ->
     frontier and the reached set are checkpointed every round.
     """
     spark = edges.sparkSession
-    back = _cut(
-        distinct_arcs(edges).select(F.col("dst").alias("user_id"), F.col("src").alias("prev"))
+    back = _cut_by(
+        distinct_arcs(edges).select(F.col("dst").alias("user_id"), F.col("src").alias("prev")),
+        "user_id",
+        _partitions(edges),
     )
     reached = _cut(spark.range(1).select(F.lit(target).cast("bigint").alias("user_id"), F.lit(0).alias("hops")))
     frontier = reached.select("user_id")
@@ -150,8 +172,9 @@ def label_propagation(edges: DataFrame, max_rounds: int = 5) -> DataFrame:
     without neighbours keep their own id.  A fixed number of rounds bounds
     the work, as the synchronous rule can oscillate.
     """
-    links = both_directions(undirected_edges(edges))
-    labels = _cut(graph_vertices(edges).select("user_id", F.col("user_id").alias("label")))
+    n = _partitions(edges)
+    links = _cut_by(both_directions(undirected_edges(edges)), "dst", n)
+    labels = _cut_by(graph_vertices(edges).select("user_id", F.col("user_id").alias("label")), "user_id", n)
     for _ in range(max_rounds):
         neighbour = labels.select(F.col("user_id").alias("dst"), F.col("label").alias("nl"))
         votes = links.join(neighbour, "dst").groupBy("src", "nl").agg(F.count(F.lit(1)).alias("v"))
