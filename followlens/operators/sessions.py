@@ -6,9 +6,13 @@ visits, so no window ever spans a whole actor's raw rows:
 
 1. visits collapse to one row per (actor, hour), which bounds an actor's
    rows by the length of the hour clock;
-2. windows run per (actor, chunk of ``chunk_hours``) and the start of a
-   session is carried across chunk borders through per-chunk summaries,
-   whose windows hold one row per chunk.
+2. within each (actor, chunk of ``chunk_hours``) a window splits the hours
+   into segments at gaps longer than ``gap``; a segment is summarised by its
+   first and last hour and its visits;
+3. per actor, a window over the segments joins a segment to the one before
+   it when the gap between them is at most ``gap``.  Inside a chunk segments
+   are already split, so only segments at chunk borders merge, and an actor
+   has at most (sessions + chunks) segments, however many visits it makes.
 """
 
 from __future__ import annotations
@@ -35,27 +39,22 @@ def sessionize(
         .withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_hours)))
     )
     in_chunk = Window.partitionBy("actor_id", "chunk").orderBy("t")
-    by_chunk = Window.partitionBy("actor_id").orderBy("chunk")
-
-    chunk_bounds = hours.groupBy("actor_id", "chunk").agg(F.max("t").alias("last"))
-    chunk_bounds = chunk_bounds.withColumn("prev_last", F.lag("last").over(by_chunk))
+    prev = F.lag("t").over(in_chunk)
+    split = hours.withColumn("_start", F.when(prev.isNull() | (F.col("t") - prev > F.lit(gap)), F.col("t")))
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    split = split.withColumn("seg_first", F.max("_start").over(upto))
+    segments = split.groupBy("actor_id", "chunk", "seg_first").agg(
+        F.max("t").alias("seg_last"), F.sum("n").alias("n")
+    )
 
-    rows = hours.join(chunk_bounds.select("actor_id", "chunk", "prev_last"), ["actor_id", "chunk"])
-    prev = F.coalesce(F.lag("t").over(in_chunk), F.col("prev_last"))
-    rows = rows.withColumn(
-        "start_here", F.when(prev.isNull() | (F.col("t") - prev > F.lit(gap)), F.col("t"))
+    by_actor = Window.partitionBy("actor_id").orderBy("seg_first")
+    prev_last = F.lag("seg_last").over(by_actor)
+    segments = segments.withColumn(
+        "_new", F.when(prev_last.isNull() | (F.col("seg_first") - prev_last > F.lit(gap)), F.col("seg_first"))
     )
-    running = Window.partitionBy("actor_id", "chunk").orderBy("t").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    segments = segments.withColumn(
+        "session_start", F.max("_new").over(by_actor.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    rows = rows.withColumn("start_in_chunk", F.max("start_here").over(running))
-
-    chunk_starts = rows.groupBy("actor_id", "chunk").agg(F.max("start_here").alias("last_start"))
-    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    chunk_starts = chunk_starts.withColumn("carried", F.max("last_start").over(before))
-
-    rows = rows.join(chunk_starts.select("actor_id", "chunk", "carried"), ["actor_id", "chunk"])
-    rows = rows.withColumn("session_start", F.coalesce("start_in_chunk", "carried"))
-    return rows.groupBy("actor_id", "session_start").agg(
-        F.max("t").alias("session_end"), F.sum("n").cast("bigint").alias("n_visits")
+    return segments.groupBy("actor_id", "session_start").agg(
+        F.max("seg_last").alias("session_end"), F.sum("n").cast("bigint").alias("n_visits")
     )

@@ -47,22 +47,25 @@ def top_pages(visits: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
     an unvisited one with 0 visits.
 
     Plan: the k best visited pages come from a ``TakeOrderedAndProject``
-    over the per-page counts.  Unvisited profiles matter only when fewer than
-    k pages were visited, and then the k best visited pages are all visited
-    pages, so an anti-join against that k-row set finds them exactly.  No
-    full outer join of two large tables is needed.
+    over the per-page counts, and the k smallest profile ids from another
+    over the profile ids.  Unvisited profiles matter only when fewer than k
+    pages were visited; then at most k - 1 of those k smallest ids are
+    visited, so they hold every unvisited profile that can make the cut.
+    The two k-row sets are merged (a visited page keeps its count) and cut to
+    k.  No full outer join of two large tables is needed, and the visit log
+    is aggregated once.
     """
     counts = count_by(visits, "page_id", "n_visits")
     by_score = [F.col("n_visits").desc(), F.col("page_id").asc()]
     best_visited = counts.orderBy(*by_score).limit(k)
-    unvisited = (
+    smallest_ids = (
         profiles.select(F.col("user_id").alias("page_id"))
-        .join(F.broadcast(best_visited.select("page_id")), "page_id", "left_anti")
         .orderBy("page_id")
         .limit(k)
         .select("page_id", F.lit(0).cast("bigint").alias("n_visits"))
     )
-    best = best_visited.unionByName(unvisited).orderBy(*by_score).limit(k)
+    merged = best_visited.unionByName(smallest_ids).groupBy("page_id").agg(F.max("n_visits").alias("n_visits"))
+    best = merged.orderBy(*by_score).limit(k)
     named = _attach_names(best, "page_id", profiles, ["nickname", "job_title"])
     return _numbered(named, "n_visits", "page_id").select(
         "rank", "page_id", "n_visits", "nickname", "job_title"
