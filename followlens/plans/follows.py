@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import space_tokens, trim_control
 from ..operators.graph import attach_endpoints, pair_directions
+from ..session import materialize
 from ..operators.relational import (
     UNKNOWN,
     above_mean,
@@ -60,8 +61,9 @@ LEFT JOIN (SELECT followee_id, count(*) AS n FROM follow_edges GROUP BY followee
 def above_average_followers(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     """Followees whose follower count is strictly above the mean over all
     followees (edge rows / distinct followees), with nickname and job title
-    or ``UNKNOWN``.  The mean is a scalar subquery over the same counts."""
-    counts = _followee_counts(edges)
+    or ``UNKNOWN``.  The counts are computed once into the checkpoint folder;
+    the mean (a scalar subquery) and the filter both read that copy."""
+    counts = materialize(_followee_counts(edges))
     above = above_mean(counts, "n_followers")
     return lookup_or_default(above, profiles, "user_id", "user_id", ["nickname", "job_title"]).select(
         "user_id", "nickname", "job_title", "n_followers"
@@ -79,9 +81,16 @@ WHERE c.n_followers > (SELECT avg(n_followers) FROM c)
 
 def above_average_followers_all_users(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     """Followees (profile or not) whose follower count is strictly above the
-    mean of :func:`follower_counts`, where unfollowed profiles count 0."""
-    mean = follower_counts(edges, profiles).agg(F.avg("n_followers")).scalar()
-    above = above_mean(_followee_counts(edges), "n_followers", mean)
+    mean of :func:`follower_counts`, where unfollowed profiles count 0.
+
+    The threshold is the edge rows whose followee has a profile over the
+    number of profiles; both come from the per-followee counts, computed
+    once into the checkpoint folder."""
+    counts = materialize(_followee_counts(edges))
+    with_profile = counts.join(profiles.select("user_id"), "user_id", "left_semi")
+    followed = with_profile.agg(F.coalesce(F.sum("n_followers"), F.lit(0))).scalar()
+    mean = F.try_divide(followed, profiles.agg(F.count(F.lit(1))).scalar())
+    above = above_mean(counts, "n_followers", mean)
     return lookup_or_default(above, profiles, "user_id", "user_id", ["nickname", "job_title"]).select(
         "user_id", "nickname", "job_title", "n_followers"
     )

@@ -68,6 +68,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return the
+    stored copy, whose lineage starts there.
+
+    Used where one intermediate result feeds two parts of a plan that Spark
+    would otherwise compute twice (a scalar subquery over an aggregate is not
+    reused under adaptive execution).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/followlens/{purpose}-{uuid.uuid4().hex}"
