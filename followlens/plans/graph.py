@@ -151,3 +151,13 @@ def hop_distance_to_user(edges: DataFrame, target: int) -> DataFrame:
 def label_propagation_communities(edges: DataFrame, max_rounds: int = 5) -> DataFrame:
     """Communities by label propagation over follow neighbours."""
     return it.label_propagation(edges, max_rounds)
+
+
+ADJACENCY_LISTS_SQL = """
+WITH inc AS (SELECT follower_id AS user_id, followee_id AS other, 'out' AS d FROM follow_edges
+             UNION ALL SELECT followee_id, follower_id, 'in' FROM follow_edges)
+SELECT user_id,
+       coalesce(list_sort(list(other) FILTER (WHERE d = 'out')), []::BIGINT[]) AS following,
+       coalesce(list_sort(list(other) FILTER (WHERE d = 'in')), []::BIGINT[]) AS followers
+FROM inc GROUP BY user_id
+"""

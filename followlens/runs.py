@@ -365,3 +365,19 @@ def run_inactivity_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
     t = _t(spark, folder)
     return inactivity_prediction(t.page_visits, t.follow_edges, t.user_profiles).scores
+
+
+READ_REPORT_BACK_SQL = """
+SELECT CAST(actor_id AS VARCHAR) AS key, CAST(count(*) AS VARCHAR) || ', ' || CAST(count(DISTINCT page_id) AS VARCHAR) AS value
+FROM page_visits GROUP BY actor_id
+"""
+
+HOP_DISTANCE_TO_USER_SQL = """
+WITH RECURSIVE target AS (
+  SELECT followee_id AS id FROM follow_edges GROUP BY followee_id ORDER BY count(*) DESC, followee_id LIMIT 1),
+r(user_id, hops) AS (
+  SELECT id, 0 FROM target
+  UNION
+  SELECT f.follower_id, r.hops + 1 FROM r JOIN follow_edges f ON f.followee_id = r.user_id WHERE r.hops < 100)
+SELECT user_id, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY user_id
+"""

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import space_tokens, strip_one_cr
 from ..operators.relational import newest_by_key
+from ..plans.text import WORD_COUNT_SQL
 from ..plans.visits import DEFAULT_NOW, DEFAULT_WINDOW
 from ..schemas import FOLLOW_EDGES, PAGE_VISITS, RAW_LINES, nullable
 from ..session import new_work_dir
@@ -324,3 +325,20 @@ def run_stream_late_visits(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.under(new_work_dir(spark, "stream-late-visits"))
     _run(start_late_visits(table_stream(spark, folder, "page_visits", PAGE_VISITS), paths))
     return spark.read.parquet(f"{paths.output}/rows")
+
+
+# The final tables of the streaming jobs, stated as SQL over the whole table.
+STREAM_PAGE_VISIT_COUNTS_SQL = "SELECT page_id, count(*) AS n_visits FROM page_visits GROUP BY page_id"
+STREAM_FOLLOWER_COUNTS_SQL = "SELECT followee_id AS user_id, count(*) AS n_followers FROM follow_edges GROUP BY followee_id"
+STREAM_LAST_SEEN_UPSERT_SQL = "SELECT actor_id, max(action_time) AS last_time FROM page_visits GROUP BY actor_id"
+STREAM_DEDUP_VISITS_SQL = "SELECT DISTINCT action_id, actor_id, page_id, action_type, action_time FROM page_visits"
+STREAM_DAILY_VISIT_COUNTS_SQL = """
+SELECT CAST(floor(action_time / 24) AS BIGINT) AS day, count(*) AS n_visits, count(DISTINCT actor_id) AS n_actors
+FROM page_visits WHERE action_time IS NOT NULL GROUP BY 1
+"""
+STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
+STREAM_INACTIVE_USERS_SQL = """
+SELECT p.user_id, p.nickname FROM user_profiles p
+JOIN (SELECT actor_id, max(action_time) AS t FROM page_visits GROUP BY actor_id) a ON a.actor_id = p.user_id
+WHERE a.t <= 997840
+"""

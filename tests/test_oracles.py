@@ -8,11 +8,12 @@ import pytest
 from followlens import runs
 from followlens.plans import follows, graph, loads, profiles, text, visits
 from followlens.sources import delimited
+from followlens.streaming import jobs
 
 from .compare import assert_same_rows
 from .conftest import duck_for
 
-MODULES = [profiles, follows, visits, graph, text, loads, delimited]
+MODULES = [profiles, follows, visits, graph, text, loads, delimited, runs, jobs]
 
 
 def _cases():
@@ -21,7 +22,7 @@ def _cases():
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL"):
                 name = attr[: -len("_SQL")].lower()
-                run = getattr(runs, f"run_{name}", None)
+                run = getattr(runs, f"run_{name}", None) or getattr(jobs, f"run_{name}", None)
                 if run is not None:
                     cases.append(pytest.param(name, run, getattr(module, attr), id=name))
     return cases
