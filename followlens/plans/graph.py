@@ -161,3 +161,20 @@ SELECT user_id,
        coalesce(list_sort(list(other) FILTER (WHERE d = 'in')), []::BIGINT[]) AS followers
 FROM inc GROUP BY user_id
 """
+
+
+WEAK_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (SELECT follower_id AS a, followee_id AS b FROM follow_edges WHERE follower_id <> followee_id
+                     UNION SELECT followee_id, follower_id FROM follow_edges WHERE follower_id <> followee_id),
+     v AS (SELECT follower_id AS id FROM follow_edges UNION SELECT followee_id FROM follow_edges),
+     r(id, c) AS (SELECT id, id FROM v UNION SELECT e.b, r.c FROM r JOIN e ON e.a = r.id)
+SELECT id AS user_id, min(c) AS component_id FROM r GROUP BY id
+"""
+
+MUTUAL_COMPONENTS_SQL = """
+WITH RECURSIVE m AS (SELECT DISTINCT f.follower_id AS a, f.followee_id AS b FROM follow_edges f
+                     JOIN follow_edges g ON g.follower_id = f.followee_id AND g.followee_id = f.follower_id
+                     WHERE f.follower_id <> f.followee_id),
+     r(id, c) AS (SELECT DISTINCT a, a FROM m UNION SELECT m.b, r.c FROM r JOIN m ON m.a = r.id)
+SELECT id AS user_id, min(c) AS component_id FROM r GROUP BY id
+"""

@@ -16,25 +16,44 @@ from pyspark.sql import SparkSession
 
 # Settings the analyses are tuned for.  AQE re-plans joins from runtime
 # sizes (a broadcast only when the materialised side is proven small), splits
-# skewed join partitions and coalesces small shuffle partitions.
+# skewed join partitions and coalesces small shuffle partitions towards the
+# advisory size.  Streaming state lives in RocksDB, off the JVM heap, with
+# changelog checkpoints so a micro-batch uploads only what changed.  Old
+# checkpoints of iterative jobs are removed once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# On a cluster, set the initial shuffle width from the data, not the cores:
+# about one partition per 128 MB of the largest shuffle (tens of thousands
+# for 100 TB); AQE then coalesces the partitions that turn out small.
+CLUSTER_HINTS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
-def build_session(master: str | None = None, app_name: str = "followlens", **conf) -> SparkSession:
-    """A session with the recommended settings; extra settings win."""
+def build_session(
+    master: str | None = None, app_name: str = "followlens", cluster: bool = False, **conf
+) -> SparkSession:
+    """A session with the recommended settings (plus :data:`CLUSTER_HINTS`
+    when ``cluster``); extra settings, with ``__`` for dots, win."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
+    if cluster:
+        settings.update(CLUSTER_HINTS)
     settings.setdefault("spark.ui.enabled", "false")
     settings.update({k.replace("__", "."): str(v) for k, v in conf.items()})
     for key, value in settings.items():
