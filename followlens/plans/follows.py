@@ -477,3 +477,19 @@ __all__ = [
     "single_edge_followers",
     "unreciprocated_followers",
 ]
+
+
+def follows_per_day(edges: DataFrame) -> DataFrame:
+    """Per followee and day (follow hour div 24, rounded down): follow rows
+    that day, repeats and self-follows included; null hours left out.  The
+    growth curve of every account, one partially aggregated shuffle."""
+    timed = edges.where(F.col("follow_time").isNotNull()).select(
+        F.col("followee_id").alias("user_id"), F.expr("(follow_time - pmod(follow_time, 24)) div 24").alias("day")
+    )
+    return count_by(timed, ["user_id", "day"], "n_follows")
+
+
+FOLLOWS_PER_DAY_SQL = """
+SELECT followee_id AS user_id, CAST(floor(follow_time / 24) AS BIGINT) AS day, count(*) AS n_follows
+FROM follow_edges WHERE follow_time IS NOT NULL GROUP BY 1, 2
+"""

@@ -431,3 +431,100 @@ SELECT p.user_id, p.nickname,
   (SELECT max(action_time) FROM page_visits v WHERE v.actor_id = p.user_id) AS last_time
 FROM user_profiles p
 """
+
+
+def region_activity(visits: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per profile region: profiles, visits made by them and visits received
+    by their pages (rows, re-deliveries included).  Visits whose actor or
+    page has no profile count only on the side that has one; a null region
+    is a group of its own.
+
+    Visits are counted per actor and per page first, so each join with the
+    regions sees one row per user, and the per-region results (one row per
+    region) are joined at the end.
+    """
+    regions = profiles.select("user_id", "region_code")
+
+    def per_region(key: str, name: str) -> DataFrame:
+        counts = count_by(visits, key, "n").withColumnRenamed(key, "user_id")
+        return (
+            counts.join(regions, "user_id")
+            .groupBy(F.col("region_code").alias(f"_r_{name}"))
+            .agg(F.sum("n").cast("bigint").alias(name))
+        )
+
+    made = per_region("actor_id", "n_visits_made")
+    received = per_region("page_id", "n_visits_received")
+    users = count_by(regions, "region_code", "n_users")
+    zero = F.lit(0).cast("bigint")
+    joined = users.join(made, F.col("region_code").eqNullSafe(F.col("_r_n_visits_made")), "left").join(
+        received, F.col("region_code").eqNullSafe(F.col("_r_n_visits_received")), "left"
+    )
+    return joined.select(
+        "region_code",
+        "n_users",
+        F.coalesce("n_visits_made", zero).alias("n_visits_made"),
+        F.coalesce("n_visits_received", zero).alias("n_visits_received"),
+    )
+
+
+REGION_ACTIVITY_SQL = """
+WITH u AS (SELECT region_code, count(*) AS n_users FROM user_profiles GROUP BY region_code),
+     m AS (SELECT p.region_code, count(*) AS n FROM page_visits v JOIN user_profiles p ON p.user_id = v.actor_id
+           GROUP BY p.region_code),
+     r AS (SELECT p.region_code, count(*) AS n FROM page_visits v JOIN user_profiles p ON p.user_id = v.page_id
+           GROUP BY p.region_code)
+SELECT u.region_code, u.n_users, coalesce(m.n, 0) AS n_visits_made, coalesce(r.n, 0) AS n_visits_received
+FROM u LEFT JOIN m ON m.region_code IS NOT DISTINCT FROM u.region_code
+LEFT JOIN r ON r.region_code IS NOT DISTINCT FROM u.region_code
+"""
+
+DEFAULT_CONVERSION_HOURS = 720
+
+
+def visit_to_follow_conversion(
+    visits: DataFrame, edges: DataFrame, within: int = DEFAULT_CONVERSION_HOURS
+) -> DataFrame:
+    """Per visited page: visitors other than the owner (with a visit time),
+    how many of them follow the owner at some hour from their first visit to
+    ``within`` hours after it, and that share.
+
+    First visits are a per-(visitor, page) minimum, joined with the follow
+    rows of the same pair on both columns, so neither a busy page nor a
+    busy visitor concentrates in one task.
+    """
+    first = (
+        visits.where(F.col("action_time").isNotNull() & (F.col("actor_id") != F.col("page_id")))
+        .groupBy("actor_id", "page_id")
+        .agg(F.min("action_time").alias("first_visit"))
+    )
+    follows = edges.where(F.col("follow_time").isNotNull()).select(
+        F.col("follower_id").alias("actor_id"), F.col("followee_id").alias("page_id"), "follow_time"
+    )
+    converted = (
+        first.join(follows, ["actor_id", "page_id"])
+        .where(
+            (F.col("follow_time") >= F.col("first_visit"))
+            & (F.col("follow_time") <= F.col("first_visit") + F.lit(within))
+        )
+        .select("actor_id", "page_id")
+        .distinct()
+        .withColumn("_converted", F.lit(1))
+    )
+    flagged = first.join(converted, ["actor_id", "page_id"], "left")
+    return flagged.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("n_visitors"),
+        F.coalesce(F.sum("_converted"), F.lit(0)).cast("bigint").alias("n_converted"),
+    ).withColumn("conversion", (F.col("n_converted") / F.col("n_visitors")).cast("double"))
+
+
+VISIT_TO_FOLLOW_CONVERSION_SQL = """
+WITH f AS (SELECT actor_id, page_id, min(action_time) AS t FROM page_visits
+           WHERE action_time IS NOT NULL AND actor_id <> page_id GROUP BY 1, 2),
+     c AS (SELECT DISTINCT f.actor_id, f.page_id FROM f JOIN follow_edges e
+           ON e.follower_id = f.actor_id AND e.followee_id = f.page_id
+           WHERE e.follow_time BETWEEN f.t AND f.t + 720)
+SELECT f.page_id, count(*) AS n_visitors, count(c.actor_id) AS n_converted,
+       CAST(count(c.actor_id) AS DOUBLE) / count(*) AS conversion
+FROM f LEFT JOIN c ON c.actor_id = f.actor_id AND c.page_id = f.page_id GROUP BY f.page_id
+"""

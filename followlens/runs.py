@@ -381,3 +381,17 @@ r(user_id, hops) AS (
   SELECT f.follower_id, r.hops + 1 FROM r JOIN follow_edges f ON f.followee_id = r.user_id WHERE r.hops < 100)
 SELECT user_id, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY user_id
 """
+
+
+def run_follows_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return follows.follows_per_day(_t(spark, folder).follow_edges)
+
+
+def run_region_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return visits.region_activity(t.page_visits, t.user_profiles)
+
+
+def run_visit_to_follow_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return visits.visit_to_follow_conversion(t.page_visits, t.follow_edges)
