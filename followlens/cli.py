@@ -6,6 +6,7 @@ Examples::
     python -m followlens.cli report hobby_frequency --tables /data/social --out /reports/hobbies
     python -m followlens.cli load follows --tables /data/social --out /loads/follows --mode fail
     python -m followlens.cli merge profiles --tables /data/social --out /versions/profiles-2
+    python -m followlens.cli stream page_visit_counts --source /incoming/visits --state /shared/visit-counts
 """
 
 from __future__ import annotations
@@ -13,13 +14,43 @@ from __future__ import annotations
 import argparse
 
 from . import jobs, runs
+from .schemas import FOLLOW_EDGES, PAGE_VISITS, RAW_LINES, USER_PROFILES, nullable
 from .session import build_session
+from .streaming import jobs as stream_jobs
 
 
 def _analyses() -> list[str]:
     return sorted(n[len("run_"):] for n in dir(runs) if n.startswith("run_"))
 
 
+# Streaming jobs: the schema of their source rows and how to start them.
+STREAMS = {
+    "page_visit_counts": (PAGE_VISITS, stream_jobs.start_page_visit_counts),
+    "follower_counts": (FOLLOW_EDGES, stream_jobs.start_follower_counts),
+    "word_count": (RAW_LINES, stream_jobs.start_word_count),
+    "last_seen": (PAGE_VISITS, stream_jobs.start_last_seen),
+    "daily_visit_counts": (PAGE_VISITS, stream_jobs.start_daily_visit_counts),
+    "dedup_visits": (PAGE_VISITS, stream_jobs.start_dedup_visits),
+    "late_visits": (PAGE_VISITS, stream_jobs.start_late_visits),
+    "inactive_users": (PAGE_VISITS, None),
+}
+
+
+def _stream(spark, args) -> None:
+    schema, start = STREAMS[args.name]
+    source = stream_jobs.read_stream(spark, args.source, schema)
+    paths = stream_jobs.StreamPaths.under(args.state)
+    if args.name == "inactive_users":
+        if not args.profiles:
+            raise SystemExit("inactive_users needs --profiles")
+        profiles = spark.read.schema(nullable(USER_PROFILES)).parquet(args.profiles)
+        started = stream_jobs.start_inactive_users(source, profiles, paths, available_now=args.once)
+    else:
+        started = start(source, paths, available_now=args.once)
+    for query in started if isinstance(started, tuple) else (started,):
+        query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="followlens")
     parser.add_argument("--master", default=None, help="Spark master; default from the environment")
@@ -32,8 +63,16 @@ def main(argv: list[str] | None = None) -> None:
 
     report = sub.add_parser("report", help="write an analysis as text lines to a new folder")
     report.add_argument("name", choices=sorted(jobs.REPORTS))
-    report.add_argument("--tables", required=True)
+    report.add_argument("--tables", default=None)
     report.add_argument("--out", required=True)
+    report.add_argument("--lines", default=None, help="word_count only: raw text files to count")
+
+    stream = sub.add_parser("stream", help="run a streaming job until stopped")
+    stream.add_argument("name", choices=sorted(STREAMS))
+    stream.add_argument("--source", required=True, help="folder of Parquet files that new rows arrive in")
+    stream.add_argument("--state", required=True, help="shared folder for the checkpoint and the result table")
+    stream.add_argument("--profiles", default=None, help="inactive_users only: the profile table")
+    stream.add_argument("--once", action="store_true", help="process what is there, then stop")
 
     load = sub.add_parser("load", help="parse a raw drop into rows and a quarantine")
     load.add_argument("kind", choices=sorted(jobs.DROPS))
@@ -52,7 +91,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "show":
         getattr(runs, f"run_{args.name}")(spark, args.tables).show(args.rows, truncate=False)
     elif args.command == "report":
-        jobs.write_report(spark, args.name, args.tables, args.out)
+        if args.tables is None and args.lines is None:
+            parser.error("report needs --tables or --lines")
+        jobs.write_report(spark, args.name, args.tables, args.out, args.lines)
+    elif args.command == "stream":
+        _stream(spark, args)
     elif args.command == "load":
         jobs.load_drop(spark, args.kind, args.tables, args.out, args.mode, args.lines)
     elif args.kind == "profiles":

@@ -108,12 +108,23 @@ REPORTS: dict[str, ReportFormat] = {
 }
 
 
-def write_report(spark: SparkSession, name: str, tables: str, out: str) -> None:
+def write_report(spark: SparkSession, name: str, tables: str | None, out: str, lines_path: str | None = None) -> None:
     """Run analysis ``name`` over the tables of ``tables`` and write its
     report lines to the new folder ``out``.  Ordered reports are range
-    partitioned and sorted by the executors (byte order for text keys)."""
+    partitioned and sorted by the executors (byte order for text keys).
+
+    For ``word_count``, ``lines_path`` names text files to count instead of
+    the stored note lines; every line of them is one line of text."""
     fmt = REPORTS[name]
-    df = fmt.run(spark, tables)
+    if lines_path is not None:
+        if name != "word_count":
+            raise ValueError("only word_count reads raw text files")
+        from .plans.text import word_count
+        from .sources.reports import read_lines
+
+        df = word_count(read_lines(spark, lines_path))
+    else:
+        df = fmt.run(spark, tables)
     _write_lines(df, out, fmt.line(), fmt.order() if fmt.order else None)
 
 

@@ -111,3 +111,27 @@ def test_cli_report(spark, tiny_dir, tmp_path):
     out = str(tmp_path / "cli-words")
     cli.main(["report", "word_count", "--tables", tiny_dir, "--out", out])
     assert len(_lines(out)) == runs.run_word_count(spark, tiny_dir).count()
+
+
+def test_word_count_report_from_text_files(spark, tmp_path):
+    notes = tmp_path / "notes"
+    notes.mkdir()
+    (notes / "a.txt").write_text("b a\na  \n\n", encoding="utf-8")
+    out = str(tmp_path / "words")
+    cli.main(["report", "word_count", "--lines", str(notes), "--out", out])
+    assert _lines(out) == ["\t1", "a\t2", "b\t1"]
+
+
+def test_cli_stream_once(spark, tiny_dir, tmp_path):
+    import shutil
+
+    source = tmp_path / "visits"
+    source.mkdir()
+    shutil.copy(os.path.join(tiny_dir, "page_visits.parquet"), source / "part-0.parquet")
+    state = str(tmp_path / "state")
+    cli.main(["stream", "page_visit_counts", "--source", str(source), "--state", state, "--once"])
+    from followlens.streaming import jobs as stream_jobs
+
+    got = stream_jobs.read_keyed_table(spark, f"{state}/output", ["page_id"], ["n_visits"], "page_id bigint, n_visits bigint")
+    expected = runs.run_page_visit_counts(spark, tiny_dir).select("page_id", "n_visits")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

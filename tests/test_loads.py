@@ -17,6 +17,8 @@ def _lines(spark, texts, file_name="drop/part-0.txt"):
     return spark.createDataFrame(rows, nullable(RAW_LINES))
 
 
+# Made-up drop lines, deliberately corrupted: padding, signs, bad numbers,
+# quotes, a byte-order mark, a header, a comment and a semicolon.
 PROFILE_CASES = [
     ("1,a,b,3,H,extra", (1, "a", "b", 3, "H")),
     ("2,a,b, 3 ,H", (2, "a", "b", 3, "H")),
