@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.pairs import canonical_pair
+from .skew import hot_key_join, hot_keys_for
 
 
 def edge_incidence(edges: DataFrame) -> DataFrame:
@@ -44,15 +45,18 @@ def attach_endpoints(
 ) -> DataFrame:
     """Vertex attributes at both ends of each edge, as ``follower_<c>`` and
     ``followee_<c>``.  ``vertices`` must be unique on ``vertex_key``; only the
-    key and the named columns are read from it."""
+    key and the named columns are read from it.  Both joins split hot
+    endpoints (:func:`followlens.operators.skew.hot_key_join`), so a user
+    with a large share of all edges is spread over many tasks."""
     src = vertices.select(
         F.col(vertex_key).alias("_src"), *[F.col(c).alias(f"follower_{c}") for c in columns]
     )
     dst = vertices.select(
         F.col(vertex_key).alias("_dst"), *[F.col(c).alias(f"followee_{c}") for c in columns]
     )
-    joined = edges.join(src, edges["follower_id"] == src["_src"], how).drop("_src")
-    return joined.join(dst, joined["followee_id"] == dst["_dst"], how).drop("_dst")
+    hot = hot_keys_for(edges, {"follower_id": src, "followee_id": dst})
+    joined = hot_key_join(edges, src, "follower_id", "_src", how, hot=hot["follower_id"]).drop("_src")
+    return hot_key_join(joined, dst, "followee_id", "_dst", how, hot=hot["followee_id"]).drop("_dst")
 
 
 def pair_directions(edges: DataFrame) -> DataFrame:
@@ -173,11 +177,9 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
     ``(user, reached)`` first, so no single task sees all of a user's paths.
     """
     arcs = distinct_arcs(edges)
-    first = arcs.alias("first")
-    second = arcs.alias("second")
-    two = first.join(second, F.col("first.dst") == F.col("second.src")).select(
-        F.col("first.src").alias("src"), F.col("second.dst").alias("dst")
-    )
+    first = arcs.select("src", F.col("dst").alias("mid"))
+    second = arcs.select(F.col("src").alias("mid2"), F.col("dst").alias("end"))
+    two = hot_key_join(first, second, "mid", "mid2").select("src", F.col("end").alias("dst"))
     reach = arcs.unionByName(two).where(F.col("src") != F.col("dst"))
     n_one = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("n_one_hop"))
     n_two = reach.groupBy("src").agg(F.count_distinct("dst").alias("n_within_two"))
@@ -198,9 +200,12 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     und = undirected_edges(edges)
     both = both_directions(und)
     degree = both.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    d_lo = degree.select(F.col("src").alias("lo"), F.col("deg").alias("deg_lo"))
-    d_hi = degree.select(F.col("src").alias("hi"), F.col("deg").alias("deg_hi"))
-    with_deg = und.join(d_lo, "lo").join(d_hi, "hi")
+    d_lo = degree.select(F.col("src").alias("_lo"), F.col("deg").alias("deg_lo"))
+    d_hi = degree.select(F.col("src").alias("_hi"), F.col("deg").alias("deg_hi"))
+    hot = hot_keys_for(und, {"lo": d_lo, "hi": d_hi})
+    with_deg = hot_key_join(
+        hot_key_join(und, d_lo, "lo", "_lo", hot=hot["lo"]), d_hi, "hi", "_hi", hot=hot["hi"]
+    )
     lo_first = (F.col("deg_lo") < F.col("deg_hi")) | (
         (F.col("deg_lo") == F.col("deg_hi")) & (F.col("lo") < F.col("hi"))
     )
@@ -208,11 +213,9 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         F.when(lo_first, F.col("lo")).otherwise(F.col("hi")).alias("a"),
         F.when(lo_first, F.col("hi")).otherwise(F.col("lo")).alias("b"),
     )
-    ab = oriented.alias("ab")
-    bc = oriented.alias("bc")
-    paths = ab.join(bc, F.col("ab.b") == F.col("bc.a")).select(
-        F.col("ab.a").alias("a"), F.col("ab.b").alias("b"), F.col("bc.b").alias("c")
-    )
+    ab = oriented
+    bc = oriented.select(F.col("a").alias("_b"), F.col("b").alias("c"))
+    paths = hot_key_join(ab, bc, "b", "_b").select("a", "b", "c")
     closing = oriented.select(F.col("a").alias("a"), F.col("b").alias("c"))
     triangles = paths.join(closing, ["a", "c"], "left_semi")
     per_vertex = (

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .skew import hot_key_join
+
 UNKNOWN = "UNKNOWN"
 
 
@@ -170,7 +172,7 @@ def flag_missing(df: DataFrame, key: str, profiles: DataFrame, flag: str) -> Dat
     """
     missing = _missing_ids(df, key, profiles).select(F.col("_id").alias(f"_m_{flag}"), F.lit(True).alias(flag))
     return (
-        df.join(missing, df[key] == missing[f"_m_{flag}"], "left")
+        hot_key_join(df, missing, key, f"_m_{flag}", "left")
         .drop(f"_m_{flag}")
         .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     )
