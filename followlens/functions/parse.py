@@ -2,24 +2,26 @@
 
 A field is an integer when, after trimming characters U+0000 to U+0020 from
 both ends, it is an optional sign followed by ASCII digits, and the value fits
-the target width.  ``1.5``, ``x17``, ``NaN``, full-width digits and 20-digit
-numbers are not integers.  The check is a regex plus ``try_cast``, both
-JVM-side, so dirty input never raises under ANSI mode.
+the target width.  ``1.5``, ``x17``, ``NaN``, full-width digits, a leading
+byte-order mark or no-break space and 20-digit numbers are not integers.
+
+The check is one regular expression on the raw field, which states the rule,
+and ``try_cast``, which trims the same characters, parses and checks the
+range.  Both are JVM-side, so dirty input never raises under ANSI mode and
+each field is scanned twice at most.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import trim_control
-
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+# Optional padding of U+0000..U+0020, an optional sign, ASCII digits.
+INTEGER_PATTERN = "^[\\x00-\\x20]*[+-]?[0-9]+[\\x00-\\x20]*$"
 
 
 def parse_integer(col: Column, type_name: str = "bigint") -> Column:
     """The field as ``type_name`` (``bigint`` or ``int``), NULL when it is not
     a strict integer or does not fit."""
-    trimmed = trim_control(col)
-    return F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast(type_name))
+    return F.when(col.rlike(INTEGER_PATTERN), col.try_cast(type_name))
 
 
 def parse_long(col: Column) -> Column:

@@ -67,7 +67,11 @@ def parse_lines(lines: DataFrame, layout: Sequence[tuple[str, str]]) -> DataFram
     fields = split_drop_trailing(strip_one_cr(F.col("line")), ",")
     staged = lines.select("file_name", "byte_offset", "line", fields.alias("_f"))
     typed = [_field_value(F.col("_f"), i, kind).alias(name) for i, (name, kind) in enumerate(layout)]
-    staged = staged.select("file_name", "byte_offset", "line", "_f", *typed)
+    # The parse is wrapped in a one-row generator: a filter on its output
+    # (kept or rejected) cannot be pushed below it, so every field is split,
+    # checked and cast once per line instead of again inside the filter.
+    row = F.struct(F.col("file_name"), F.col("byte_offset"), F.col("line"), F.col("_f"), *typed)
+    staged = staged.select(F.inline(F.array(row)))
     checks = [
         F.when(F.size("_f") < F.lit(len(layout)), F.lit(f"fewer than {len(layout)} fields")),
         *[
