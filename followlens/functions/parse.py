@@ -24,6 +24,14 @@ def parse_integer(col: Column, type_name: str = "bigint") -> Column:
     return F.when(col.rlike(INTEGER_PATTERN), col.try_cast(type_name))
 
 
+def clean_and_parse(col: Column, as_int: bool = False) -> Column:
+    """The field trimmed of U+0000 to U+0020 at both ends, or, with
+    ``as_int``, parsed as a strict 64-bit integer (NULL when it is not one)."""
+    from .text import trim_control
+
+    return parse_long(col) if as_int else trim_control(col)
+
+
 def parse_long(col: Column) -> Column:
     """Strict 64-bit integer, NULL when the text does not parse."""
     return parse_integer(col, "bigint")

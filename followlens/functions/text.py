@@ -44,6 +44,22 @@ def split_drop_trailing(col: Column, sep: str) -> Column:
     )
 
 
+def split_fields(col: Column, sep: str, keep_trailing: bool = False, limit: int | None = None) -> Column:
+    """Split a record at the single character ``sep``.
+
+    By default trailing empty fields are dropped (Java's ``split(sep)``);
+    ``keep_trailing`` keeps them (Java's limit -1), and ``limit`` stops
+    after ``limit - 1`` splits, the last field holding the rest.
+    """
+    if limit is not None:
+        sep_re = "\\" + sep if sep in ".$^|?*+()[]{}\\" else sep
+        return F.split(col, sep_re, limit)
+    if keep_trailing:
+        sep_re = "\\" + sep if sep in ".$^|?*+()[]{}\\" else sep
+        return F.split(col, sep_re, -1)
+    return split_drop_trailing(col, sep)
+
+
 def space_tokens(col: Column) -> Column:
     """Tokens of a line split at every single space U+0020.
 

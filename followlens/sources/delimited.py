@@ -197,6 +197,13 @@ LOAD_FOLLOW_LINES_SQL = _duck_load_sql("follow_lines", FOLLOW_LAYOUT)
 LOAD_VISIT_LINES_SQL = _duck_load_sql("visit_lines", VISIT_LAYOUT)
 
 
+def read_delimited(spark, path: str, layout: Sequence[tuple[str, str]], mode: str = "drop") -> DataFrame:
+    """Headerless comma-separated text files under ``path`` as typed rows of
+    ``layout`` (with ``file_name, byte_offset``); bad lines are dropped, or
+    raise with ``mode='fail'``.  See :func:`parse_lines` for the rules."""
+    return load_lines(read_text_lines(spark, path), layout, mode)
+
+
 def read_sources(spark, sources: dict[str, tuple[str, Sequence[tuple[str, str]]]], mode: str = "drop") -> DataFrame:
     """Several raw drops of different layouts as one table.
 
@@ -206,7 +213,7 @@ def read_sources(spark, sources: dict[str, tuple[str, Sequence[tuple[str, str]]]
     """
     parts = []
     for name, (path, layout) in sources.items():
-        rows = load_lines(read_text_lines(spark, path), layout, mode).withColumn("source", F.lit(name))
+        rows = read_delimited(spark, path, layout, mode).withColumn("source", F.lit(name))
         parts.append(rows)
     if not parts:
         raise ValueError("no sources given")

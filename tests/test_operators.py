@@ -15,6 +15,28 @@ def test_split_like_java(spark):
     assert got == [["a", "", "b"], [""], [], ["", "a"]]
 
 
+def test_split_fields_variants(spark):
+    from followlens.functions.text import split_fields
+
+    df = spark.createDataFrame([("k\tv\tw\t",)], "s string")
+    row = df.select(
+        split_fields(F.col("s"), "\t").alias("a"),
+        split_fields(F.col("s"), "\t", keep_trailing=True).alias("b"),
+        split_fields(F.col("s"), "\t", limit=2).alias("c"),
+    ).first()
+    assert row.a == ["k", "v", "w"]
+    assert row.b == ["k", "v", "w", ""]
+    assert row.c == ["k", "v\tw\t"]
+
+
+def test_clean_and_parse(spark):
+    from followlens.functions.parse import clean_and_parse
+
+    df = spark.createDataFrame([("\t 42 \r",)], "s string")
+    row = df.select(clean_and_parse(F.col("s")).alias("t"), clean_and_parse(F.col("s"), as_int=True).alias("n")).first()
+    assert (row.t, row.n) == ("42", 42)
+
+
 def test_trim_control_keeps_no_break_space(spark):
     df = spark.createDataFrame([("\t x \r\n",), (" x ",), (None,)], "s string")
     got = [r.t for r in df.select(trim_control(F.col("s")).alias("t")).collect()]
