@@ -144,6 +144,24 @@ def test_two_hop_reach(spark, edges, pairs):
     assert got == expected
 
 
+def test_two_hop_reach_same_without_broadcast(spark, edges):
+    # A made-up hub with repeated rows, a self-follow and a two-cycle, added
+    # to the small table, so both plans meet odd rows.
+    extra = _edges(spark, [(5001, 5002), (5001, 5002), (5002, 5002), (5002, 5001)]
+                   + [(5002, 6000 + i) for i in range(30)] + [(7000 + i, 5002) for i in range(30)])
+    both = edges.unionByName(extra)
+    broadcast_plan = sorted(map(tuple, graph.two_hop_reach(both).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_plan = sorted(map(tuple, graph.two_hop_reach(both).collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert broadcast_plan == shuffled_plan
+    hub_fan = dict((u, (one, two)) for u, one, two in broadcast_plan)
+    assert hub_fan[7000] == (1, 32)
+    assert hub_fan[5002] == (31, 30 + 1)
+
+
 def test_label_propagation_properties(spark, edges, pairs):
     got = {r.user_id: r.community_id for r in graph.label_propagation_communities(edges).collect()}
     vertices = {v for p in pairs for v in p}
