@@ -237,7 +237,17 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     )
     ab = oriented
     bc = oriented.select(F.col("a").alias("_b"), F.col("b").alias("c"))
-    paths = hot_key_join(ab, bc, "b", "_b").select("a", "b", "c")
+    if right_side_is_small(bc):
+        # The path join multiplies rows: spread its small input over every
+        # task slot with an explicit width that AQE keeps.
+        width = max(1, edges.sparkSession.sparkContext.defaultParallelism)
+        paths = (
+            ab.repartition(width, "a")
+            .join(F.broadcast(bc), F.col("b") == F.col("_b"))
+            .select("a", "b", "c")
+        )
+    else:
+        paths = hot_key_join(ab, bc, "b", "_b").select("a", "b", "c")
     closing = oriented.select(F.col("a").alias("a"), F.col("b").alias("c"))
     triangles = paths.join(closing, ["a", "c"], "left_semi")
     per_vertex = (
