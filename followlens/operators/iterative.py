@@ -108,8 +108,9 @@ def pagerank(
         return base.select("user_id", F.lit(0.0).alias("rank"))
     ranks = _cut_by(base.select("user_id", "out", F.lit(1.0 / n).alias("rank")), "user_id", parts)
     teleport = (1.0 - damping) / n
+    dangling_rank = F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0))
+    dangling = ranks.agg(dangling_rank).first()[0]
     for _ in range(max_rounds):
-        dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         src_rank = ranks.select(F.col("user_id").alias("src"), F.col("rank").alias("r"))
         contrib = (
             weighted.join(src_rank, "src")
@@ -126,7 +127,11 @@ def pagerank(
             ).alias("rank"),
         )
         new = _cut(new)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
+        # One pass over the new ranks gives both the stopping test and the
+        # dangling rank of the next round.
+        delta, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")), dangling_rank
+        ).first()
         ranks = new.select("user_id", "out", "rank")
         if delta is None or delta < tol:
             break
