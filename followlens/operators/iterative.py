@@ -40,44 +40,53 @@ def _cut_by(df: DataFrame, key: str, n: int) -> DataFrame:
     return _cut(df.repartition(n, key))
 
 
-def min_label_components(links: DataFrame, vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of an undirected graph, labelled by their
-    smallest vertex id.
-
-    ``links`` holds ``(src, dst)`` in both directions; ``vertices`` holds
-    ``user_id`` (isolated vertices label themselves).  Each round takes the
-    minimum label over a vertex's neighbours, then jumps every label to its
-    own label's label, which shortens long chains.  Labels only decrease and
-    always name a vertex of the same component, so the fixpoint is exact.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Components of an undirected graph given by its links ``(src, dst)``,
+    one row ``(vertex, component)`` for every vertex that a link joins to
+    another one; ``component`` is the smallest vertex of the component.
+
+    Two star operations alternate until nothing changes.  The large star links
+    every larger neighbour of a vertex to the smallest vertex it knows; the
+    small star does so with its smaller neighbours.  Each keeps the components
+    as they are, and paths shrink to stars in a number of rounds that grows
+    with the logarithm of their length, whatever the order of the ids.  There
+    is no limit on rounds, so the result is always complete.
+
+    Joins are plain shuffle joins on the vertex, whose hot keys adaptive
+    execution splits; the minima are partially aggregated.
     """
-    n = _partitions(links)
-    links = _cut_by(links.select("src", "dst"), "dst", n)
-    labels = _cut_by(vertices.select("user_id", F.col("user_id").alias("label")), "user_id", n)
-    for _ in range(max_rounds):
-        neighbour = labels.select(F.col("user_id").alias("dst"), F.col("label").alias("nl"))
-        best = links.join(neighbour, "dst").groupBy("src").agg(F.min("nl").alias("m"))
-        step = labels.join(best, labels["user_id"] == best["src"], "left").select(
-            "user_id",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("m", "label")).alias("label"),
-        )
-        target = step.select(F.col("user_id").alias("t"), F.col("label").alias("tl"))
-        jumped = step.join(target, step["label"] == target["t"], "left").select(
-            "user_id", "old", F.least("label", F.coalesce("tl", "label")).alias("label")
-        )
-        jumped = _cut_by(jumped, "user_id", n)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("user_id", "label")
-        if changed == 0:
-            break
-    return labels.select("user_id", F.col("label").alias("component_id"))
+    forward = links.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    edges, before = _cut(forward.where("u > v").distinct()), None
+    mark = (F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
+    while (now := tuple(edges.agg(*mark).first())) != before and now[0]:
+        before = now
+        around = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = around.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        large = around.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = _cut(large.distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = _cut(small.unionByName(least.withColumnRenamed("m", "v")).distinct())
+    roots = edges.select(F.col("v").alias("vertex")).distinct()
+    return edges.select(F.col("u").alias("vertex"), F.col("v").alias("component")).unionByName(
+        roots.select("vertex", F.col("vertex").alias("component"))
+    )
+
+
+def components_of(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``(user_id, component_id)`` for each of ``vertices``, with the smallest
+    id of its component; vertices without links are their own component."""
+    found = connected_components(links)
+    return vertices.join(found, vertices["user_id"] == found["vertex"], "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("component_id")
+    )
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """Components of the follow graph ignoring direction.  Every id is a
     vertex; a self-follow makes its id a vertex without linking anything."""
-    links = both_directions(undirected_edges(edges))
-    return min_label_components(links, graph_vertices(edges))
+    links = undirected_edges(edges)
+    return components_of(links.toDF("src", "dst"), graph_vertices(edges))
 
 
 def pagerank(

@@ -133,9 +133,8 @@ def weak_components(edges: DataFrame) -> DataFrame:
 def mutual_components(edges: DataFrame) -> DataFrame:
     """Components of the mutual-follow graph, over ids in a mutual pair."""
     pairs = g.mutual_pairs(edges)
-    links = g.both_directions(pairs)
-    vertices = links.select(F.col("src").alias("user_id")).distinct()
-    return it.min_label_components(links, vertices)
+    vertices = g.both_directions(pairs).select(F.col("src").alias("user_id")).distinct()
+    return it.components_of(pairs.toDF("src", "dst"), vertices)
 
 
 def follow_pagerank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
