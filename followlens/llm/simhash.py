@@ -82,7 +82,7 @@ def fingerprints(text: Column, shingle: int = 3) -> Column:
 def spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """A spanning forest of the links among ``members``: each member is
     compared with those not reached yet, never with a group it is in."""
-    rest, links = np.unique(members), []
+    rest, links = np.unique(members).view(np.uint64), []  # signed numbers would be counted without their sign
     while len(rest) > 1:
         front, rest = [rest[0]], rest[1:]
         while front and len(rest):
@@ -90,7 +90,7 @@ def spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
             near = np.bitwise_count(rest ^ at) <= max_bits
             if near.any():
                 reached, rest = rest[near], rest[~near]
-                links += [(int(at), int(x)) for x in reached]
+                links += [(int(at.view(np.int64)), int(x)) for x in reached.view(np.int64)]
                 front += list(reached)
     return links
 

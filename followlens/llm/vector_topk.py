@@ -147,12 +147,13 @@ def nearest(
                                 break
                             read = near[at : at + _STEP]
                             best[i].add(values[read] @ asked[i], ids[read])
-            for query, b in zip(own_ids, best, strict=True):
-                n = len(b.ids)
-                yield pa.record_batch([pa.array([query] * n, pa.int64()), pa.array(b.ids), pa.array(b.scores)], names=["query_id", "id", "score"])
+            sizes = [len(b.ids) for b in best]
+            asker = [pa.array(np.repeat(np.array(x, np.int64), sizes)) for x in (own_rows, own_ids)]
+            result = [pa.array(np.concatenate([getattr(b, x) for b in best])) for x in ("ids", "scores")]
+            yield pa.record_batch([*asker, *result], names=["query_row", "query_id", "id", "score"])
 
-        near = stored.mapInArrow(search, "query_id bigint, id bigint, score bigint")
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        near = stored.mapInArrow(search, "query_row bigint, query_id bigint, id bigint, score bigint")
+        order = Window.partitionBy("query_row").orderBy(F.desc("score"), "id")
         top = near.select("*", F.row_number().over(order).alias("rank")).where(F.col("rank") <= k)
         top = top.select("query_id", F.col("rank").cast("int").alias("rank"), F.col("id").cast("bigint").alias(id_col), "score")
         found.append(materialize(top) if blocks > 1 else top)

@@ -21,13 +21,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.functions import arrow_udf
 
 from .labelled_sample import labelled_features
 from .text_bytes import ascii_lower, mix, ready_workers, run_hashes, text_slices, word_runs
 
-BITS = 20
+BITS = 32
 SAMPLE = 8192
 VOTERS = 24
 STEMS = (4, 5)
@@ -36,10 +37,10 @@ _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = _LETTER[128:] = True
 
 
-def term_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct terms of each text of a slice: their texts' rows, in
-    order, and term numbers below ``2 ** BITS``.  Even numbers are whole
-    words, odd ones are word beginnings."""
+def terms_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of a slice with the row of each one's text: even numbers are
+    whole words, odd ones word beginnings.  32 bits keep them apart even in
+    large vocabularies."""
     data = ascii_lower()[data]
     starts, ends = word_runs(data, offsets, _LETTER)
     text_of = np.searchsorted(offsets, starts, "right") - 1
@@ -52,32 +53,39 @@ def term_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
             stem = stem << np.uint64(8) | data[starts[long] + i]
         terms.append((mix(stem) >> top) << np.uint64(1) | np.uint64(1))
         rows.append(text_of[long])
-    both = np.unique(np.concatenate(rows).astype(np.uint64) << np.uint64(BITS) | np.concatenate(terms))
-    return (both >> np.uint64(BITS)).astype(np.int64), (both & np.uint64((1 << BITS) - 1)).astype(np.int64)
+    return np.concatenate(rows), np.concatenate(terms).astype(np.uint32)
 
 
 def _packed_terms(texts: pa.Array) -> list[bytes]:
+    """The distinct terms of each text."""
     out = []
     for _, data, offsets in text_slices(texts):
-        rows, terms = term_sets(data, offsets)
-        cuts = np.searchsorted(rows, np.arange(len(offsets)))
-        out += [terms[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        rows, terms = terms_of(data, offsets)
+        both = np.unique(rows.astype(np.uint64) << np.uint64(BITS) | terms)
+        cuts = np.searchsorted(both >> np.uint64(BITS), np.arange(len(offsets), dtype=np.uint64))
+        out += [both[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     return out
 
 
-def lexicons(rows: np.ndarray, terms: np.ndarray, y: np.ndarray, voters: int = VOTERS) -> np.ndarray:
-    """The voter of each term number, or -1.  A term joins a lexicon if
-    three toxic texts and one in a hundred hold it, and it is a hundred times as
-    frequent there as in clean texts."""
-    size = 1 << BITS
-    toxic = np.bincount(terms[y[rows] == 1], minlength=size)
-    clean = np.bincount(terms[y[rows] == 0], minlength=size)
+def _marked_terms(texts: pa.Array) -> list[bytes]:
+    """The distinct terms of each text after 8 bytes that tell texts apart."""
+    marks = [xxhash.xxh64_digest((t.as_py() or "").encode()) for t in texts]
+    return [mark + terms for mark, terms in zip(marks, _packed_terms(texts), strict=True)]
+
+
+def lexicons(rows: np.ndarray, terms: np.ndarray, odd: np.ndarray, y: np.ndarray, voters: int = VOTERS) -> np.ndarray:
+    """The voter of each term, or -1.  ``terms`` numbers the terms from 0;
+    ``odd`` tells which of them are word beginnings.  A term joins a lexicon if
+    three toxic texts and one in a hundred hold it, and it is a hundred times
+    as frequent there as in clean texts."""
+    toxic = np.bincount(terms[y[rows] == 1], minlength=len(odd))
+    clean = np.bincount(terms[y[rows] == 0], minlength=len(odd))
     odds = (toxic + 0.1) / max(1, (y == 1).sum()) / ((clean + 0.1) / max(1, (y == 0).sum()))
     chosen = np.flatnonzero((toxic >= max(3, 0.01 * (y == 1).sum())) & (odds >= 100))
     chosen = chosen[np.argsort(-toxic[chosen], kind="stable")]
-    voter = np.full(size, -1)
-    for kind in (0, 1):  # lexicons hold words, patterns hold stems
-        own = chosen[chosen % 2 == kind]
+    voter = np.full(len(odd), -1)
+    for kind in (0, 1):  # lexicons hold words, patterns hold beginnings
+        own = chosen[odd[chosen] == kind]
         voter[own] = 2 * (np.arange(len(own)) % max(1, voters // 2)) + kind
     return voter
 
@@ -88,7 +96,7 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> tuple[np.n
     each voter for votes that others repeat."""
     n, m = votes.shape
     posterior = np.where(votes.any(axis=1), 0.9, 0.01)
-    discount = np.ones(m)
+    discount, silent = np.ones(m), ~votes.any(axis=1)
     for _ in range(rounds):
         mass = np.array([posterior, 1 - posterior])
         fires = np.clip((mass @ votes + 0.5) / (mass.sum(axis=1, keepdims=True) + 1), 1e-4, 1 - 1e-4)
@@ -99,27 +107,30 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> tuple[np.n
             together += (rest * mass[k][:, None]).T @ rest / max(n, 1)
         np.fill_diagonal(together, 1)
         discount = 1 / (np.clip(together, 0, 1) ** 2).sum(axis=1)
-        tells = discount * (np.log(fires[0]) - np.log(fires[1])), discount * (np.log1p(-fires[0]) - np.log1p(-fires[1]))
-        logit = np.log(prior / (1 - prior)) + votes @ tells[0] + (1 - votes) @ tells[1]
+        # A voter that finds none of its terms abstains; only silence of all tells something.
+        quiet = (mass @ silent + 0.5) / (mass.sum(axis=1) + 1)
+        tells = discount * np.log(fires[0] / fires[1])
+        logit = np.log(prior / (1 - prior)) + votes @ tells + silent * np.log(quiet[0] / quiet[1])
         posterior = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return posterior, fires, discount
 
 
 def train(
     rows: np.ndarray, terms: np.ndarray, n: int, target: np.ndarray, most: int = 256, penalty: float = 0.05
-) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression of ``target`` on the terms of
-    ``n`` texts, by Newton's method with a small penalty on the weights.
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """A logistic regression of ``target`` on the terms of ``n`` texts, by
+    Newton's method with a small penalty: the terms used, in order, their
+    weights, and the bias.
 
     Most terms are rare names of single texts.  The regression takes up to
     ``most`` terms that at least one in a thousand texts hold (and three), and
     whose texts have a mean target 4.5 standard errors above that of all."""
-    size, base = 1 << BITS, float(np.clip(target.mean(), 1e-3, 1 - 1e-3))
+    size, base = int(terms.max(initial=0)) + 1, float(np.clip(target.mean(), 1e-3, 1 - 1e-3))
     held = np.bincount(terms, minlength=size)
     excess = np.bincount(terms, target[rows], minlength=size) - held * base
     surprise = excess / np.sqrt(np.maximum(held, 1) * base * (1 - base))
     used = np.flatnonzero((held >= max(3, n / 1000)) & (surprise >= 4.5))
-    used = used[np.argsort(-surprise[used], kind="stable")[:most]]
+    used = np.sort(used[np.argsort(-surprise[used], kind="stable")[:most]])
     column = np.full(size, -1)
     column[used] = np.arange(len(used))
     x = np.zeros((n, len(used) + 1), np.float32)
@@ -134,19 +145,24 @@ def train(
         bend = (x * (p * (1 - p) + 1e-6)[:, None].astype(np.float32)).T @ x + np.diag(ridge)
         step = np.linalg.solve(bend, slope)
         w -= step * min(1, 3 / max(np.abs(step).max(), 1e-9))
-    weights = np.zeros(size, np.float32)
-    weights[used] = w[:-1]
-    return weights, float(w[-1])
+    return used, w[:-1], float(w[-1])
 
 
 @dataclass
 class ToxicityModel:
+    """The terms that count, in order, with their weights, and the bias."""
+
+    terms: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        rows, terms = term_sets(data, offsets)
-        logit = np.bincount(rows, self.weights[terms].astype(np.float64), minlength=len(offsets) - 1) + self.bias
+        rows, terms = terms_of(data, offsets)
+        place = np.searchsorted(self.terms, terms)
+        known = (place < len(self.terms)) & (np.append(self.terms, np.uint32(0))[place] == terms)
+        once = np.unique(rows[known] * max(1, len(self.terms)) + place[known])  # each term counts once a text
+        row, place = np.divmod(once, max(1, len(self.terms)))
+        logit = np.bincount(row, self.weights[place], minlength=len(offsets) - 1) + self.bias
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
@@ -161,17 +177,20 @@ def fit(
     """Learn from at most ``sample`` labelled documents.  Without a toxic
     example every text scores near zero."""
     ready_workers(docs.sparkSession)
-    sets, y = labelled_features(docs, labels, id_col, text_col, label_col, sample, _packed_terms)
+    marked, y = labelled_features(docs, labels, id_col, text_col, label_col, sample, _marked_terms)
     if not len(y) or not y.any():
-        return ToxicityModel(np.zeros(1 << BITS, np.float32), -5.0)
-    terms = np.frombuffer(b"".join(sets), np.int32).astype(np.int64)
+        return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), -5.0)
+    known = dict(zip(marked, y, strict=True))  # copies of a text would make its rare names look telling
+    sets, y = [m[8:] for m in known], np.array(list(known.values()))
+    vocabulary, terms = np.unique(np.frombuffer(b"".join(sets), np.uint32), return_inverse=True)
     rows = np.repeat(np.arange(len(sets)), [len(s) // 4 for s in sets])
-    voter = lexicons(rows, terms, y)
+    voter = lexicons(rows, terms, vocabulary % 2, y)
     votes = np.zeros((len(y), VOTERS))
     fired = voter[terms] >= 0
     votes[rows[fired], voter[terms[fired]]] = 1
     posterior, _, _ = label_model(votes, float(np.clip(y.mean(), 0.01, 0.99)))
-    return ToxicityModel(*train(rows, terms, len(y), posterior))
+    used, weights, bias = train(rows, terms, len(y), posterior)
+    return ToxicityModel(vocabulary[used], weights, bias)
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Callable[[str], Column]:

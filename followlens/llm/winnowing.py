@@ -56,10 +56,10 @@ def _winnow(grams: np.ndarray, window: int) -> np.ndarray:
 def _fingerprints(words: np.ndarray, text_of: np.ndarray, whole: list[int]) -> Iterator[tuple]:
     """Keys, word places and lengths of the fingerprints of passages, then of
     every run of each length in ``whole``."""
-    for length in [GRAM, *whole]:
-        grams = gram_hashes(words, length)
-        inside = text_of[: len(grams)] == text_of[length - 1 :][: len(grams)]
-        if length == GRAM:
+    for length in [0, *whole]:
+        grams = gram_hashes(words, length or GRAM)
+        inside = text_of[: len(grams)] == text_of[(length or GRAM) - 1 :][: len(grams)]
+        if length == 0:
             grams[~inside] = _NONE
             places = np.flatnonzero(_winnow(grams, _SIDE + 1)) if len(grams) else np.zeros(0, np.int64)
             yield grams[places], places, 0
@@ -98,7 +98,7 @@ def benchmark_keys(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 sizes = np.bincount(text_of, minlength=len(offsets) - 1)
                 short = sorted(set(sizes[(sizes > 0) & (sizes < SPAN)].tolist()))
                 # Short items have a key of their own length, others passages.
-                for keys, places, length in _fingerprints(words, text_of, [*short, *([GRAM] if GRAM in short else [])]):
+                for keys, places, length in _fingerprints(words, text_of, short):
                     own = sizes[text_of[places]]
                     right = own == length if length else own >= SPAN
                     keys, places = keys[right], places[right]
