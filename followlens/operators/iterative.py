@@ -18,6 +18,8 @@ edges.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,9 +91,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
     return components_of(links.toDF("src", "dst"), graph_vertices(edges))
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 200
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
     """PageRank over distinct follow pairs of different users, with the rank
     of vertices without outgoing edges spread evenly over all vertices.
 
@@ -119,7 +119,8 @@ def pagerank(
     teleport = (1.0 - damping) / n
     dangling_rank = F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0))
     dangling = ranks.agg(dangling_rank).first()[0]
-    for _ in range(max_rounds):
+    delta = 1.0
+    while delta >= tol:
         src_rank = ranks.select(F.col("user_id").alias("src"), F.col("rank").alias("r"))
         contrib = (
             weighted.join(src_rank, "src")
@@ -142,12 +143,10 @@ def pagerank(
             F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")), dangling_rank
         ).first()
         ranks = new.select("user_id", "out", "rank")
-        if delta is None or delta < tol:
-            break
     return ranks.select("user_id", "rank")
 
 
-def hop_distance_to(edges: DataFrame, target: int, max_rounds: int = 10_000) -> DataFrame:
+def hop_distance_to(edges: DataFrame, target: int) -> DataFrame:
     """Fewest follow steps from every user that can reach ``target``.
 
     Breadth-first search backwards from ``target``: each round joins the
@@ -162,7 +161,7 @@ def hop_distance_to(edges: DataFrame, target: int, max_rounds: int = 10_000) ->
     )
     reached = _cut(spark.range(1).select(F.lit(target).cast("bigint").alias("user_id"), F.lit(0).alias("hops")))
     frontier = reached.select("user_id")
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         nxt = (
             frontier.join(back, "user_id")
             .select(F.col("prev").alias("user_id"))
@@ -177,30 +176,34 @@ def hop_distance_to(edges: DataFrame, target: int, max_rounds: int = 10_000) ->
     return reached.select("user_id", F.col("hops").cast("int").alias("hops"))
 
 
-def label_propagation(edges: DataFrame, max_rounds: int = 5) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """Communities by synchronous label propagation on the undirected simple
     follow graph.
 
     Every vertex starts with its own id; in each round it adopts the label
     most common among its neighbours, ties to the smallest label.  Vertices
-    without neighbours keep their own id.  A fixed number of rounds bounds
-    the work, as the synchronous rule can oscillate.
+    without neighbours keep their own id.  It ends when the labels equal those
+    of one round ago or of two: the synchronous rule can swing between two
+    states.
     """
     n = _partitions(edges)
     links = _cut_by(both_directions(undirected_edges(edges)), "dst", n)
     labels = _cut_by(graph_vertices(edges).select("user_id", F.col("user_id").alias("label")), "user_id", n)
-    for _ in range(max_rounds):
+    labels, moved = labels.withColumn("old", F.lit(None).cast("bigint")), True
+    while moved:
         neighbour = labels.select(F.col("user_id").alias("dst"), F.col("label").alias("nl"))
         votes = links.join(neighbour, "dst").groupBy("src", "nl").agg(F.count(F.lit(1)).alias("v"))
         best = votes.groupBy("src").agg(
             F.max(F.struct(F.col("v"), (-F.col("nl")).alias("neg"))).alias("b")
         ).select("src", (-F.col("b.neg")).alias("m"))
         step = labels.join(best, labels["user_id"] == best["src"], "left").select(
-            "user_id", F.col("label").alias("old"), F.coalesce("m", "label").alias("label")
+            "user_id",
+            F.coalesce("m", "label").alias("label"),
+            F.col("label").alias("old"),
+            F.col("old").alias("older"),
         )
         step = _cut(step)
-        changed = step.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = step.select("user_id", "label")
-        if changed == 0:
-            break
+        differs = lambda c: F.coalesce(F.max(~F.col("label").eqNullSafe(F.col(c))), F.lit(False))
+        moved = all(step.agg(differs("old"), differs("older")).first())
+        labels = step.select("user_id", "label", "old")
     return labels.select("user_id", F.col("label").alias("community_id"))

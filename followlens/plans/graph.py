@@ -147,9 +147,9 @@ def hop_distance_to_user(edges: DataFrame, target: int) -> DataFrame:
     return it.hop_distance_to(edges, target)
 
 
-def label_propagation_communities(edges: DataFrame, max_rounds: int = 5) -> DataFrame:
+def label_propagation_communities(edges: DataFrame) -> DataFrame:
     """Communities by label propagation over follow neighbours."""
-    return it.label_propagation(edges, max_rounds)
+    return it.label_propagation(edges)
 
 
 ADJACENCY_LISTS_SQL = """

@@ -62,9 +62,13 @@ def merge_profile_updates(profiles: DataFrame, kept_lines: DataFrame) -> DataFra
 
 def merge_follow_lines(edges: DataFrame, kept_lines: DataFrame) -> DataFrame:
     """Append follow rows whose id is not in ``edges`` yet; among lines with
-    one id, the smallest ``(file_name, byte_offset)`` gives the values."""
+    one id, the smallest ``(file_name, byte_offset)`` gives the values.
+
+    The stored ids are first cut to those of the drop, so a small drop never
+    makes the whole table shuffle."""
     first = oldest_by_key(kept_lines, "follow_id", ["file_name", "byte_offset"], FOLLOW_COLUMNS[1:])
-    new = first.join(edges.select("follow_id"), "follow_id", "left_anti")
+    stored = edges.select("follow_id").join(first.select("follow_id"), "follow_id", "left_semi")
+    new = first.join(stored, "follow_id", "left_anti")
     return edges.select(*FOLLOW_COLUMNS).unionByName(new.select(*FOLLOW_COLUMNS))
 
 

@@ -9,7 +9,6 @@ see one row per key, or only the (small) set of ids that lack a profile.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +23,12 @@ DEFAULT_SINCE = 2_160
 
 
 def _attach_names(best: DataFrame, key: str, profiles: DataFrame, columns: list[str]) -> DataFrame:
-    """Look up ``columns`` for a result of at most k rows.  The k-row side is
-    broadcast (its size is bounded by the limit), so the profile scan is not
-    shuffled; misses and NULL values become ``UNKNOWN``."""
+    """Look up ``columns`` for a result of at most k rows.  The k ids are
+    broadcast to the profile scan by an inner join, which leaves at most k
+    names for the outer join; misses and NULL values become ``UNKNOWN``."""
     names = profiles.select(F.col("user_id").alias(key), *columns)
-    joined = names.join(F.broadcast(best), key, "right")
+    names = names.join(F.broadcast(best.select(key)), key)
+    joined = best.join(F.broadcast(names), key, "left")
     return joined.select(
         *[c for c in best.columns], *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in columns]
     )
@@ -261,23 +261,23 @@ SELECT regexp_replace(action_type, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS ac
 FROM page_visits WHERE action_type IS NOT NULL GROUP BY 1
 """
 
-# Relative standard deviation asked of the HyperLogLog++ sketches; small
-# counts are counted almost exactly by its sparse representation.
-APPROX_RSD = 0.01
+# HyperLogLog sketches of 2 ** 14 registers, whose standard error is below 1%.
+# A sketch starts as a list of few hashes, so small counts are exact and cheap.
+APPROX_LG_K = 14
 
 
-def approx_distinct_pages_per_actor(visits: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per actor: exact rows and HyperLogLog++ estimate of distinct pages.
-    One partially aggregated shuffle with a fixed-size sketch per key."""
+def approx_distinct_pages_per_actor(visits: DataFrame, lg_k: int = APPROX_LG_K) -> DataFrame:
+    """Per actor: exact rows and a HyperLogLog estimate of distinct pages,
+    in one partially aggregated shuffle."""
     return visits.groupBy(F.col("actor_id").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("n_actions"), F.approx_count_distinct("page_id", rsd).alias("n_pages")
+        F.count(F.lit(1)).alias("n_actions"), F.hll_sketch_estimate(F.hll_sketch_agg("page_id", lg_k)).alias("n_pages")
     )
 
 
-def approx_distinct_visitors_per_page(visits: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per page: exact rows and HyperLogLog++ estimate of distinct actors."""
+def approx_distinct_visitors_per_page(visits: DataFrame, lg_k: int = APPROX_LG_K) -> DataFrame:
+    """Per page: exact rows and a HyperLogLog estimate of distinct actors."""
     return visits.groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("n_visits"), F.approx_count_distinct("actor_id", rsd).alias("n_visitors")
+        F.count(F.lit(1)).alias("n_visits"), F.hll_sketch_estimate(F.hll_sketch_agg("actor_id", lg_k)).alias("n_visitors")
     )
 
 
@@ -299,21 +299,11 @@ def _uniform(*cols) -> F.Column:
 
 def sample_visits(visits: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each row kept independently with probability ``fraction``, the same
-    rows for the same input and seed whatever the partitioning.
+    rows for the same input and seed whatever its files and partitions.
 
-    When ``visits`` is a file scan, each row's draw hashes the seed with its
-    file and row index inside the file: a pure filter, no shuffle, and two
-    copies of a re-delivered row draw separately.  Otherwise identical rows
-    are counted and each copy gets its own numbered draw.
+    A draw hashes the seed with the row's values and its number among equal
+    rows, so copies of a re-delivered row draw separately.
     """
-    try:
-        located = visits.select(*VISIT_COLUMNS, "_metadata.file_path", "_metadata.row_index")
-        located.schema
-    except AnalysisException:
-        located = None
-    if located is not None:
-        draw = _uniform(F.lit(seed), F.col("file_path"), F.col("row_index"))
-        return located.where(draw < F.lit(fraction)).select(*VISIT_COLUMNS)
     copies = visits.groupBy(*VISIT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     numbered = copies.select(*VISIT_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_i"))
     draw = _uniform(F.lit(seed), *[F.col(c) for c in VISIT_COLUMNS], F.col("_i"))

@@ -59,10 +59,9 @@ def read_stream(
 def table_stream(spark: SparkSession, folder: str, name: str, schema, **options) -> DataFrame:
     """The stored table ``name`` of ``folder`` as a stream: either a folder of
     Parquet files or a single Parquet file."""
-    import os
-
     path = table_path(folder, name)
-    if os.path.isdir(path):
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(stored).isDirectory():
         return read_stream(spark, path, schema, **options)
     return read_stream(spark, folder, schema, glob=f"{name}.parquet", **options)
 

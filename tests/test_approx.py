@@ -46,6 +46,12 @@ def test_approx_distinct_visitors_within_five_percent(tables):
         assert r.n_visitors >= 1 and abs(r.n_visitors - r.exact) <= 0.05 * r.exact
 
 
+def test_small_distinct_counts_are_exact(spark):
+    pairs = spark.range(200_000).selectExpr("id % 20000 actor_id", "id page_id", "id action_id", "'v' action_type", "id action_time")
+    got = visits.approx_distinct_pages_per_actor(pairs)
+    assert got.where("n_pages != 10").count() == 0 and got.count() == 20_000
+
+
 @pytest.mark.parametrize("k", [1, 10, 50])
 def test_approx_top_pages_bounds(tables, k):
     v = tables.page_visits
@@ -104,7 +110,7 @@ def test_sample_visits_is_a_bounded_sub_bag(spark, tables):
     assert all(base[r] >= c for r, c in drawn.items())
 
 
-def test_sample_visits_independent_of_partitioning(spark, small_dir):
+def test_sample_visits_independent_of_files_and_partitions(spark, small_dir, tmp_path):
     t = TableSet(spark, small_dir)
     a = sorted(map(tuple, visits.sample_visits(t.page_visits, 0.1, seed=3).collect()), key=repr)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
@@ -113,6 +119,9 @@ def test_sample_visits_independent_of_partitioning(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert a == b
+    elsewhere = str(tmp_path / "visits")
+    t.page_visits.repartition(3).write.parquet(elsewhere)
+    assert a == sorted(map(tuple, visits.sample_visits(spark.read.parquet(elsewhere), 0.1, seed=3).collect()), key=repr)
     c = sorted(map(tuple, visits.sample_visits(t.page_visits, 0.1, seed=4).collect()), key=repr)
     assert a != c
 

@@ -169,10 +169,16 @@ def test_label_propagation_properties(spark, edges, pairs):
     assert set(got.values()) <= vertices
 
 
+def test_label_propagation_ends_when_labels_swing(spark):
+    # On a star with a double centre all vertices swap labels for ever.
+    got = graph.label_propagation_communities(_edges(spark, [(1, 2)])).collect()
+    assert {r.community_id for r in got} == {1, 2}
+
+
 def test_label_propagation_two_cliques(spark):
     clique = lambda base: [(base + i, base + j) for i in range(4) for j in range(4) if i != j]
     df = _edges(spark, clique(10) + clique(20) + [(13, 20)])
-    got = {r.user_id: r.community_id for r in graph.label_propagation_communities(df, 10).collect()}
+    got = {r.user_id: r.community_id for r in graph.label_propagation_communities(df).collect()}
     assert len({got[v] for v in (10, 11, 12)}) == 1
     assert len({got[v] for v in (21, 22, 23)}) == 1
     assert got[10] != got[21]

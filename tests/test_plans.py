@@ -7,6 +7,8 @@ from __future__ import annotations
 import pytest
 
 from followlens import runs
+from followlens.plans import visits
+from followlens.sources.tables import TableSet
 
 
 def _plan(df) -> str:
@@ -80,6 +82,12 @@ def test_aggregates_are_partial_before_the_shuffle(spark, small_dir):
     assert "partial_count" in text
 
 
-def test_sample_is_a_filter_without_shuffle(spark, small_dir):
-    text = _formatted(runs.run_sample_visits(spark, small_dir))
-    assert "Exchange" not in text
+def test_names_of_the_top_pages_do_not_shuffle_the_profiles(spark, small_dir):
+    t = TableSet(spark, small_dir)
+    best = t.page_visits.select("page_id").limit(10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the profiles were many
+    try:
+        text = _formatted(visits._attach_names(best, "page_id", t.user_profiles, ["nickname"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

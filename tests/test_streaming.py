@@ -147,3 +147,15 @@ def test_late_visits_flags(spark, tmp_path, small_dir):
 )
 def test_whole_table_runs(spark, tiny_dir, run):
     assert run(spark, tiny_dir).count() > 0
+
+
+def test_table_stream_reads_files_folders_and_uris_alike(spark, small_dir, tmp_path):
+    folder = str(tmp_path)
+    expected = spark.read.parquet(f"{small_dir}/page_visits.parquet")
+    expected.repartition(3).write.parquet(f"{folder}/page_visits.parquet")
+    for n, place in enumerate((small_dir, folder, f"file://{folder}")):
+        stream = jobs.table_stream(spark, place, "page_visits", PAGE_VISITS)
+        out = f"{folder}/out-{n}"
+        writer = stream.writeStream.option("checkpointLocation", f"{folder}/state-{n}").trigger(availableNow=True)
+        writer.format("parquet").start(out).awaitTermination()
+        assert spark.read.parquet(out).count() == expected.count()
