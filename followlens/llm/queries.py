@@ -18,6 +18,7 @@ from . import (
     byte_bpe,
     global_shuffle,
     neighbour_quality,
+    repeated_text,
     secret_scan,
     simhash,
     vector_topk,
@@ -50,6 +51,12 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without their long repeated strings: sizes and a digest."""
+    kept = repeated_text.remove_repeated(_read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with their SimHash fingerprint and near-duplicate group."""
     groups = simhash.near_duplicate_groups(_read(spark, folder, "documents"))
