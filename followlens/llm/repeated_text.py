@@ -15,6 +15,10 @@ partitioned by leading bytes, with splitters that Spark samples.  A bucket
 sorts its suffixes by multikey quicksort, eight bytes a key, and so the bytes
 before the anchors; a string is repeated where both orders agree.  A range
 holds all suffixes with the same leading bytes, so no match crosses it.
+
+Leading bytes that occur more than ``HOT`` times, such as those of a passage
+that a third of all texts quote, would fill a bucket.  The strings around them
+are counted by their hashes instead, which partial sums spread evenly.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ GRAM = LENGTH - OFFSETS + 1
 _ROOT = np.uint64(0x9E3779B97F4A7C15)
 _BITS, _PAGE = 26, 1 << 15
 _BLOCK = 1 << 15
+HOT = _BLOCK
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -198,6 +203,16 @@ def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
 without.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
 
 
+def hot_matches(merged: DataFrame) -> DataFrame:
+    """What buckets find, for suffixes with very frequent leading bytes: the
+    strings of every distinct piece are hashed and counted."""
+    strings = merged.select("mark", "piece", "n", F.explode(F.sequence(F.lit(0), F.length("piece") - LENGTH)).alias("i"))
+    strings = strings.select("mark", "n", "i", F.xxhash64(F.expr(f"substring(piece, i + 1, {LENGTH})")).alias("string"))
+    repeated = strings.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string")
+    ends = F.min("i").cast("bigint").alias("first"), (F.max("i") + LENGTH).cast("bigint").alias("last")
+    return strings.join(repeated, "string").groupBy("mark").agg(*ends)
+
+
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (runs of removed bytes) and ``kept`` (the other bytes).
@@ -217,20 +232,23 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     slot = F.col("key").bitwiseAND(F.lit((1 << _BITS) - 1))
     repeated = rows.select("_text").mapInArrow(keys, "key bigint").groupBy("key").count().where("count > 1")
     pages = (
-        repeated.select(slot.alias("slot"))
+        repeated.select(slot.alias("slot"), "count")
         .groupBy(F.floor(F.col("slot") / _PAGE).alias("page"))
-        .agg(F.bitmap_construct_agg(F.col("slot") % _PAGE).alias("bits"))
+        .agg(*[F.bitmap_construct_agg(F.when(F.col("count") > n, F.col("slot") % _PAGE)) for n in (1, HOT)])
     )
-    bitmap = np.zeros((1 << _BITS) // 8, np.uint8)
-    for page, bits in pages.collect():  # at most 2 ** 11 pages of 4 KB, whatever the corpus
-        bitmap[page * _PAGE // 8 : (page + 1) * _PAGE // 8] = np.frombuffer(bits, np.uint8)
-    bitmap = spark.sparkContext.broadcast(bitmap)
+    bitmaps = np.zeros((2, (1 << _BITS) // 8), np.uint8)
+    for page, *bits in pages.collect():  # at most 2 ** 11 pages of 8 KB, whatever the corpus
+        for bitmap, own in zip(bitmaps, bits, strict=True):
+            bitmap[page * _PAGE // 8 : (page + 1) * _PAGE // 8] = np.frombuffer(own, np.uint8)
+    any_hot = bool(bitmaps[1].any())
+    bitmaps = spark.sparkContext.broadcast(bitmaps)
 
     def suffixes(source):
         for batch in source:
             for row, shift, data, (place, first, last, hashes) in _anchor_slices(batch.column(1)):
                 bit = (hashes & np.uint64((1 << _BITS) - 1)).astype(np.int64)
-                for some in np.array_split(np.flatnonzero(bitmap.value[bit >> 3] >> (bit & 7) & 1), 8):
+                twice, hot = (bitmap[bit >> 3] >> (bit & 7) & 1 > 0 for bitmap in bitmaps.value)
+                for some in np.array_split(np.flatnonzero(twice), 8):
                     pieces = [data[a : b + LENGTH].tobytes() for a, b in zip(first[some], last[some], strict=True)]
                     yield pa.record_batch(
                         [
@@ -238,16 +256,20 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                             pa.array(first[some] + shift[some]),
                             pa.array((place - first)[some].astype(np.int32)),
                             pa.array(pieces, pa.binary()),
+                            pa.array(hot[some]),
                         ],
-                        names=["_at", "start", "at", "piece"],
+                        names=["_at", "start", "at", "piece", "hot"],
                     )
 
-    found = rows.select("_at", "_text").mapInArrow(suffixes, "_at bigint, start bigint, at int, piece binary")
+    found = rows.select("_at", "_text").mapInArrow(suffixes, "_at bigint, start bigint, at int, piece binary, hot boolean")
     found = found.withColumn("mark", F.xxhash64("piece", "at"))
-    merged = found.groupBy("mark", "piece", "at").agg(F.count(F.lit(1)).alias("n"))
+    merged = lambda own: own.groupBy("mark", "piece", "at").agg(F.count(F.lit(1)).alias("n"))
     lead = F.expr(f"substring(piece, at + 1, {GRAM})")
-    buckets = merged.withColumn("lead", lead).repartitionByRange("lead").sortWithinPartitions("lead")
-    matches = materialize(buckets.mapInArrow(_bucket, "mark bigint, first bigint, last bigint"))
+    buckets = merged(found.where("not hot")).withColumn("lead", lead).repartitionByRange("lead").sortWithinPartitions("lead")
+    matches = buckets.mapInArrow(_bucket, "mark bigint, first bigint, last bigint")
+    if any_hot:
+        matches = matches.unionByName(hot_matches(merged(found.where("hot"))))
+    matches = materialize(matches)
     spans = (
         found.select("_at", "start", "mark")
         .join(matches, "mark")

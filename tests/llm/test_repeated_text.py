@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from followlens.llm import repeated_text
 
 from .rows import ODD_TEXTS, documents, prose
@@ -21,7 +23,9 @@ def brute_force(texts: list) -> list[tuple]:
     return out
 
 
-def test_removed_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("hot", [repeated_text.HOT, 1, 20])
+def test_removed_bytes_equal_brute_force(spark, monkeypatch, hot):
+    monkeypatch.setattr(repeated_text, "HOT", hot)
     a, b, c = prose(1, 200), prose(2, 90), prose(3, 60)
     texts = [
         *ODD_TEXTS[:-1], prose(9, 3000), a, a, a[:700] + "X" + a[701:], b, "x" + b[:199], b[5:205], b[300:499], b[300:500], c + b[100:420] + c,
@@ -36,7 +40,7 @@ def test_removed_bytes_equal_brute_force(spark):
     assert got == expected
 
 
-def test_long_texts_are_cut_into_blocks(spark, monkeypatch):
+def test_long_texts_are_cut_into_blocks(spark):
     long = prose(5, 400_000)
     texts = [long, "x" + long[1_500_000:1_501_000] + "y"]
     rows = repeated_text.remove_repeated(documents(spark, texts)).orderBy("doc_id").collect()
