@@ -268,7 +268,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = merged(found.where("not hot")).withColumn("lead", lead).repartitionByRange("lead").sortWithinPartitions("lead")
     matches = buckets.mapInArrow(_bucket, "mark bigint, first bigint, last bigint")
     if any_hot:
-        matches = matches.unionByName(hot_matches(merged(found.where("hot"))))
+        matches = matches.unionByName(hot_matches(materialize(merged(found.where("hot")))))
     matches = materialize(matches)
     spans = (
         found.select("_at", "start", "mark")
