@@ -493,3 +493,111 @@ FOLLOWS_PER_DAY_SQL = """
 SELECT followee_id AS user_id, CAST(floor(follow_time / 24) AS BIGINT) AS day, count(*) AS n_follows
 FROM follow_edges WHERE follow_time IS NOT NULL GROUP BY 1, 2
 """
+
+
+def current_follows(edges: DataFrame, unfollows: DataFrame) -> DataFrame:
+    """The follow graph as it stands: one row per directed pair with a follow
+    that no unfollow of the pair has ended, and ``since``, the earliest hour
+    of those follows.
+
+    An unfollow ends every follow of its pair up to its own hour.  A null hour
+    is earlier than any other and equal to another null, so a standing follow
+    without an hour makes ``since`` null.  Only the last unfollow of a pair
+    matters; both sides meet on the pair, and the last aggregate keeps that
+    partitioning.
+    """
+    pair = ["follower_id", "followee_id"]
+    ended = unfollows.groupBy(*pair).agg(F.max("unfollow_time").alias("_last"), F.lit(True).alias("_ended"))
+    stands = F.col("_ended").isNull() | (
+        F.col("follow_time").isNotNull() & (F.col("_last").isNull() | (F.col("follow_time") > F.col("_last")))
+    )
+    standing = edges.select(*pair, "follow_time").join(ended, pair, "left").where(stands)
+    return standing.groupBy(*pair).agg(
+        F.when(~F.bool_or(F.col("follow_time").isNull()), F.min("follow_time")).alias("since")
+    )
+
+
+CURRENT_FOLLOWS_SQL = """
+SELECT follower_id, followee_id,
+       CASE WHEN count(*) = count(follow_time) THEN min(follow_time) END AS since
+FROM follow_edges f
+WHERE NOT EXISTS (
+  SELECT 1 FROM unfollow_events u
+  WHERE u.follower_id = f.follower_id AND u.followee_id = f.followee_id
+    AND coalesce(u.unfollow_time, -1) >= coalesce(f.follow_time, -1))
+GROUP BY follower_id, followee_id
+"""
+
+
+def follower_churn(edges: DataFrame, unfollows: DataFrame) -> DataFrame:
+    """Per followed user and day (hour div 24, rounded down): follow rows
+    gained and unfollow rows lost.  Rows without an hour are left out.  Both
+    tables go through one partially aggregated shuffle."""
+
+    def events(rows: DataFrame, hour: str, gained: int) -> DataFrame:
+        return rows.where(F.col(hour).isNotNull()).select(
+            F.col("followee_id").alias("user_id"),
+            F.expr(f"({hour} - pmod({hour}, 24)) div 24").alias("day"),
+            F.lit(gained).alias("gained"),
+        )
+
+    both = events(edges, "follow_time", 1).unionByName(events(unfollows, "unfollow_time", 0))
+    return both.groupBy("user_id", "day").agg(
+        F.sum("gained").cast("bigint").alias("n_gained"),
+        F.sum(1 - F.col("gained")).cast("bigint").alias("n_lost"),
+    )
+
+
+FOLLOWER_CHURN_SQL = """
+WITH e AS (SELECT followee_id, follow_time AS t, 1 AS g, 0 AS l FROM follow_edges
+           UNION ALL SELECT followee_id, unfollow_time, 0, 1 FROM unfollow_events)
+SELECT followee_id AS user_id, CAST(floor(t / 24) AS BIGINT) AS day,
+       CAST(sum(g) AS BIGINT) AS n_gained, CAST(sum(l) AS BIGINT) AS n_lost
+FROM e WHERE t IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def region_pair_reciprocity(edges: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each ordered pair of different regions (0 and null are none): the
+    distinct follow pairs from one to the other, how many are followed back,
+    and that share.
+
+    Edges collapse to one row per unordered pair of users first, which also
+    tells whether a follow is returned; only then do regions join.
+    """
+    regions = profiles.where(F.col("region_code").isNotNull() & (F.col("region_code") != 0))
+    pairs = pair_directions(edges.where(F.col("follower_id") != F.col("followee_id"))).select(
+        F.col("lo").alias("follower_id"), F.col("hi").alias("followee_id"), "forward", "backward"
+    )
+    joined = attach_endpoints(pairs, regions, "user_id", ["region_code"])
+    lo, hi = F.col("follower_region_code"), F.col("followee_region_code")
+    mutual = (F.col("forward") & F.col("backward")).cast("int")
+
+    def direction(source, target, exists):
+        return F.struct(
+            source.alias("follower_region"),
+            target.alias("followee_region"),
+            exists.cast("int").alias("_pair"),
+            mutual.alias("_back"),
+        )
+
+    directed = joined.where(lo != hi).select(
+        F.inline(F.array(direction(lo, hi, F.col("forward")), direction(hi, lo, F.col("backward"))))
+    )
+    return (
+        directed.where(F.col("_pair") == 1)
+        .groupBy("follower_region", "followee_region")
+        .agg(F.count(F.lit(1)).alias("n_pairs"), F.sum("_back").cast("bigint").alias("n_reciprocated"))
+        .withColumn("reciprocity", (F.col("n_reciprocated") / F.col("n_pairs")).cast("double"))
+    )
+
+
+REGION_PAIR_RECIPROCITY_SQL = """
+WITH e AS (SELECT DISTINCT follower_id AS a, followee_id AS b FROM follow_edges)
+SELECT p.region_code AS follower_region, q.region_code AS followee_region, count(*) AS n_pairs,
+       count(r.a) AS n_reciprocated, CAST(count(r.a) AS DOUBLE) / count(*) AS reciprocity
+FROM e JOIN user_profiles p ON p.user_id = e.a JOIN user_profiles q ON q.user_id = e.b
+LEFT JOIN e r ON r.a = e.b AND r.b = e.a
+WHERE p.region_code <> q.region_code AND p.region_code <> 0 AND q.region_code <> 0
+GROUP BY 1, 2
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import space_tokens, strip_one_cr
 from ..operators.relational import count_by
+from ..operators.skew import hot_key_join
+from ..session import materialize
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -58,3 +60,48 @@ SELECT word, count(*) AS n FROM t GROUP BY word
 def tokenize(df: DataFrame, col: str) -> DataFrame:
     """One row per space-separated token of ``col`` (column ``word``)."""
     return df.select(F.explode(space_tokens(F.col(col))).alias("word"))
+
+
+def words_by_region(posts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per region and token of its users' posts: occurrences ``n`` and
+    ``score``, the token's share of the region's tokens times ln(R / r), where
+    R regions have tokens and r of them use this one.  Posts of users without
+    a region are left out.
+
+    The counts are stored once: totals per region and users per word both
+    start from them.
+    """
+    from pyspark.sql import Window
+
+    regions = profiles.where(F.col("region_code").isNotNull() & (F.col("region_code") != 0)).select(
+        "user_id", "region_code"
+    )
+    bodies = posts.where(F.col("body").isNotNull()).select("author_id", "body")
+    tokens = hot_key_join(bodies, regions, "author_id", "user_id").select(
+        "region_code", F.explode(space_tokens(strip_one_cr(F.col("body")))).alias("word")
+    )
+    counts = materialize(count_by(tokens, ["region_code", "word"], "n"))
+    totals = counts.groupBy("region_code").agg(F.sum("n").alias("_total"))
+    n_regions = totals.agg(F.count(F.lit(1))).scalar()
+    users = F.count(F.lit(1)).over(Window.partitionBy("word"))
+    return (
+        counts.withColumn("_users", users)
+        .join(totals, "region_code")
+        .select(
+            "region_code", "word", "n",
+            (F.col("n") / F.col("_total") * F.ln(n_regions / F.col("_users"))).cast("double").alias("score"),
+        )
+    )
+
+
+WORDS_BY_REGION_SQL = f"""
+WITH l AS (SELECT p.region_code, regexp_replace(body, '\\r$', '') AS s
+           FROM user_posts JOIN user_profiles p ON p.user_id = author_id
+           WHERE body IS NOT NULL AND p.region_code <> 0),
+     t AS (SELECT region_code, unnest({_TOKENS_SQL}) AS word FROM l),
+     c AS (SELECT region_code, word, count(*) AS n FROM t GROUP BY 1, 2)
+SELECT region_code, word, n,
+       n / sum(n) OVER (PARTITION BY region_code)
+         * ln((SELECT count(DISTINCT region_code) FROM c) / count(*) OVER (PARTITION BY word)) AS score
+FROM c
+"""

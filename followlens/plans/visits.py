@@ -518,3 +518,42 @@ SELECT f.page_id, count(*) AS n_visitors, count(c.actor_id) AS n_converted,
        CAST(count(c.actor_id) AS DOUBLE) / count(*) AS conversion
 FROM f LEFT JOIN c ON c.actor_id = f.actor_id AND c.page_id = f.page_id GROUP BY f.page_id
 """
+
+DEFAULT_PERIOD = 2_160
+
+
+def visitor_retention(visits: DataFrame, period: int = DEFAULT_PERIOD) -> DataFrame:
+    """Visitors grouped by the period of their first visit, and how many of
+    them visit again in each later period.
+
+    The log collapses to distinct (actor, period) pairs before anything is
+    looked up per actor, so a busy actor brings at most one row per period.
+    """
+    from pyspark.sql import Window
+
+    number = F.expr(f"(action_time - pmod(action_time, {int(period)})) div {int(period)}")
+    active = visits.where(F.col("action_time").isNotNull()).select("actor_id", number.alias("_period")).distinct()
+    first = F.min("_period").over(Window.partitionBy("actor_id"))
+    counts = (
+        active.select(first.alias("cohort"), "_period")
+        .groupBy("cohort", (F.col("_period") - F.col("cohort")).alias("periods_later"))
+        .agg(F.count(F.lit(1)).alias("n_active"))
+    )
+    # Every member of a cohort is active in its first period.
+    size = F.max(F.when(F.col("periods_later") == 0, F.col("n_active"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("n_users", size).select(
+        "cohort", "periods_later", "n_users", "n_active",
+        (F.col("n_active") / F.col("n_users")).cast("double").alias("retention"),
+    )
+
+
+VISITOR_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT actor_id, CAST(floor(action_time / 2160) AS BIGINT) AS p
+           FROM page_visits WHERE action_time IS NOT NULL),
+     c AS (SELECT actor_id, min(p) AS cohort FROM a GROUP BY actor_id),
+     s AS (SELECT cohort, count(*) AS n_users FROM c GROUP BY cohort)
+SELECT c.cohort, a.p - c.cohort AS periods_later, s.n_users, count(*) AS n_active,
+       CAST(count(*) AS DOUBLE) / s.n_users AS retention
+FROM a JOIN c ON c.actor_id = a.actor_id JOIN s ON s.cohort = c.cohort
+GROUP BY 1, 2, 3
+"""

@@ -395,3 +395,34 @@ def run_region_activity(spark: SparkSession, folder: str) -> DataFrame:
 def run_visit_to_follow_conversion(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return visits.visit_to_follow_conversion(t.page_visits, t.follow_edges)
+
+
+# Changes of the follow graph, retention and posts
+
+
+def run_current_follows(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return follows.current_follows(t.follow_edges, t.unfollow_events)
+
+
+def run_follower_churn(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return follows.follower_churn(t.follow_edges, t.unfollow_events)
+
+
+def run_region_pair_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return follows.region_pair_reciprocity(t.follow_edges, t.user_profiles)
+
+
+def run_follow_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.follow_recommendations(_t(spark, folder).follow_edges)
+
+
+def run_visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.visitor_retention(_t(spark, folder).page_visits)
+
+
+def run_words_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return text.words_by_region(t.user_posts, t.user_profiles)

@@ -38,6 +38,24 @@ PAGE_VISITS = StructType(
     ]
 )
 
+UNFOLLOW_EVENTS = StructType(
+    [
+        StructField("unfollow_id", LongType(), False),
+        StructField("follower_id", LongType(), False),
+        StructField("followee_id", LongType(), False),
+        StructField("unfollow_time", LongType()),
+    ]
+)
+
+USER_POSTS = StructType(
+    [
+        StructField("post_id", LongType(), False),
+        StructField("author_id", LongType(), False),
+        StructField("post_time", LongType()),
+        StructField("body", StringType()),
+    ]
+)
+
 # Raw text drops: one row per line of a text file, with its origin.
 RAW_LINES = StructType(
     [
@@ -51,6 +69,8 @@ TABLE_SCHEMAS = {
     "user_profiles": USER_PROFILES,
     "follow_edges": FOLLOW_EDGES,
     "page_visits": PAGE_VISITS,
+    "unfollow_events": UNFOLLOW_EVENTS,
+    "user_posts": USER_POSTS,
     "profile_lines": RAW_LINES,
     "follow_lines": RAW_LINES,
     "visit_lines": RAW_LINES,

@@ -46,6 +46,14 @@ class TableSet:
     def page_visits(self) -> DataFrame:
         return self._read("page_visits")
 
+    @cached_property
+    def unfollow_events(self) -> DataFrame:
+        return self._read("unfollow_events")
+
+    @cached_property
+    def user_posts(self) -> DataFrame:
+        return self._read("user_posts")
+
     @cached_property
     def profile_lines(self) -> DataFrame:
         return self._read("profile_lines")

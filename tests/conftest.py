@@ -14,6 +14,8 @@ TABLES = [
     "user_profiles",
     "follow_edges",
     "page_visits",
+    "unfollow_events",
+    "user_posts",
     "profile_lines",
     "follow_lines",
     "visit_lines",
