@@ -4,6 +4,8 @@ Examples::
 
     python -m followlens.cli show top_pages --tables /data/social
     python -m followlens.cli report hobby_frequency --tables /data/social --out /reports/hobbies
+    python -m followlens.cli report users_with_hobby --hobby Chess --tables /data/social --out /reports/chess
+    python -m followlens.cli refresh --tables /data/social --out /data/social-2
     python -m followlens.cli load follows --tables /data/social --out /loads/follows --mode fail
     python -m followlens.cli merge profiles --tables /data/social --out /versions/profiles-2
     python -m followlens.cli stream page_visit_counts --source /incoming/visits --state /shared/visit-counts
@@ -12,6 +14,7 @@ Examples::
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from . import jobs, runs
 from .schemas import FOLLOW_EDGES, PAGE_VISITS, RAW_LINES, USER_PROFILES, nullable
@@ -23,6 +26,24 @@ def _analyses() -> list[str]:
     return sorted(n[len("run_"):] for n in dir(runs) if n.startswith("run_"))
 
 
+# Parameters of analyses, each taken by those whose function names it.
+PARAMETERS = {"hobby": str, "k": int, "now": int, "window": int, "since": int, "target": int}
+
+
+def _add_parameters(parser: argparse.ArgumentParser, required: bool = False) -> None:
+    for name, kind in PARAMETERS.items():
+        parser.add_argument(f"--{name}", type=kind, default=None, required=required)
+
+
+def _parameters(parser: argparse.ArgumentParser, args) -> dict:
+    """The parameters given, if the chosen analysis takes all of them."""
+    given = {n: getattr(args, n) for n in PARAMETERS if getattr(args, n) is not None}
+    unknown = given.keys() - inspect.signature(getattr(runs, f"run_{args.name}")).parameters.keys()
+    if unknown:
+        parser.error(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    return given
+
+
 # Streaming jobs: the schema of their source rows and how to start them.
 STREAMS = {
     "page_visit_counts": (PAGE_VISITS, stream_jobs.start_page_visit_counts),
@@ -60,12 +81,23 @@ def main(argv: list[str] | None = None) -> None:
     show.add_argument("name", choices=_analyses())
     show.add_argument("--tables", required=True)
     show.add_argument("--rows", type=int, default=20)
+    _add_parameters(show)
 
     report = sub.add_parser("report", help="write an analysis as text lines to a new folder")
     report.add_argument("name", choices=sorted(jobs.REPORTS))
     report.add_argument("--tables", default=None)
     report.add_argument("--out", required=True)
     report.add_argument("--lines", default=None, help="word_count only: raw text files to count")
+    _add_parameters(report)
+
+    reports = sub.add_parser("user-reports", help="write all reports that take parameters, each to a new folder")
+    reports.add_argument("--tables", required=True)
+    reports.add_argument("--out", required=True)
+    _add_parameters(reports, required=True)
+
+    refresh = sub.add_parser("refresh", help="load all three drops and write the refreshed tables to a new folder")
+    refresh.add_argument("--tables", required=True)
+    refresh.add_argument("--out", required=True)
 
     stream = sub.add_parser("stream", help="run a streaming job until stopped")
     stream.add_argument("name", choices=sorted(STREAMS))
@@ -87,13 +119,18 @@ def main(argv: list[str] | None = None) -> None:
     merge.add_argument("--out", required=True)
 
     args = parser.parse_args(argv)
+    parameters = _parameters(parser, args) if args.command in ("show", "report") else {}
     spark = build_session(args.master)
     if args.command == "show":
-        getattr(runs, f"run_{args.name}")(spark, args.tables).show(args.rows, truncate=False)
+        getattr(runs, f"run_{args.name}")(spark, args.tables, **parameters).show(args.rows, truncate=False)
     elif args.command == "report":
         if args.tables is None and args.lines is None:
             parser.error("report needs --tables or --lines")
-        jobs.write_report(spark, args.name, args.tables, args.out, args.lines)
+        jobs.write_report(spark, args.name, args.tables, args.out, args.lines, **parameters)
+    elif args.command == "user-reports":
+        jobs.write_user_reports(spark, args.tables, args.out, **{n: getattr(args, n) for n in PARAMETERS})
+    elif args.command == "refresh":
+        jobs.nightly_refresh(spark, args.tables, args.out)
     elif args.command == "stream":
         _stream(spark, args)
     elif args.command == "load":

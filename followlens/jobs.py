@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from . import runs
 from .functions.format import render
-from .plans import loads
+from .plans import loads, visits
+from .session import new_work_dir
 from .sources import delimited
 from .sources.reports import write_report as _write_lines
-from .sources.tables import TableSet
+from .sources.tables import TableSet, table_path
 
 
 def _tab(*parts) -> Column:
@@ -100,6 +101,12 @@ REPORTS: dict[str, ReportFormat] = {
     "single_edge_followers": ReportFormat(
         runs.run_single_edge_followers, lambda: _tab(_t("user_id"), TAB, _t("nickname"))
     ),
+    "recent_follower_counts": ReportFormat(
+        runs.run_recent_follower_counts, lambda: _tab(_t("user_id"), TAB, _t("n_recent"))
+    ),
+    "hop_distance_to_user": ReportFormat(
+        runs.run_hop_distance_to_user, lambda: _tab(_t("user_id"), TAB, _t("hops"))
+    ),
     "word_count": ReportFormat(
         runs.run_word_count,
         lambda: _tab(_t("word"), TAB, _t("n")),
@@ -108,13 +115,16 @@ REPORTS: dict[str, ReportFormat] = {
 }
 
 
-def write_report(spark: SparkSession, name: str, tables: str | None, out: str, lines_path: str | None = None) -> None:
+def write_report(
+    spark: SparkSession, name: str, tables: str | None, out: str, lines_path: str | None = None, **parameters
+) -> None:
     """Run analysis ``name`` over the tables of ``tables`` and write its
     report lines to the new folder ``out``.  Ordered reports are range
     partitioned and sorted by the executors (byte order for text keys).
 
     For ``word_count``, ``lines_path`` names text files to count instead of
-    the stored note lines; every line of them is one line of text."""
+    the stored note lines; every line of them is one line of text.
+    ``parameters`` go to the analysis, such as ``hobby`` or ``k``."""
     fmt = REPORTS[name]
     if lines_path is not None:
         if name != "word_count":
@@ -124,7 +134,7 @@ def write_report(spark: SparkSession, name: str, tables: str | None, out: str, l
 
         df = word_count(read_lines(spark, lines_path))
     else:
-        df = fmt.run(spark, tables)
+        df = fmt.run(spark, tables, **parameters)
     _write_lines(df, out, fmt.line(), fmt.order() if fmt.order else None)
 
 
@@ -196,3 +206,96 @@ def merge_follows(spark: SparkSession, tables: str, out: str) -> None:
     parsed = delimited.parse_lines(t.follow_lines, delimited.FOLLOW_LAYOUT)
     kept = delimited.kept_rows(parsed, delimited.FOLLOW_LAYOUT)
     _write_merge(loads.merge_follow_lines(t.follow_edges, kept), parsed, out)
+
+
+def nightly_refresh(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Load the three drops of ``tables`` into its profiles, follows and
+    visits, and return the overview of every user after that.
+
+    Each refreshed table is written to the new folder ``out`` under its own
+    name, so ``out`` can be the next night's table folder; rejected lines go to
+    ``<out>/quarantine``, one part per drop.  Loading the same drops again
+    changes nothing.
+    """
+    t = TableSet(spark, tables)
+    kept = {}
+    for kind, (table, layout) in DROPS.items():
+        parsed = delimited.parse_lines(getattr(t, table), layout)
+        delimited.rejected_lines(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine/drop={kind}")
+        kept[kind] = delimited.kept_rows(parsed, layout)
+    refreshed = {
+        "user_profiles": loads.merge_profile_updates(t.user_profiles, kept["profiles"]),
+        "follow_edges": loads.merge_follow_lines(t.follow_edges, kept["follows"]),
+        "page_visits": loads.merge_visit_lines(t.page_visits, kept["visits"]),
+    }
+    for name, table in refreshed.items():
+        table.write.mode("errorifexists").parquet(table_path(out, name))
+    new = TableSet(spark, out)
+    return visits.user_overview(new.user_profiles, new.follow_edges, new.page_visits)
+
+
+def run_nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`nightly_refresh` into a new folder under the shared checkpoint folder."""
+    return nightly_refresh(spark, folder, new_work_dir(spark, "nightly-refresh"))
+
+
+NIGHTLY_REFRESH_SQL = f"""
+WITH new_profiles AS ({loads.MERGE_PROFILE_UPDATES_SQL}),
+     new_edges AS ({loads.MERGE_FOLLOW_LINES_SQL}),
+     new_visits AS ({loads.MERGE_VISIT_LINES_SQL})
+""" + visits.USER_OVERVIEW_SQL.replace("user_profiles", "new_profiles").replace("follow_edges", "new_edges").replace(
+    "page_visits", "new_visits"
+)
+
+
+def write_user_reports(
+    spark: SparkSession, tables: str, out: str, hobby: str, k: int, now: int, window: int, since: int, target: int
+) -> DataFrame:
+    """Run the reports that take parameters and return ``report, user_id,
+    value`` for all of them.  Each goes to its own new folder
+    ``<out>/report=<name>``; the job fails if one exists."""
+    none = F.lit(None).cast("bigint")
+    found = {
+        "top_pages": (runs.run_top_pages(spark, tables, k), "page_id", F.col("n_visits")),
+        "users_with_hobby": (runs.run_users_with_hobby(spark, tables, hobby), "user_id", none),
+        "inactive_users": (runs.run_inactive_users(spark, tables, now, window), "user_id", none),
+        "recent_follower_counts": (runs.run_recent_follower_counts(spark, tables, since), "user_id", F.col("n_recent")),
+        "hop_distance_to_user": (runs.run_hop_distance_to_user(spark, tables, target), "user_id", F.col("hops")),
+    }
+    for name, (rows, user, value) in found.items():
+        rows.select(F.col(user).alias("user_id"), value.cast("bigint").alias("value")).write.mode(
+            "errorifexists"
+        ).parquet(f"{out}/report={name}")
+    return spark.read.parquet(out).select("report", "user_id", "value")
+
+
+def run_reports_with_parameters(
+    spark: SparkSession,
+    folder: str,
+    hobby: str = "Chess",
+    k: int = 25,
+    now: int = 900_000,
+    window: int = 720,
+    since: int = 900_000,
+    target: int = 5_000_000_001,
+) -> DataFrame:
+    """:func:`write_user_reports` into a new folder under the shared checkpoint folder."""
+    out = new_work_dir(spark, "user-reports")
+    return write_user_reports(spark, folder, out, hobby, k, now, window, since, target)
+
+
+REPORTS_WITH_PARAMETERS_SQL = """
+WITH RECURSIVE r(user_id, hops) AS (
+  SELECT CAST(5000000001 AS BIGINT), 0
+  UNION
+  SELECT f.follower_id, r.hops + 1 FROM r JOIN follow_edges f ON f.followee_id = r.user_id WHERE r.hops < 50),
+c AS (SELECT coalesce(user_id, page_id) AS id, count(page_id) AS n
+      FROM user_profiles FULL JOIN page_visits ON page_id = user_id GROUP BY 1)
+SELECT 'hop_distance_to_user' AS report, user_id, CAST(min(hops) AS BIGINT) AS value FROM r GROUP BY user_id
+UNION ALL (SELECT 'top_pages', id, n FROM c ORDER BY n DESC, id LIMIT 25)
+UNION ALL SELECT 'users_with_hobby', user_id, NULL FROM user_profiles WHERE hobby = 'Chess'
+UNION ALL SELECT 'inactive_users', user_id, NULL FROM user_profiles
+  WHERE (SELECT max(action_time) FROM page_visits WHERE actor_id = user_id) <= 899280
+UNION ALL SELECT 'recent_follower_counts', followee_id, count(*) FROM follow_edges
+  WHERE follow_time >= 900000 GROUP BY followee_id
+"""

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.relational import newest_by_key, oldest_by_key
-from ..schemas import FOLLOW_EDGES, USER_PROFILES
+from ..schemas import FOLLOW_EDGES, PAGE_VISITS, USER_PROFILES
 from ..sources.delimited import (
     FOLLOW_LAYOUT,
     LOAD_FOLLOW_LINES_SQL,
     LOAD_PROFILE_LINES_SQL,
+    LOAD_VISIT_LINES_SQL,
     PROFILE_LAYOUT,
     load_follow_lines,
     load_profile_lines,
@@ -26,6 +27,7 @@ from ..sources.delimited import (
 
 PROFILE_COLUMNS = [f.name for f in USER_PROFILES.fields]
 FOLLOW_COLUMNS = [f.name for f in FOLLOW_EDGES.fields]
+VISIT_COLUMNS = [f.name for f in PAGE_VISITS.fields]
 
 __all__ = [
     "load_follow_lines",
@@ -33,6 +35,7 @@ __all__ = [
     "load_visit_lines",
     "merge_follow_lines",
     "merge_profile_updates",
+    "merge_visit_lines",
     "tagged_sources",
 ]
 
@@ -43,33 +46,35 @@ def merge_profile_updates(profiles: DataFrame, kept_lines: DataFrame) -> DataFra
     Lines are newer than the table, and among lines a larger
     ``(file_name, byte_offset)`` is newer (names compare by code point, which
     is the byte order of UTF-8).  The newest version replaces all five
-    fields, NULLs and empty strings included.
+    fields, NULLs and empty strings included.  Only the drop is reduced to one
+    row per user, so a small drop never makes the whole table shuffle.
     """
-    table = profiles.select(
-        *PROFILE_COLUMNS,
-        F.lit(0).alias("_src"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("bigint").alias("byte_offset"),
-    )
-    updates = kept_lines.select(*PROFILE_COLUMNS, F.lit(1).alias("_src"), "file_name", "byte_offset")
-    return newest_by_key(
-        table.unionByName(updates),
-        "user_id",
-        ["_src", "file_name", "byte_offset"],
-        PROFILE_COLUMNS[1:],
-    )
+    newest = newest_by_key(kept_lines, "user_id", ["file_name", "byte_offset"], PROFILE_COLUMNS[1:])
+    unchanged = profiles.select(*PROFILE_COLUMNS).join(newest.select("user_id"), "user_id", "left_anti")
+    return unchanged.unionByName(newest)
 
 
-def merge_follow_lines(edges: DataFrame, kept_lines: DataFrame) -> DataFrame:
-    """Append follow rows whose id is not in ``edges`` yet; among lines with
-    one id, the smallest ``(file_name, byte_offset)`` gives the values.
+def _append_new(table: DataFrame, kept_lines: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``table`` plus the rows of ``kept_lines`` whose ``key`` it lacks; among
+    lines with one key, the smallest ``(file_name, byte_offset)`` gives the values.
 
     The stored ids are first cut to those of the drop, so a small drop never
     makes the whole table shuffle."""
-    first = oldest_by_key(kept_lines, "follow_id", ["file_name", "byte_offset"], FOLLOW_COLUMNS[1:])
-    stored = edges.select("follow_id").join(first.select("follow_id"), "follow_id", "left_semi")
-    new = first.join(stored, "follow_id", "left_anti")
-    return edges.select(*FOLLOW_COLUMNS).unionByName(new.select(*FOLLOW_COLUMNS))
+    first = oldest_by_key(kept_lines, key, ["file_name", "byte_offset"], [c for c in columns if c != key])
+    stored = table.select(key).join(first.select(key), key, "left_semi")
+    new = first.join(stored, key, "left_anti")
+    return table.select(*columns).unionByName(new.select(*columns))
+
+
+def merge_follow_lines(edges: DataFrame, kept_lines: DataFrame) -> DataFrame:
+    """Append follow rows whose id is not in ``edges`` yet, each id once."""
+    return _append_new(edges, kept_lines, "follow_id", FOLLOW_COLUMNS)
+
+
+def merge_visit_lines(visits: DataFrame, kept_lines: DataFrame) -> DataFrame:
+    """Append visits whose id is not in ``visits`` yet, each id once; stored
+    re-deliveries stay."""
+    return _append_new(visits, kept_lines, "action_id", VISIT_COLUMNS)
 
 
 def tagged_sources(profile_lines: DataFrame, follow_lines: DataFrame) -> DataFrame:
@@ -106,6 +111,17 @@ SELECT follow_id, follower_id, followee_id, follow_time, description FROM f
 WHERE follow_id NOT IN (SELECT follow_id FROM follow_edges)
 """
 
+MERGE_VISIT_LINES_SQL = f"""
+WITH k AS ({LOAD_VISIT_LINES_SQL}),
+     f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY action_id
+                                                       ORDER BY file_name, byte_offset) AS rk FROM k) t
+           WHERE rk = 1)
+SELECT action_id, actor_id, page_id, action_type, action_time FROM page_visits
+UNION ALL
+SELECT action_id, actor_id, page_id, action_type, action_time FROM f
+WHERE action_id NOT IN (SELECT action_id FROM page_visits)
+"""
+
 TAGGED_SOURCES_SQL = f"""
 SELECT 'profiles' AS source, file_name, byte_offset, user_id, nickname, job_title, region_code, hobby,
        NULL::BIGINT AS follow_id, NULL::BIGINT AS follower_id, NULL::BIGINT AS followee_id,

@@ -29,12 +29,12 @@ def run_hobby_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.hobby_frequency(_t(spark, folder).user_profiles)
 
 
-def run_users_with_hobby(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.users_with_hobby(_t(spark, folder).user_profiles)
+def run_users_with_hobby(spark: SparkSession, folder: str, hobby: str = profiles.DEFAULT_HOBBY) -> DataFrame:
+    return profiles.users_with_hobby(_t(spark, folder).user_profiles, hobby)
 
 
-def run_hobby_member_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.hobby_member_labels(_t(spark, folder).user_profiles)
+def run_hobby_member_labels(spark: SparkSession, folder: str, hobby: str = profiles.DEFAULT_HOBBY) -> DataFrame:
+    return profiles.hobby_member_labels(_t(spark, folder).user_profiles, hobby)
 
 
 def run_hobby_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +81,10 @@ def run_most_followed_per_region(spark: SparkSession, folder: str) -> DataFrame:
     return follows.most_followed_per_region(t.follow_edges, t.user_profiles)
 
 
-def run_recent_follower_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return follows.recent_follower_counts(_t(spark, folder).follow_edges)
+def run_recent_follower_counts(
+    spark: SparkSession, folder: str, since: int = follows.DEFAULT_RECENT_SINCE
+) -> DataFrame:
+    return follows.recent_follower_counts(_t(spark, folder).follow_edges, since)
 
 
 def run_self_follows(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,9 +134,9 @@ def run_description_word_count(spark: SparkSession, folder: str) -> DataFrame:
 # Visit log
 
 
-def run_top_pages(spark: SparkSession, folder: str) -> DataFrame:
+def run_top_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     t = _t(spark, folder)
-    return visits.top_pages(t.page_visits, t.user_profiles)
+    return visits.top_pages(t.page_visits, t.user_profiles, k)
 
 
 def run_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,14 +147,18 @@ def run_last_action_time(spark: SparkSession, folder: str) -> DataFrame:
     return visits.last_action_time(_t(spark, folder).page_visits)
 
 
-def run_inactive_users(spark: SparkSession, folder: str) -> DataFrame:
+def run_inactive_users(
+    spark: SparkSession, folder: str, now: int = visits.DEFAULT_NOW, window: int = visits.DEFAULT_WINDOW
+) -> DataFrame:
     t = _t(spark, folder)
-    return visits.inactive_users(t.page_visits, t.user_profiles)
+    return visits.inactive_users(t.page_visits, t.user_profiles, now, window)
 
 
-def run_inactive_users_with_never_active(spark: SparkSession, folder: str) -> DataFrame:
+def run_inactive_users_with_never_active(
+    spark: SparkSession, folder: str, now: int = visits.DEFAULT_NOW, window: int = visits.DEFAULT_WINDOW
+) -> DataFrame:
     t = _t(spark, folder)
-    return visits.inactive_users_with_never_active(t.page_visits, t.user_profiles)
+    return visits.inactive_users_with_never_active(t.page_visits, t.user_profiles, now, window)
 
 
 def run_page_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,13 +166,13 @@ def run_page_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
     return visits.page_visit_counts(t.page_visits, t.user_profiles)
 
 
-def run_top_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def run_top_active_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     t = _t(spark, folder)
-    return visits.top_active_users(t.page_visits, t.user_profiles)
+    return visits.top_active_users(t.page_visits, t.user_profiles, k)
 
 
-def run_visits_since(spark: SparkSession, folder: str) -> DataFrame:
-    return visits.visits_since(_t(spark, folder).page_visits)
+def run_visits_since(spark: SparkSession, folder: str, since: int = visits.DEFAULT_SINCE) -> DataFrame:
+    return visits.visits_since(_t(spark, folder).page_visits, since)
 
 
 def run_daily_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,11 +287,13 @@ def most_followed_id(edges: DataFrame):
     return None if row is None else row["followee_id"]
 
 
-def run_hop_distance_to_user(spark: SparkSession, folder: str) -> DataFrame:
-    """Distances to the most-followed user, the natural hub to ask about."""
+def run_hop_distance_to_user(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
+    """Distances to ``target``, or to the most-followed user, the natural hub
+    to ask about."""
     edges = _t(spark, folder).follow_edges
-    target = most_followed_id(edges)
-    return graph.hop_distance_to_user(edges, 0 if target is None else target)
+    if target is None:
+        target = most_followed_id(edges) or 0
+    return graph.hop_distance_to_user(edges, target)
 
 
 def run_label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,8 +423,8 @@ def run_region_pair_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
     return follows.region_pair_reciprocity(t.follow_edges, t.user_profiles)
 
 
-def run_follow_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.follow_recommendations(_t(spark, folder).follow_edges)
+def run_follow_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return graph.follow_recommendations(_t(spark, folder).follow_edges, k)
 
 
 def run_visitor_retention(spark: SparkSession, folder: str) -> DataFrame:

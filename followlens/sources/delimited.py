@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import parse_int, parse_long
 from ..functions.text import split_drop_trailing, strip_one_cr
+from ..session import materialize
 
 # Layouts of the three drops: (field name, kind), kind one of long, int, text.
 PROFILE_LAYOUT = (
@@ -134,37 +135,64 @@ def load_visit_lines(lines: DataFrame, mode: str = "drop") -> DataFrame:
 
 
 def read_text_lines(spark, path: str) -> DataFrame:
-    """Text files as ``file_name, byte_offset, line``.
-
-    ``file_name`` is the file's path; the offset of each line is the byte
-    length (UTF-8) of the lines before it plus their line feeds, so it
-    depends only on the file.  Files are read whole as bytes
-    (``binaryFile``) and decoded in the JVM: offsets never depend on how a
-    file is split, and a byte-order mark stays in the first line, where the
-    text reader would drop it.  A drop is many files of bounded size, which
-    keeps each task small.
+    """Uncompressed UTF-8 text files as ``file_name, byte_offset, line``.
+
+    ``file_name`` is the file's path and ``byte_offset`` the number of bytes
+    before the line.  Only a line feed ends a line, so carriage returns stay.
+
+    Files of any size are read in splits.  The lines are stored once, as the
+    offset of a split's first line is the summed length of all splits before
+    it and a second read could be split differently.  Spark's reader drops a
+    byte-order mark: a file with two bytes or more beyond those of its lines
+    had one, and its first line gets it back.
     """
-    files = spark.read.format("binaryFile").load(path).select(
-        F.col("path").alias("file_name"), F.decode(F.col("content"), "UTF-8").alias("value")
-    )
-    parts = files.select(
-        "file_name", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("i", "line")
-    )
     from pyspark.sql import Window
 
-    w = Window.partitionBy("file_name").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = parts.withColumn(
-        "byte_offset",
-        F.coalesce(F.sum(F.octet_length("line") + F.lit(1)).over(w), F.lit(0)).cast("bigint"),
+    size = F.octet_length("line") + F.lit(1)
+    lines = materialize(
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .text(path)
+        .select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_size").alias("_file_size"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_order"),
+        )
+    )
+    in_file = Window.partitionBy("file_name")
+    splits = lines.groupBy("file_name", "_split", "_file_size").agg(F.sum(size).alias("_size"))
+    earlier = F.sum("_size").over(in_file.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select(
+        "file_name",
+        "_split",
+        F.coalesce(earlier, F.lit(0)).alias("_start"),
+        (F.col("_file_size") - F.sum("_size").over(in_file) >= 2).alias("_marked"),
     )
-    last = Window.partitionBy("file_name")
-    numbered = numbered.withColumn("_n", F.max("i").over(last))
-    # A final line feed ends the last line rather than starting an empty one.
-    return numbered.where(~((F.col("i") == F.col("_n")) & (F.col("line") == ""))).select(
-        "file_name", "byte_offset", "line"
+    in_split = Window.partitionBy("file_name", "_split").orderBy("_order")
+    before = F.coalesce(F.sum(size).over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = lines.withColumn("_before", before).join(splits, ["file_name", "_split"])
+    offset = F.col("_start") + F.col("_before")
+    return placed.select(
+        "file_name",
+        (offset + F.when(F.col("_marked") & (offset > 0), 3).otherwise(0)).cast("bigint").alias("byte_offset"),
+        F.when(F.col("_marked") & (offset == 0), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"),
     )
 
 
+def read_text_folder(spark, folder: str) -> DataFrame:
+    """:func:`read_text_lines` of every file below ``folder``, with
+    ``file_name`` relative to it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    root = status.getPath().toUri().getPath().rstrip("/")
+    # Paths come back as encoded URIs, in which a plus sign stands for itself.
+    decoded = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    inside = F.regexp_replace(decoded, "^[^:/]+:(//[^/]*)?", "")
+    return read_text_lines(spark, folder).withColumn("file_name", F.substr(inside, F.lit(len(root) + 2)))
+
+
 def _duck_load_sql(table: str, layout: Sequence[tuple[str, str]]) -> str:
     """DuckDB SQL stating the kept rows of a drop, with the same rules."""
     trim = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"

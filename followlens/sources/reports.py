@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .delimited import read_text_lines
+
 
 def write_report(
     df: DataFrame, path: str, line: Column, order_by: Sequence[Column] | None = None
@@ -38,6 +40,6 @@ def read_report_back(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` as ``line`` (blank lines
-    included)."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """Every line of the text files under ``path`` as ``line``: blank lines,
+    carriage returns and byte-order marks included."""
+    return read_text_lines(spark, path).select("line")

@@ -141,3 +141,24 @@ def test_read_text_lines_offsets(spark, tmp_path):
     ]
     kept = delimited.load_profile_lines(delimited.read_text_lines(spark, str(folder))).collect()
     assert sorted(r.user_id for r in kept) == [2, 3]
+
+
+def test_text_lines_do_not_depend_on_splits(spark, tmp_path):
+    # Made-up raw file with a byte-order mark, carriage returns, empty and long
+    # lines, and text after the last line feed.
+    lines = ["\ufefffirst"] + [("é" * (i % 90)) + ("\r" if i % 7 == 0 else "") + f"{i}\rx" * (i % 3) for i in range(400)]
+    folder = tmp_path / "notes a+b"
+    (folder / "sub").mkdir(parents=True)
+    (folder / "sub" / "one.txt").write_bytes("\n".join([*lines, "end"]).encode("utf-8"))
+    (folder / "two.txt").write_bytes(b"x\n\ny\n")
+    expected, offset = [("two.txt", 0, "x"), ("two.txt", 2, ""), ("two.txt", 3, "y")], 0
+    for line in [*lines, "end"]:
+        expected.append(("sub/one.txt", offset, line))
+        offset += len(line.encode("utf-8")) + 1
+    for size in ("1000", "134217728"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            got = delimited.read_text_folder(spark, str(folder)).collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert sorted(map(tuple, got)) == sorted(expected)

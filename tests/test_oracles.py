@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from followlens import jobs as batch
 from followlens import runs
 from followlens.plans import follows, graph, loads, profiles, text, visits
 from followlens.sources import delimited
@@ -13,7 +14,8 @@ from followlens.streaming import jobs
 from .compare import assert_same_rows
 from .conftest import duck_for
 
-MODULES = [profiles, follows, visits, graph, text, loads, delimited, runs, jobs]
+MODULES = [profiles, follows, visits, graph, text, loads, delimited, runs, jobs, batch]
+RUNNERS = [runs, jobs, batch]
 
 
 def _cases():
@@ -22,7 +24,7 @@ def _cases():
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL"):
                 name = attr[: -len("_SQL")].lower()
-                run = getattr(runs, f"run_{name}", None) or getattr(jobs, f"run_{name}", None)
+                run = next((getattr(m, f"run_{name}") for m in RUNNERS if hasattr(m, f"run_{name}")), None)
                 if run is not None:
                     cases.append(pytest.param(name, run, getattr(module, attr), id=name))
     return cases
