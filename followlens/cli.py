@@ -17,7 +17,7 @@ import argparse
 import inspect
 
 from . import jobs, runs
-from .schemas import FOLLOW_EDGES, PAGE_VISITS, RAW_LINES, USER_PROFILES, nullable
+from .schemas import FOLLOW_EDGES, PAGE_VISITS, RAW_LINES
 from .session import build_session
 from .streaming import jobs as stream_jobs
 
@@ -53,7 +53,6 @@ STREAMS = {
     "daily_visit_counts": (PAGE_VISITS, stream_jobs.start_daily_visit_counts),
     "dedup_visits": (PAGE_VISITS, stream_jobs.start_dedup_visits),
     "late_visits": (PAGE_VISITS, stream_jobs.start_late_visits),
-    "inactive_users": (PAGE_VISITS, None),
 }
 
 
@@ -61,13 +60,7 @@ def _stream(spark, args) -> None:
     schema, start = STREAMS[args.name]
     source = stream_jobs.read_stream(spark, args.source, schema)
     paths = stream_jobs.StreamPaths.under(args.state)
-    if args.name == "inactive_users":
-        if not args.profiles:
-            raise SystemExit("inactive_users needs --profiles")
-        profiles = spark.read.schema(nullable(USER_PROFILES)).parquet(args.profiles)
-        started = stream_jobs.start_inactive_users(source, profiles, paths, available_now=args.once)
-    else:
-        started = start(source, paths, available_now=args.once)
+    started = start(source, paths, available_now=args.once)
     for query in started if isinstance(started, tuple) else (started,):
         query.awaitTermination()
 
@@ -103,7 +96,6 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("--source", required=True, help="folder of Parquet files that new rows arrive in")
     stream.add_argument("--state", required=True, help="shared folder for the checkpoint and the result table")
-    stream.add_argument("--profiles", default=None, help="inactive_users only: the profile table")
     stream.add_argument("--once", action="store_true", help="process what is there, then stop")
 
     load = sub.add_parser("load", help="parse a raw drop into rows and a quarantine")

@@ -1,2 +1,2 @@
 """Reusable table operators: relational building blocks, graph operators,
-iterative graph algorithms, sessionisation and heavy-hitter sketches."""
+iterative graph algorithms, sessionisation and joins that split hot keys."""

@@ -5,10 +5,9 @@ share of all visits.  A shuffle join sends every row of a key to one task, so
 such a key would make one task as large as a big slice of the table.  The
 join here finds the hot keys first and spreads their rows:
 
-1. One Misra-Gries pass over the key columns (pandas per task, at most
-   ``1 / share`` counters per column) finds every key with at least
-   ``2 * share`` of the rows; the keys kept are those estimated at ``share``
-   or more.  There are at most ``1 / share`` of them per column, so only a
+1. One pass over the key columns (``approx_top_k``, whose sketches hold a
+   bounded number of counters) finds every key with at least ``share`` of the
+   rows.  There are about ``1 / share`` of them per column at most, so only a
    bounded list of (key, pieces) reaches the driver and is broadcast back.
 2. Each fact row of a hot key gets a salt, a hash of its own values modulo
    the key's number of pieces (about one average partition each); other
@@ -22,7 +21,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -37,41 +35,19 @@ def hot_keys_of(df: DataFrame, columns: Sequence[str], share: float = DEFAULT_SH
     ``share`` of the rows of ``df``, each with its number of pieces: about
     one average shuffle partition per piece.  One pass over the columns."""
     columns = list(columns)
-    m = max(1, math.ceil(1.0 / share))
-    pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def shrink(acc: pd.Series) -> pd.Series:
-        if len(acc) <= m:
-            return acc
-        top = acc.nlargest(m + 1)
-        return top.iloc[:m] - top.iloc[-1]
-
-    def summarise(batches):
-        accs = {c: pd.Series(dtype="int64") for c in columns}
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            for c in columns:
-                acc = accs[c].add(pdf[c].dropna().value_counts(), fill_value=0).astype("int64")
-                accs[c] = shrink(acc) if len(acc) > 4 * m else acc
-        for i, c in enumerate(columns):
-            acc = shrink(accs[c])
-            yield pd.DataFrame({"col": i, "key": acc.index.values.astype("int64"), "est": acc.values.astype("int64")})
-        yield pd.DataFrame({"col": [-1], "key": [0], "est": [total]})
-
-    summaries = df.select(*columns).mapInPandas(summarise, "col int, key bigint, est bigint")
-    merged = summaries.groupBy("col", "key").agg(F.sum("est").alias("est"))
-    limit = len(columns) * m + 1
-    top = merged.orderBy(F.col("est").desc()).limit(limit).collect()
-    total = sum(r.est for r in top if r.col == -1)
-    result: dict[str, HotKeys] = {c: [] for c in columns}
-    if total == 0:
-        return result
-    for r in top:
-        if r.col >= 0 and r.est >= share * total:
-            n = min(pieces, max(2, math.ceil(r.est * pieces / total)))
-            result[columns[r.col]].append((int(r.key), n))
-    return result
+    k = math.ceil(2 / share)
+    tops = [F.expr(f"approx_top_k(`{c}`, {k}, {5 * k})").alias(c) for c in columns]
+    row = df.agg(F.count(F.lit(1)).alias("_rows"), *tops).first()
+    total = row["_rows"]
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        c: [
+            (top["item"], min(width, max(2, math.ceil(top["count"] * width / total))))
+            for top in row[c]
+            if top["item"] is not None and top["count"] >= share * total
+        ]
+        for c in columns
+    }
 
 
 _MARKS = StructType([StructField("_hot_key", LongType(), False), StructField("_pieces", LongType(), False)])

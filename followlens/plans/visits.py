@@ -9,13 +9,14 @@ see one row per key, or only the (small) set of ids that lack a profile.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_control
 from ..operators.relational import UNKNOWN, count_and_distinct_by, count_by, flag_missing, latest_by
 from ..operators.sessions import sessionize
-from ..operators.sketches import approx_top_k
 
 DEFAULT_NOW = 1_000_000
 DEFAULT_WINDOW = 2_160
@@ -282,9 +283,12 @@ def approx_distinct_visitors_per_page(visits: DataFrame, lg_k: int = APPROX_LG_K
 
 
 def approx_top_pages(visits: DataFrame, k: int = 10, epsilon: float = 0.001) -> DataFrame:
-    """The ``k`` most visited pages with counts estimated by Misra-Gries
-    summaries, each within ``epsilon`` times the row count."""
-    return approx_top_k(visits, "page_id", k, epsilon).select("page_id", F.col("est").alias("n_visits"))
+    """The ``k`` most visited pages with estimated counts, each within
+    ``epsilon`` times the row count.  The sketch's error is 3.5 divided by its
+    number of counters, so ``4 / epsilon`` of them are enough."""
+    tracked = max(k, math.ceil(4 / epsilon))
+    top = visits.agg(F.expr(f"approx_top_k(page_id, {int(k)}, {tracked})").alias("top"))
+    return top.select(F.inline("top").alias("page_id", "n_visits"))
 
 
 VISIT_COLUMNS = ["action_id", "actor_id", "page_id", "action_type", "action_time"]

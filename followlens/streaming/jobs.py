@@ -7,16 +7,19 @@ table that is current after every micro-batch.  After a stop, starting the
 job again with the same folders resumes from the checkpoint: no row is lost
 or counted twice.
 
-Result tables come in two kinds:
+Most result tables are of two kinds:
 
 * **append tables** (de-duplicated visits, late-row flags) use Spark's file
   sink or batch-numbered partitions, both exactly once;
-* **keyed tables** (running counts, latest hours) receive, after every
+* **keyed tables** (running counts) receive, after every
   batch, the rows whose value changed (streaming aggregation in ``update``
   mode).  Each batch's changes go to the partition ``batch_id=<n>``, which
   a retried batch overwrites, so a replay never double counts; a reader takes
   each key's row from its newest batch (:func:`read_keyed_table`).  Only
   changed keys are written per batch, whatever the size of the table.
+
+The table of latest hours, one row per visitor, is small beside the log.  Each
+batch merges into it and writes it as a new version.
 """
 
 from __future__ import annotations
@@ -137,36 +140,59 @@ def start_word_count(lines: DataFrame, paths: StreamPaths, available_now: bool =
     return _start_keyed(counts, paths, "word_count", available_now)
 
 
+def _complete_versions(spark: SparkSession, output: str) -> list[int]:
+    """Numbers of the completely written versions under ``output``, ascending."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(output).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path(output)):
+        return []
+    found = [s.getPath() for s in fs.listStatus(path(output)) if fs.exists(path(s.getPath(), "_SUCCESS"))]
+    return sorted(int(p.getName().removeprefix("version=")) for p in found)
+
+
+def read_last_seen(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """The table of :func:`start_last_seen`, one row per actor (as it was
+    before batch ``before``, if given)."""
+    versions = [v for v in _complete_versions(spark, output) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], "actor_id bigint, last_time bigint")
+    return spark.read.parquet(f"{output}/version={versions[-1]}")
+
+
 def start_last_seen(visits: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Each actor's latest non-null visit hour so far; a late row with an
-    older hour never lowers it (the state is a running maximum)."""
-    latest = visits.groupBy("actor_id").agg(F.max("action_time").alias("last_time"))
-    return _start_keyed(latest, paths, "last_seen", available_now)
-
+    older hour never lowers it (the state is a running maximum).
 
-def start_inactive_users(
-    visits: DataFrame, profiles: DataFrame, paths: StreamPaths, available_now: bool = True
-) -> StreamingQuery:
-    """Latest visit hour of every profile that visits, kept as state.  The
-    stream is joined with the whole profile table in every micro-batch, so
-    actors without a profile never enter the state."""
-    named = visits.join(
-        profiles.select(F.col("user_id").alias("actor_id"), "nickname"), "actor_id"
-    )
-    latest = named.groupBy(F.col("actor_id").alias("user_id"), "nickname").agg(
-        F.max("action_time").alias("last_time")
-    )
-    return _start_keyed(latest, paths, "inactive_users", available_now)
+    Every batch merges its changes into the table and writes the result, one
+    row per actor, as a new version.  Versions that this run wrote are removed
+    once two newer ones exist, so a reader of the newest is never cut off.
+    """
+    latest = visits.groupBy("actor_id").agg(F.max("action_time").alias("last_time"))
+    written: list[str] = []
+
+    def merge(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        merged = read_last_seen(spark, paths.output, before=batch_id).unionByName(changes)
+        version = f"{paths.output}/version={batch_id}"
+        merged.groupBy("actor_id").agg(F.max("last_time").alias("last_time")).write.mode("overwrite").parquet(version)
+        written.append(version)
+        if len(written) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+
+    writer = latest.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
+    writer = writer.foreachBatch(merge).queryName("last_seen")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def inactive_from_state(
-    spark: SparkSession, output: str, now: int = DEFAULT_NOW, window: int = DEFAULT_WINDOW
+    spark: SparkSession, output: str, profiles: DataFrame, now: int = DEFAULT_NOW, window: int = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Inactive profiles from the state table of :func:`start_inactive_users`."""
-    state = read_keyed_table(
-        spark, output, ["user_id", "nickname"], ["last_time"], "user_id bigint, nickname string, last_time bigint"
-    )
-    return state.where(F.col("last_time") <= F.lit(now - window)).select("user_id", "nickname")
+    """Inactive profiles from the table of :func:`start_last_seen`.  Profiles
+    join when it is read, so a renamed user has one state and the new name."""
+    idle = read_last_seen(spark, output).where(F.col("last_time") <= F.lit(now - window))
+    return idle.select(F.col("actor_id").alias("user_id")).join(profiles.select("user_id", "nickname"), "user_id")
 
 
 def start_daily_visit_counts(
@@ -221,20 +247,34 @@ def start_dedup_visits(visits: DataFrame, paths: StreamPaths, available_now: boo
     return writer.start()
 
 
+# Rows of a file whose running maximum one task computes.
+ARRIVAL_BLOCK = 1_000_000
+
+
 def start_late_visits(
-    visits: DataFrame, paths: StreamPaths, lateness: int = 720, available_now: bool = True
+    visits: DataFrame, paths: StreamPaths, lateness: int = 24, available_now: bool = True
 ) -> StreamingQuery:
     """Flag visit rows more than ``lateness`` hours behind the latest hour
-    seen in earlier micro-batches.
-
-    After every batch its largest hour is stored as one row under
-    ``marks/batch_id=<n>``; the next batch compares its rows with the maximum
-    of the marks of earlier batches.  Flagged rows go to
-    ``rows/batch_id=<n>``.  Both writes overwrite their batch's partition, so
-    a retried batch gives the same result.
+    that arrived before them (``latest_seen``).
+
+    ``visits`` comes from :func:`read_stream`.  Rows arrive by micro-batch, and
+    inside one by file (older first) and row.  The latest hour is a running
+    maximum inside blocks of rows, joined with that of the blocks and batches
+    before; a batch has one row per block to put in order.  Each batch's largest
+    hour is stored under ``marks/batch_id=<n>`` and its rows go to
+    ``rows/batch_id=<n>``; a retried batch overwrites both with the same.
     """
+    from pyspark.sql import Window
+
     marks = f"{paths.output}/marks"
     rows_out = f"{paths.output}/rows"
+    block = ["_modified", "_file", "_block"]
+    arriving = visits.select(
+        *VISIT_COLUMNS,
+        F.col("_metadata.file_modification_time").alias("_modified"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    ).withColumn("_block", F.floor(F.col("_row") / ARRIVAL_BLOCK))
 
     def flag(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -244,12 +284,18 @@ def start_late_visits(
         except AnalysisException:
             seen = F.lit(None).cast("bigint")
         batch = batch.persist()
-        flagged = batch.select(
-            *VISIT_COLUMNS,
-            seen.alias("latest_seen"),
-        ).withColumn(
-            "is_late",
-            F.coalesce(F.col("action_time") < F.col("latest_seen") - F.lit(lateness), F.lit(False)),
+        before = (Window.unboundedPreceding, -1)
+        blocks = batch.groupBy(*block).agg(F.max("action_time").alias("_top"))
+        blocks = blocks.select(*block, F.max("_top").over(Window.orderBy(*block).rowsBetween(*before)).alias("_earlier"))
+        inside = F.max("action_time").over(Window.partitionBy(*block).orderBy("_row").rowsBetween(*before))
+        flagged = (
+            batch.withColumn("_inside", inside)
+            .join(blocks, block)
+            .select(*VISIT_COLUMNS, F.greatest("_inside", "_earlier", seen).alias("latest_seen"))
+            .withColumn(
+                "is_late",
+                F.coalesce(F.col("action_time") < F.col("latest_seen") - F.lit(lateness), F.lit(False)),
+            )
         )
         flagged.write.mode("overwrite").parquet(f"{rows_out}/batch_id={batch_id}")
         batch.agg(F.max("action_time").alias("max_time")).write.mode("overwrite").parquet(
@@ -258,7 +304,7 @@ def start_late_visits(
         batch.unpersist()
 
     writer = (
-        visits.writeStream.option("checkpointLocation", paths.checkpoint)
+        arriving.writeStream.option("checkpointLocation", paths.checkpoint)
         .foreachBatch(flag)
         .queryName("late_visits")
     )
@@ -296,7 +342,7 @@ def run_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def run_stream_last_seen_upsert(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.under(new_work_dir(spark, "stream-last-seen"))
     _run(start_last_seen(table_stream(spark, folder, "page_visits", PAGE_VISITS), paths))
-    return read_keyed_table(spark, paths.output, ["actor_id"], ["last_time"], "actor_id bigint, last_time bigint")
+    return read_last_seen(spark, paths.output)
 
 
 def run_stream_inactive_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,8 +350,8 @@ def run_stream_inactive_users(spark: SparkSession, folder: str) -> DataFrame:
 
     paths = StreamPaths.under(new_work_dir(spark, "stream-inactive-users"))
     profiles = read_table(spark, folder, "user_profiles")
-    _run(start_inactive_users(table_stream(spark, folder, "page_visits", PAGE_VISITS), profiles, paths))
-    return inactive_from_state(spark, paths.output)
+    _run(start_last_seen(table_stream(spark, folder, "page_visits", PAGE_VISITS), paths))
+    return inactive_from_state(spark, paths.output, profiles)
 
 
 def run_stream_daily_visit_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,16 +70,12 @@ def test_approx_top_pages_bounds(tables, k):
             assert page in got
 
 
-def test_approx_top_pages_with_a_tight_budget(spark, tables):
-    # Few counters force the sketch to shrink: estimates stay within eps * N.
-    v = tables.page_visits.repartition(3)
-    n = v.count()
-    eps = 0.05
-    from followlens.operators.sketches import misra_gries
-
+def test_approx_top_pages_with_a_tight_budget(tables):
+    v = tables.page_visits
+    n, eps = v.count(), 0.02
     exact = {r.page_id: r.n for r in v.groupBy("page_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for r in misra_gries(v, "page_id", eps).collect():
-        assert 0 <= exact[r.page_id] - r.est <= eps * n
+    for r in visits.approx_top_pages(v, 5, eps).collect():
+        assert abs(r.n_visits - exact[r.page_id]) <= eps * n
 
 
 def test_follower_count_quantiles_rank_bound(tables):

@@ -30,7 +30,7 @@ def test_hot_keys_found(spark, tables):
     for key, c in counts.items():
         if c >= 0.02 * n:
             assert key in found and found[key] >= 2
-    # Estimates never exceed counts, so every key kept holds its share.
+    # The sketch has a counter for every user here, so its counts are exact.
     assert all(counts[k] >= 0.01 * n for k in found)
     assert len(found) <= 100
 

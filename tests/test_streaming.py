@@ -97,21 +97,19 @@ def test_word_count_resume(spark, tmp_path, small_dir):
 
 def test_last_seen_never_lowered_by_late_rows(spark, tmp_path, small_dir):
     paths = _run_in_two_parts(spark, tmp_path, small_dir, "page_visits", PAGE_VISITS, jobs.start_last_seen)
-    got = jobs.read_keyed_table(spark, paths.output, ["actor_id"], ["last_time"], "actor_id bigint, last_time bigint")
+    got = jobs.read_last_seen(spark, paths.output)
+    assert got.count() == got.select("actor_id").distinct().count()
     expected = visits.last_action_time(TableSet(spark, small_dir).page_visits)
     assert _rows(got) == _rows(expected)
 
 
 def test_inactive_users_stream(spark, tmp_path, small_dir):
     t = TableSet(spark, small_dir)
-
-    def start(stream, paths):
-        return jobs.start_inactive_users(stream, t.user_profiles, paths)
-
-    paths = _run_in_two_parts(spark, tmp_path, small_dir, "page_visits", PAGE_VISITS, start)
-    got = jobs.inactive_from_state(spark, paths.output)
-    expected = visits.inactive_users(t.page_visits, t.user_profiles)
-    assert _rows(got) == _rows(expected)
+    paths = _run_in_two_parts(spark, tmp_path, small_dir, "page_visits", PAGE_VISITS, jobs.start_last_seen)
+    renamed = t.user_profiles.withColumn("nickname", F.concat(F.lit("new "), F.coalesce("nickname", F.lit(""))))
+    for profiles in (t.user_profiles, renamed):
+        got = jobs.inactive_from_state(spark, paths.output, profiles)
+        assert _rows(got) == _rows(visits.inactive_users(t.page_visits, profiles))
 
 
 def test_dedup_visits_across_restarts(spark, tmp_path, small_dir):
@@ -132,13 +130,18 @@ def test_late_visits_flags(spark, tmp_path, small_dir):
         spark, tmp_path, small_dir, "page_visits", PAGE_VISITS,
         lambda stream, p: jobs.start_late_visits(stream, p, lateness=24),
     )
-    rows = spark.read.parquet(f"{paths.output}/rows")
-    assert rows.count() == TableSet(spark, small_dir).page_visits.count()
-    # The first batch has nothing before it; later chunks hold earlier hours.
-    first = rows.where(F.col("batch_id") == 0)
-    assert first.where(F.col("is_late")).count() == 0
-    late = rows.where(F.col("is_late")).collect()
-    assert late and all(r.action_time < r.latest_seen - 24 for r in late)
+    rows = spark.read.parquet(f"{paths.output}/rows").select("action_id", "latest_seen", "is_late")
+    # The same flags from a plain loop over the files in the order they arrived.
+    expected, latest = [], None
+    files = sorted((tmp_path / "page_visits-source").iterdir(), key=lambda f: (f.stat().st_mtime_ns // 1_000_000, f.name))
+    for file in files:
+        for r in pq.read_table(file).select(["action_id", "action_time"]).to_pylist():
+            hour = r["action_time"]
+            late = hour is not None and latest is not None and hour < latest - 24
+            expected.append((r["action_id"], latest, late))
+            latest = hour if latest is None else max(latest, hour or latest)
+    assert _rows(rows) == sorted(expected, key=repr)
+    assert any(late for _, _, late in expected)
 
 
 @pytest.mark.parametrize(
