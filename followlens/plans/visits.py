@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.text import trim_control
 from ..operators.relational import UNKNOWN, count_and_distinct_by, count_by, flag_missing, latest_by
 from ..operators.sessions import sessionize
+from ..operators.skew import hot_key_join
+from ..session import materialize
 
 DEFAULT_NOW = 1_000_000
 DEFAULT_WINDOW = 2_160
@@ -561,3 +563,41 @@ SELECT c.cohort, a.p - c.cohort AS periods_later, s.n_users, count(*) AS n_activ
 FROM a JOIN c ON c.actor_id = a.actor_id JOIN s ON s.cohort = c.cohort
 GROUP BY 1, 2, 3
 """
+
+DEFAULT_SPLIT = 900_000
+
+
+def page_recommendations(visits: DataFrame, k: int = 10, split: int = DEFAULT_SPLIT) -> DataFrame:
+    """For every visitor, the ``k`` pages with the most visitors among those
+    new to them, learned from the visits before hour ``split``.  ``score`` is
+    the page's number of visitors.
+
+    An actor with m known pages finds k new ones among the k + m most visited,
+    so the work grows with the visits and not with actors times pages.  Pages
+    are ranked by a distributed sort: a page's position is its place in its
+    partition plus the sizes of the partitions before.
+    """
+    from pyspark.sql import Window
+
+    known = materialize(
+        visits.where(F.col("action_time") < F.lit(split)).select(F.col("actor_id").alias("user_id"), "page_id").distinct()
+    )
+    ranked = materialize(
+        count_by(known, "page_id", "_visitors")
+        .orderBy(F.col("_visitors").desc(), F.col("page_id").asc())
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_place"))
+    )
+    parts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_place").alias("_first"))
+    earlier = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("_part", (F.coalesce(earlier, F.lit(0)) - F.col("_first")).alias("_shift"))
+    pages = ranked.join(parts, "_part").select("page_id", "_visitors", (F.col("_place") + F.col("_shift")).alias("_at"))
+    wanted = count_by(known, "user_id", "_known").select(
+        "user_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_known") + F.lit(k - 1))).alias("_position")
+    )
+    new = hot_key_join(wanted, pages, "_position", "_at").join(known, ["user_id", "page_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy("_position")
+    return (
+        new.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("user_id", "rank", "page_id", F.col("_visitors").cast("double").alias("score"))
+    )

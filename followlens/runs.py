@@ -434,3 +434,7 @@ def run_visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
 def run_words_by_region(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return text.words_by_region(t.user_posts, t.user_profiles)
+
+
+def run_page_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return visits.page_recommendations(_t(spark, folder).page_visits, k)
