@@ -83,18 +83,12 @@ def pair_multiplicity(edges: DataFrame) -> DataFrame:
 def one_way_edges(edges: DataFrame) -> DataFrame:
     """Distinct directed pairs with no edge in the reverse direction.  A
     self-follow is kept although it is its own reverse."""
-    pairs = pair_directions(edges)
-    self_loops = pairs.where(F.col("lo") == F.col("hi")).select(
-        F.col("lo").alias("follower_id"), F.col("hi").alias("followee_id")
+    lo, hi = F.col("lo"), F.col("hi")
+    one_way = pair_directions(edges).where((lo == hi) | (F.col("forward") != F.col("backward")))
+    return one_way.select(
+        F.when(F.col("forward"), lo).otherwise(hi).alias("follower_id"),
+        F.when(F.col("forward"), hi).otherwise(lo).alias("followee_id"),
     )
-    distinct_ends = pairs.where(F.col("lo") != F.col("hi"))
-    forward_only = distinct_ends.where(F.col("forward") & ~F.col("backward")).select(
-        F.col("lo").alias("follower_id"), F.col("hi").alias("followee_id")
-    )
-    backward_only = distinct_ends.where(F.col("backward") & ~F.col("forward")).select(
-        F.col("hi").alias("follower_id"), F.col("lo").alias("followee_id")
-    )
-    return self_loops.unionByName(forward_only).unionByName(backward_only)
 
 
 def mutual_pairs(edges: DataFrame) -> DataFrame:
