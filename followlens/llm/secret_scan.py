@@ -114,15 +114,14 @@ def written(spans: Column) -> Column:
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with each of ``spans`` replaced by ``mark``.  Spans that
     overlap give one mark."""
-    pieces = F.transform(
-        spans,
-        lambda x, i: F.when(
-            (i == 0) | (F.get(spans, i - 1)["end"] <= x["start"]),
-            F.concat(
-                F.substring(text, F.when(i == 0, 1).otherwise(F.get(spans, i - 1)["end"] + 1), x["start"] - F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["end"])),
-                F.lit(mark),
-            ),
-        ).otherwise(""),
+    # The i-th smallest end is the largest of the first i spans if all of them end
+    # before the next one starts, and lies after that start otherwise.
+    ends = F.sort_array(F.transform(spans, lambda x: x["end"]))
+    pieces = F.zip_with(
+        F.transform(spans, lambda x: x["start"]),
+        F.concat(F.array(F.lit(0)), ends),
+        lambda start, last: F.when(start.isNull(), F.substring(text, last + 1, F.char_length(text)))
+        .when(last <= start, F.concat(F.substring(text, last + 1, start - last), F.lit(mark)))
+        .otherwise(""),
     )
-    rest = F.substring(text, F.element_at(spans, -1)["end"] + 1, F.char_length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)
