@@ -3,8 +3,9 @@
 Patterns find candidates with their exact places: assignments of a password,
 token or key, access key ids, long hexadecimal strings, and other long tokens
 that mix letters and digits.  Then every candidate's hash is counted over the
-whole corpus by distinct repositories and distinct owners.  A value that many
-owners hold is a copied example; one that a single owner holds looks live.
+whole corpus by distinct repositories and distinct owners.  A value that
+several owners hold in many repositories is a copied example; others look live,
+also if a few owners repost the text around them.
 The loosely matched tokens are reported only if they look live.
 
 Everything is built from Spark's own functions.  Places come from two regular
@@ -32,6 +33,7 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 MIN_VALUE = 8
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOS = 8
 
 
 def _candidates(text: Column, found: dict[str, Column]) -> Column:
@@ -101,8 +103,9 @@ def secret_spans(
 
 
 def looks_live(span: Column) -> Column:
-    """Whether fewer owners hold the value of ``span`` than would an example."""
-    return span["n_owners"] < EXAMPLE_OWNERS
+    """Whether fewer owners or repositories hold the value of ``span`` than
+    would an example."""
+    return (span["n_owners"] < EXAMPLE_OWNERS) | (span["n_repos"] < EXAMPLE_REPOS)
 
 
 def written(spans: Column) -> Column:
