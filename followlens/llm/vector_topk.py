@@ -127,6 +127,7 @@ def nearest(
             # A component lies between low + width * cell and that plus width - 1.
             slack = low * asked.sum(axis=1) + (width - 1) * np.clip(asked, 0, None).sum(axis=1)
             best = [_Best(k) for _ in own_rows]
+            first = max(_STEP, k)  # k scores at least, or their least is no bound
             for batch in batches:
                 rows, ids = (batch.column(c).to_numpy() for c in ("_row", "id"))
                 values = _matrix(batch.column("exact"), "<i8")
@@ -137,9 +138,9 @@ def nearest(
                     bounds = width * (part.astype(np.float64) @ cells.T.astype(np.float64)) + slack[start : start + 256, None]
                     for i, bound in enumerate(bounds, start):
                         near = np.flatnonzero((bound >= best[i].least()) & (rows != own_rows[i]))
-                        if len(near) > 4 * _STEP:  # the first few decide most
-                            top = near[np.argpartition(-bound[near], _STEP)[:_STEP]]
-                            sure = np.partition(values[top] @ asked[i], -min(k, len(top)))[-min(k, len(top))]
+                        if len(near) > 4 * first:  # the first few decide most
+                            top = near[np.argpartition(-bound[near], first)[:first]]
+                            sure = np.partition(values[top] @ asked[i], -k)[-k]
                             near = near[bound[near] >= sure]
                         near = near[np.argsort(-bound[near], kind="stable")]
                         for at in range(0, len(near), _STEP):

@@ -31,6 +31,14 @@ def test_equal_to_brute_force(spark, block):
     assert sorted(map(tuple, got)) == brute_force(rows, 5)
 
 
+def test_many_neighbours_equal_brute_force(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in draw.normal(size=8)]) for i in range(1000)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").coalesce(1)
+    got = vector_topk.nearest(table, F.col("vec_id") % 10 == 0, k=100).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows, 100)
+
+
 def test_few_and_no_vectors(spark):
     kinds = "vec_id bigint, embedding array<float>"
     few = spark.createDataFrame([(0, [1.0, 0.0]), (0, [0.5, 0.0]), (1, [1.0, 1.0])], kinds)
