@@ -26,7 +26,8 @@ def labelled_features(
     every layout of the tables.  Its ids are few and broadcast; one scan of
     ``docs`` finds their texts, and only features reach the driver.  Rows with
     a null id or label are no examples; of an id labelled more than once the
-    mean label counts.
+    mean label counts, and of an id with several texts the one with the
+    smallest hash.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
     chosen = (
@@ -41,6 +42,8 @@ def labelled_features(
 
     batch.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
-    rows = texts.select("_id", "_label", arrow_udf(batch, "binary")("_text").alias("_features")).orderBy("_id").limit(2 * sample)
-    found = rows.toArrow()
+    rows = texts.select("_id", "_label", F.xxhash64("_text").alias("_hash"), arrow_udf(batch, "binary")("_text").alias("_features"))
+    # One row an id, so repeated ids push out no others.
+    rows = rows.groupBy("_id", "_label").agg(F.min_by("_features", "_hash").alias("_features"))
+    found = rows.orderBy("_id").limit(sample).toArrow()
     return found["_features"].to_pylist(), np.array(found["_label"].to_pylist(), np.float64)
