@@ -138,7 +138,7 @@ def quality_score(docs: DataFrame, model: NeighbourModel) -> Callable[[str], Col
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def batch(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.votes(term_counts(data, offsets)) for _, data, offsets in text_slices(texts, rows=1024)]
+        parts = [shared.value.votes(term_counts(data, offsets)) for _, data, offsets in text_slices(texts, rows=256)]
         return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     batch.__annotations__ = {"texts": pa.Array, "return": pa.Array}

@@ -15,6 +15,10 @@ and half-length keys stay selective for billions of fingerprints.
 Only distinct fingerprints take part, so a third of all rows with one text is
 one entry.  Within an entry the links found are reduced to a spanning forest,
 at most one link a member: groups stay whole, and no pairs are written out.
+
+Entries that too many fingerprints share are cut into ``n`` parts, and every
+two parts meet in a list of their own.  So each list stays short, and every two
+fingerprints of the entry are still compared.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ from ..session import materialize
 from .text_bytes import ready_workers
 
 HASH_SEED = 42
+MAX_SHARED = 1 << 16
 _BLOCK = 1 << 20
 _GAP = re.compile(rb"[ \t\n\r\x0b\x0c]")
 
@@ -95,23 +100,57 @@ def spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int = 3, segments: int = 2) -> DataFrame:
+def _signed(x: int) -> Column:
+    return F.lit(x - (x >> 63 << 64))
+
+
+def _ball(segment: int, width: int, radius: int) -> list[tuple[int, int]]:
+    """The bits of a segment and each value to flip in it, none first."""
+    bits = range(segment * width, min(64, (segment + 1) * width))
+    mask = sum(1 << b for b in bits)
+    return [(mask, flip) for flip in [0] + [1 << b for b in bits] * radius]
+
+
+def _crowded(distinct: DataFrame, balls: list[list[tuple[int, int]]], most: int) -> DataFrame | None:
+    """The entries around segment values that over ``most`` fingerprints have,
+    with the number of parts to cut each into; None if there are none."""
+    own = F.inline(F.array(*[
+        F.struct(F.lit(s).cast("tinyint").alias("segment"), F.col("fp").bitwiseAND(_signed(ball[0][0])).alias("half"))
+        for s, ball in enumerate(balls)
+    ]))
+    full = materialize(distinct.select(own).groupBy("segment", "half").count().where(F.col("count") > most))
+    if full.isEmpty():
+        return None
+    near = [F.when(F.col("segment") == s, F.array(*[F.col("half").bitwiseXOR(_signed(flip)) for _, flip in ball])) for s, ball in enumerate(balls)]
+    around = full.select("segment", "count", F.explode(F.coalesce(*near)).alias("value"))
+    return around.groupBy("segment", "value").agg(F.ceil(F.sum("count") / most).cast("int").alias("parts"))
+
+
+def fingerprint_links(distinct: DataFrame, max_bits: int = 3, segments: int = 2, most: int = MAX_SHARED) -> DataFrame:
     """Links ``(src, dst)`` that join the distinct values of column ``fp``
-    into the groups that all links of at most ``max_bits`` bits would."""
+    into the groups that all links of at most ``max_bits`` bits would.  An
+    entry around a segment value of over ``most`` fingerprints is cut."""
     radius, width = max_bits // segments, -(-64 // segments)
     if radius > 1:
         raise ValueError("take more segments: a ball of radius above 1 has too many values")
-    signed = lambda x: F.lit(x - (x >> 63 << 64))
+    balls = [_ball(s, width, radius) for s in range(segments)]
     entries = []
-    for s in range(segments):
-        bits = range(s * width, min(64, (s + 1) * width))
-        own = F.col("fp").bitwiseAND(signed(sum(1 << b for b in bits)))
-        for flip in [0] + [1 << b for b in bits] * radius:
-            value = own.bitwiseXOR(signed(flip)).alias("value")
+    for s, ball in enumerate(balls):
+        for mask, flip in ball:
+            value = F.col("fp").bitwiseAND(_signed(mask)).bitwiseXOR(_signed(flip)).alias("value")
             entries.append(F.struct(F.lit(s).cast("tinyint").alias("segment"), value, F.lit(flip == 0).alias("own")))
-    looked_up = distinct.select("fp", F.inline(F.array(*entries)))
+    # Each fingerprint becomes dozens of rows: deal the few that a small table's partitions hold to all tasks first.
+    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    looked_up, keys = spread.select("fp", F.inline(F.array(*entries))), ["segment", "value"]
+    crowded = _crowded(distinct, balls, most)
+    if crowded is not None:
+        # With n parts, a member of part i joins the lists (i, j) and (j, i) for every j.
+        i = F.pmod(F.xxhash64("fp"), F.col("parts")).cast("int")
+        lists = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.least(i, j) * F.col("parts") + F.greatest(i, j))
+        cut = F.explode(F.coalesce(lists, F.array(F.lit(0)))).alias("list")
+        looked_up, keys = looked_up.join(crowded, keys, "left").select("fp", "own", *keys, cut), [*keys, "list"]
     shared = (
-        looked_up.groupBy("segment", "value")
+        looked_up.groupBy(*keys)
         .agg(F.collect_list("fp").alias("members"), F.max("own").alias("used"))
         .where("used and size(members) > 1")
     )

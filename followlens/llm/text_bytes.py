@@ -24,7 +24,7 @@ _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ready_workers(spark: SparkSession, size: int = 16 << 20) -> None:
+def ready_workers(spark: SparkSession, size: int = 4 << 20) -> None:
     """Ready the session's Python workers for this package.
 
     Bounds the bytes of one Arrow batch where the session doesn't yet: Spark

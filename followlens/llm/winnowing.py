@@ -23,8 +23,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import arrow_udf
 
+from ..operators.skew import hot_key_join
 from ..session import materialize
 from .text_bytes import ascii_lower, gram_hashes, ready_workers, run_hashes, text_slices, with_row_ids, word_runs
 
@@ -126,21 +126,21 @@ def shared_side(around: np.ndarray, item_around: np.ndarray) -> tuple[np.ndarray
     return before, after
 
 
-def _extend(places: pa.Array, lengths: pa.Array, around: pa.Array, item_around: pa.Array) -> pa.Array:
-    """The first and last word (exclusive) of each hit; null if too short."""
-    place, length = places.to_numpy(), lengths.to_numpy()
-    pair = [np.frombuffer(b"".join(x.as_py() for x in side), np.uint64).reshape(-1, _SIDE + SPAN) for side in (around, item_around)]
-    before, after = shared_side(*pair)
-    whole = length > 0
-    start = np.where(whole, place, place - before)
-    end = np.where(whole, place + length, place + GRAM + after)
-    short = ~whole & (end - start < SPAN)
-    return pa.StructArray.from_arrays(
-        [pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["start", "end"], mask=pa.array(short)
-    )
-
-
-_extend.__annotations__ = {k: pa.Array for k in ("places", "lengths", "around", "item_around", "return")}
+def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first and last word (exclusive) of each hit that is long enough."""
+    for batch in batches:
+        place, length = batch["place"].to_numpy(), batch["length"].to_numpy()
+        pair = [
+            np.frombuffer(b"".join(x.as_py() for x in batch[side]), np.uint64).reshape(-1, _SIDE + SPAN)
+            for side in ("around", "item_around")
+        ]
+        before, after = shared_side(*pair)
+        whole = length > 0
+        start = np.where(whole, place, place - before).astype(np.int32)
+        end = np.where(whole, place + length, place + GRAM + after).astype(np.int32)
+        long = pa.array(np.flatnonzero(whole | (end - start >= SPAN)))
+        found = pa.record_batch([batch["_at"], batch["item"], pa.array(start), pa.array(end)], names=["_at", "item", "start", "end"])
+        yield found.take(long)
 
 
 def benchmark_overlap(
@@ -202,13 +202,11 @@ def benchmark_overlap(
     marked = with_row_ids(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_at")
     marked = marked.select("_at", "_id", "_text").mapInArrow(batches, f"_at bigint, _id {kind}, n_words bigint, {_FOUND}")
     marked = materialize(marked)
-    span = arrow_udf(_extend, "start int, end int")("place", "length", "around", "item_around")
-    hits = (
-        marked.where("key is not null")
-        .join(keys, ["key", "length"])
-        .select("_at", "item", span.alias("span"))
-        .where("span is not null")
-        .select("_at", "item", "span.*")
+    # A passage that many documents quote makes a hot key.
+    of_item = keys.select("item", F.col("key").alias("item_key"), F.col("length").alias("item_length"), "item_around")
+    shared = hot_key_join(marked.where("key is not null"), of_item, "key", "item_key").where("length = item_length")
+    hits = shared.select("_at", "item", "place", "length", "around", "item_around").mapInArrow(
+        _extended, f"_at bigint, item {keys.schema['item'].dataType.simpleString()}, start int, end int"
     )
     hits = materialize(hits.distinct())
     before = Window.partitionBy("_at").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)

@@ -49,6 +49,11 @@ def test_groups_equal_brute_force(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def groups_of(spark, links: list) -> list:
+    found = simhash.connected_components(spark.createDataFrame(links, "src bigint, dst bigint")).collect()
+    return sorted(map(tuple, found))
+
+
 def test_links_find_every_group_of_close_fingerprints(spark):
     draw = np.random.default_rng(1)
     chain = [int(draw.integers(0, 2**63))]
@@ -56,7 +61,11 @@ def test_links_find_every_group_of_close_fingerprints(spark):
         chain.append(chain[-1] ^ sum(1 << int(b) for b in draw.choice(64, 3, replace=False)))
     others = [int(x) for x in draw.integers(0, 2**63, 300)]
     prints = list(dict.fromkeys(x - (x >> 63 << 64) for x in chain + others))
-    links = simhash.fingerprint_links(spark.createDataFrame([(x,) for x in prints], "fp bigint")).collect()
+    # Many fingerprints with one upper half make a crowded entry.
+    prints += [p for i in range(200) if (p := 5 << 40 | i * 37) not in prints]
+    distinct = spark.createDataFrame([(x,) for x in prints], "fp bigint")
+    links = simhash.fingerprint_links(distinct).collect()
+    assert groups_of(spark, links) == groups_of(spark, simhash.fingerprint_links(distinct, most=20).collect())
     assert all(((a ^ b) % 2**64).bit_count() <= 3 for a, b in links)
     groups = simhash.connected_components(spark.createDataFrame(links, "src bigint, dst bigint")).collect()
     assert len({c for v, c in groups if v in {x - (x >> 63 << 64) for x in chain}}) == 1
