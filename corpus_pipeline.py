@@ -53,8 +53,10 @@ def redact_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     live = found.select(row, F.filter("spans", secret_scan.looks_live).alias(spans)).where(F.size(spans) > 0)
     joined = rows.join(live, row, "left")
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(secret_scan.redacted(F.col("text"), F.col(spans)))
-    length = F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.char_length(text)).cast(docs.schema["n_chars"].dataType)
-    return joined.withColumns({"text": text, "n_chars": length}).select(*[F.col(f"`{c}`") for c in docs.columns])
+    length = F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.char_length("text")).cast(docs.schema["n_chars"].dataType)
+    # Two steps: a lambda inside the redaction would read a text replaced in the same one.
+    changed = joined.withColumn("text", text).withColumn("n_chars", length)
+    return changed.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
