@@ -17,10 +17,13 @@ from ..sources.tables import table_path
 from . import (
     byte_bpe,
     global_shuffle,
+    importance_sample,
+    license_scan,
     neighbour_quality,
     repeated_text,
     secret_scan,
     simhash,
+    source_divergence,
     vector_topk,
     weak_toxicity,
     web_archive,
@@ -155,3 +158,37 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return vector_topk.nearest(_read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with their weight as benchmark-like text; a tenth of those
+    with 20 words is drawn and ranked."""
+    return importance_sample.importance_sample(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), percent=10)
+
+
+COMMON_NOTICES = ["mit license", "apache license", "general public license"]
+
+
+def declared_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the licences they declare, and the places of the three
+    most common notices."""
+    found = license_scan.declared_licences(_read(spark, folder, "documents"))
+    common = found.withColumn("common", F.filter("notices", lambda x: x["phrase"].isin(COMMON_NOTICES)))
+    listed = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+    own = F.filter("notices", lambda x: ~x["inner"])
+    declared = F.concat("common.label", own["label"], F.flatten("expressions.labels"))
+    return common.select(
+        "doc_id",
+        "n_words",
+        F.size("common").cast("bigint").alias("n_base"),
+        F.array_min("common.word").alias("first_word"),
+        F.array_max("common.word").alias("last_word"),
+        listed(F.col("common.label")).alias("base_labels"),
+        listed(declared).alias("labels"),
+        F.col("freedom").alias("score"),
+    )
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ, and by which terms."""
+    return source_divergence.source_divergence(_read(spark, folder, "documents"))

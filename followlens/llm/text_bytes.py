@@ -136,6 +136,24 @@ def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return mix(out)
 
 
+def lists_of_words(data: bytes, plain: bytes, size: int = SLICE) -> Iterator[list[bytes]]:
+    """The words of a text in lists of about ``size`` bytes.  ``plain`` is a
+    table of :func:`plain_words`."""
+    data, start = data.translate(plain), 0
+    while start < len(data):
+        end = data.find(b" ", start + size)
+        end = len(data) if end < 0 else end
+        yield data[start:end].split()
+        start = end
+
+
+def plain_words(is_word: np.ndarray) -> bytes:
+    """The 256-byte table that lower-cases A-Z, keeps the other bytes for
+    which ``is_word`` holds and makes spaces of the rest."""
+    low = ascii_lower()
+    return np.where(is_word[low], low, 32).astype(np.uint8).tobytes()
+
+
 def ascii_lower() -> np.ndarray:
     """The 256-entry table that lower-cases A-Z and keeps all other bytes."""
     table = np.arange(256, dtype=np.uint8)
