@@ -5,7 +5,7 @@ Examples::
     python -m followlens.cli show top_pages --tables /data/social
     python -m followlens.cli report hobby_frequency --tables /data/social --out /reports/hobbies
     python -m followlens.cli report users_with_hobby --hobby Chess --tables /data/social --out /reports/chess
-    python -m followlens.cli refresh --tables /data/social --out /data/social-2
+    python -m followlens.cli refresh --tables /data/social --store /data/social-store
     python -m followlens.cli load follows --tables /data/social --out /loads/follows --mode fail
     python -m followlens.cli merge profiles --tables /data/social --out /versions/profiles-2
     python -m followlens.cli stream page_visit_counts --source /incoming/visits --state /shared/visit-counts
@@ -88,9 +88,9 @@ def main(argv: list[str] | None = None) -> None:
     reports.add_argument("--out", required=True)
     _add_parameters(reports, required=True)
 
-    refresh = sub.add_parser("refresh", help="load all three drops and write the refreshed tables to a new folder")
+    refresh = sub.add_parser("refresh", help="load all three drops into a store, which is filled from the tables if it is new")
     refresh.add_argument("--tables", required=True)
-    refresh.add_argument("--out", required=True)
+    refresh.add_argument("--store", required=True)
 
     stream = sub.add_parser("stream", help="run a streaming job until stopped")
     stream.add_argument("name", choices=sorted(STREAMS))
@@ -122,7 +122,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "user-reports":
         jobs.write_user_reports(spark, args.tables, args.out, **{n: getattr(args, n) for n in PARAMETERS})
     elif args.command == "refresh":
-        jobs.nightly_refresh(spark, args.tables, args.out)
+        jobs.nightly_changes(spark, args.tables, args.store).show()
     elif args.command == "stream":
         _stream(spark, args)
     elif args.command == "load":

@@ -25,7 +25,8 @@ from .plans import loads, visits
 from .session import new_work_dir
 from .sources import delimited
 from .sources.reports import write_report as _write_lines
-from .sources.tables import TableSet, table_path
+from .sources.tables import TableSet
+from .store import Store, store_of_tables
 
 
 def _tab(*parts) -> Column:
@@ -208,37 +209,38 @@ def merge_follows(spark: SparkSession, tables: str, out: str) -> None:
     _write_merge(loads.merge_follow_lines(t.follow_edges, kept), parsed, out)
 
 
-def nightly_refresh(spark: SparkSession, tables: str, out: str) -> DataFrame:
-    """Load the three drops of ``tables`` into its profiles, follows and
-    visits, and return the overview of every user after that.
+def _load_night(spark: SparkSession, tables: str, folder: str) -> tuple[Store, DataFrame]:
+    store, t = store_of_tables(spark, tables, folder), TableSet(spark, tables)
+    return store, store.load_drops(t.profile_lines, t.follow_lines, t.visit_lines)
 
-    Each refreshed table is written to the new folder ``out`` under its own
-    name, so ``out`` can be the next night's table folder; rejected lines go to
-    ``<out>/quarantine``, one part per drop.  Loading the same drops again
-    changes nothing.
+
+def nightly_refresh(spark: SparkSession, tables: str, store: str) -> DataFrame:
+    """Load the three drops of ``tables`` into the store in folder ``store``,
+    and return the overview of every user after that.
+
+    A new store is first filled from the tables; from then on a night only adds
+    what its drops bring (see :mod:`followlens.store`).  Loading the same drops
+    again changes nothing.
     """
-    t = TableSet(spark, tables)
-    kept = {}
-    for kind, (table, layout) in DROPS.items():
-        parsed = delimited.parse_lines(getattr(t, table), layout)
-        delimited.rejected_lines(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine/drop={kind}")
-        kept[kind] = delimited.kept_rows(parsed, layout)
-    refreshed = {
-        "user_profiles": loads.merge_profile_updates(t.user_profiles, kept["profiles"]),
-        "follow_edges": loads.merge_follow_lines(t.follow_edges, kept["follows"]),
-        "page_visits": loads.merge_visit_lines(t.page_visits, kept["visits"]),
-    }
-    for name, table in refreshed.items():
-        table.write.mode("errorifexists").parquet(table_path(out, name))
-    new = TableSet(spark, out)
-    return visits.user_overview(new.user_profiles, new.follow_edges, new.page_visits)
+    return _load_night(spark, tables, store)[0].user_overview()
 
 
 def run_nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`nightly_refresh` into a new folder under the shared checkpoint folder."""
+    """:func:`nightly_refresh` into a new store under the shared checkpoint folder."""
     return nightly_refresh(spark, folder, new_work_dir(spark, "nightly-refresh"))
 
 
+def nightly_changes(spark: SparkSession, tables: str, store: str) -> DataFrame:
+    """As :func:`nightly_refresh`, but return only the users whose overview
+    changed, with ``is_new`` for those without a profile before."""
+    return _load_night(spark, tables, store)[1]
+
+
+def run_nightly_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`nightly_changes` into a new store under the shared checkpoint folder."""
+    return nightly_changes(spark, folder, new_work_dir(spark, "nightly-changes"))
+
+
 NIGHTLY_REFRESH_SQL = f"""
 WITH new_profiles AS ({loads.MERGE_PROFILE_UPDATES_SQL}),
      new_edges AS ({loads.MERGE_FOLLOW_LINES_SQL}),
@@ -248,6 +250,14 @@ WITH new_profiles AS ({loads.MERGE_PROFILE_UPDATES_SQL}),
 )
 
 
+NIGHTLY_CHANGES_SQL = f"""
+WITH now AS ({NIGHTLY_REFRESH_SQL}), old AS ({visits.USER_OVERVIEW_SQL})
+SELECT now.user_id, old.user_id IS NULL AS is_new, now.* EXCLUDE (user_id)
+FROM now LEFT JOIN old ON old.user_id = now.user_id
+WHERE old.user_id IS NULL OR now IS DISTINCT FROM old
+"""
+
+
 def write_user_reports(
     spark: SparkSession, tables: str, out: str, hobby: str, k: int, now: int, window: int, since: int, target: int
 ) -> DataFrame:

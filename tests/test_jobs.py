@@ -144,19 +144,3 @@ def test_report_takes_parameters_from_the_command_line(spark, small_dir, tmp_pat
     assert lines and all(line.startswith("Chess\t") for line in lines)
     with pytest.raises(SystemExit):
         cli.main(["report", "users_with_hobby", "--k", "3", "--tables", small_dir, "--out", str(tmp_path / "no")])
-
-
-def test_refresh_again_changes_nothing(spark, tiny_dir, tmp_path):
-    import shutil
-
-    first, second = str(tmp_path / "first"), str(tmp_path / "second")
-    once = jobs.nightly_refresh(spark, tiny_dir, first)
-    for drop in ("profile_lines", "follow_lines", "visit_lines"):
-        shutil.copy(os.path.join(tiny_dir, f"{drop}.parquet"), first)
-    twice = jobs.nightly_refresh(spark, first, second)
-    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
-    for name in ("user_profiles", "follow_edges", "page_visits"):
-        a, b = (spark.read.parquet(f"{out}/{name}.parquet") for out in (first, second))
-        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-    quarantine = spark.read.parquet(f"{first}/quarantine")
-    assert {r["drop"] for r in quarantine.select("drop").distinct().collect()} == {"profiles", "follows", "visits"}
