@@ -21,12 +21,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import parse_int, parse_long
 from ..functions.text import split_drop_trailing, strip_one_cr
-from ..session import materialize
 
 # Layouts of the three drops: (field name, kind), kind one of long, int, text.
 PROFILE_LAYOUT = (
@@ -134,35 +136,63 @@ def load_visit_lines(lines: DataFrame, mode: str = "drop") -> DataFrame:
     return load_lines(lines, VISIT_LAYOUT, mode)
 
 
+def _counter_of_bytes():
+    """A function over batches of (line, file_name, _split) in the order read,
+    which adds the bytes of the lines before each one in its split as
+    ``_before``.  It is made here so that it travels to the workers whole: they
+    need not have this package."""
+
+    def bytes_before(batches):
+        at, seen = None, 0
+        for batch in batches:
+            line, file, split = batch.columns
+            if not batch.num_rows:
+                continue
+            size = pc.binary_length(line).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+            first = np.ones(batch.num_rows, bool)
+            first[1:] = pc.or_(pc.not_equal(split[1:], split[:-1]), pc.not_equal(file[1:], file[:-1])).to_numpy(zero_copy_only=False)
+            before = np.cumsum(size) - size
+            starts = np.flatnonzero(first)
+            before -= before[starts[np.cumsum(first) - 1]]
+            if at == (file[0].as_py(), split[0].as_py()):
+                before[: starts[1] if len(starts) > 1 else None] += seen
+            at, seen = (file[-1].as_py(), split[-1].as_py()), int(before[-1] + size[-1])
+            yield pa.RecordBatch.from_arrays([line, file, split, pa.array(before)], ["line", "file_name", "_split", "_before"])
+
+    return bytes_before
+
+
 def read_text_lines(spark, path: str) -> DataFrame:
     """Uncompressed UTF-8 text files as ``file_name, byte_offset, line``.
 
     ``file_name`` is the file's path and ``byte_offset`` the number of bytes
     before the line.  Only a line feed ends a line, so carriage returns stay.
 
-    Files of any size are read in splits.  The lines are stored once, as the
-    offset of a split's first line is the summed length of all splits before
-    it and a second read could be split differently.  Spark's reader drops a
-    byte-order mark: a file with two bytes or more beyond those of its lines
-    had one, and its first line gets it back.
-    """
-    from pyspark.sql import Window
+    Files of any size are read in splits, twice.  The first pass keeps one sum
+    of bytes for each split, from which the offset of every split's first line
+    follows; the second counts on from there inside each task.  No text is stored
+    or shuffled.  Both passes must cut files alike, so the number of tasks that
+    Spark takes into account for it is set if the session leaves it open; a
+    split that the first pass did not see raises an error.
 
-    size = F.octet_length("line") + F.lit(1)
-    lines = materialize(
+    Spark's reader drops a byte-order mark: a file with two bytes or more beyond
+    those of its lines had one, and its first line gets it back.
+    """
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    lines = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(path)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_size").alias("_file_size"),
             F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_order"),
+            F.col("_metadata.file_size").alias("_file_size"),
         )
     )
     in_file = Window.partitionBy("file_name")
-    splits = lines.groupBy("file_name", "_split", "_file_size").agg(F.sum(size).alias("_size"))
+    splits = lines.groupBy("file_name", "_split", "_file_size").agg(F.sum(F.octet_length("line") + F.lit(1)).alias("_size"))
     earlier = F.sum("_size").over(in_file.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.select(
         "file_name",
@@ -170,10 +200,12 @@ def read_text_lines(spark, path: str) -> DataFrame:
         F.coalesce(earlier, F.lit(0)).alias("_start"),
         (F.col("_file_size") - F.sum("_size").over(in_file) >= 2).alias("_marked"),
     )
-    in_split = Window.partitionBy("file_name", "_split").orderBy("_order")
-    before = F.coalesce(F.sum(size).over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = lines.withColumn("_before", before).join(splits, ["file_name", "_split"])
-    offset = F.col("_start") + F.col("_before")
+    placed = lines.select("line", "file_name", "_split").mapInArrow(
+        _counter_of_bytes(), "line string, file_name string, _split bigint, _before bigint"
+    )
+    placed = placed.join(splits, ["file_name", "_split"], "left")
+    unknown = F.raise_error(F.concat(F.lit("files were split anew while being read: "), "file_name"))
+    offset = F.coalesce(F.col("_start"), unknown.cast("bigint")) + F.col("_before")
     return placed.select(
         "file_name",
         (offset + F.when(F.col("_marked") & (offset > 0), 3).otherwise(0)).cast("bigint").alias("byte_offset"),

@@ -31,10 +31,12 @@ def write_report(
 def read_report_back(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a report folder as ``key, value``: split at the first tab,
     the value keeping any further tabs.  Lines without a tab, blank lines
-    included, are skipped; repeated lines each give a row."""
-    lines = spark.read.text(path)
-    parts = F.split(F.col("value"), "\t", 2)
-    return lines.where(F.col("value").contains("\t")).select(
+    included, are skipped; repeated lines each give a row.
+
+    Only a line feed ends a line, as in :func:`write_report`, so keys with a
+    carriage return or a leading byte-order mark come back as written."""
+    parts = F.split(F.col("line"), "\t", 2)
+    return read_lines(spark, path).where(F.col("line").contains("\t")).select(
         F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value")
     )
 

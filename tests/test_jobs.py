@@ -8,9 +8,10 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from followlens import cli, jobs, runs
-from followlens.sources.reports import read_report_back
+from followlens.sources.reports import read_report_back, write_report
 
 
 def _lines(folder):
@@ -70,6 +71,14 @@ def test_read_report_back_splits_at_first_tab(spark, tmp_path):
     assert rows == [("a", "b\tc"), ("k", ""), ("k", "")]
 
 
+def test_a_report_comes_back_as_written(spark, tmp_path):
+    # Made-up keys that other line rules would cut or change.
+    rows = [("\ufeffmark", "1"), ("a\rb", "2"), ("\r", "3"), ("tail\r", "x\r"), ("", "4"), ("\u2028", "5")]
+    out = str(tmp_path / "words")
+    write_report(spark.createDataFrame(rows, "key string, value string").coalesce(1), out, F.concat_ws("\t", "key", "value"))
+    assert sorted(map(tuple, read_report_back(spark, out).collect())) == sorted(rows)
+
+
 @pytest.mark.parametrize("name", sorted(jobs.REPORTS))
 def test_every_report_writes(spark, tiny_dir, tmp_path, name):
     out = str(tmp_path / name)
