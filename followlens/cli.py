@@ -17,7 +17,7 @@ import argparse
 import inspect
 
 from . import jobs, runs
-from .schemas import FOLLOW_EDGES, PAGE_VISITS, RAW_LINES
+from .schemas import FOLLOW_EDGES, PAGE_VISITS, RAW_LINES, UNFOLLOW_EVENTS
 from .session import build_session
 from .streaming import jobs as stream_jobs
 
@@ -51,6 +51,7 @@ STREAMS = {
     "word_count": (RAW_LINES, stream_jobs.start_word_count),
     "last_seen": (PAGE_VISITS, stream_jobs.start_last_seen),
     "daily_visit_counts": (PAGE_VISITS, stream_jobs.start_daily_visit_counts),
+    "follower_losses": (UNFOLLOW_EVENTS, stream_jobs.start_follower_losses),
     "dedup_visits": (PAGE_VISITS, stream_jobs.start_dedup_visits),
     "late_visits": (PAGE_VISITS, stream_jobs.start_late_visits),
 }

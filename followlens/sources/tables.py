@@ -14,6 +14,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return stored.getFileSystem(spark._jsc.hadoopConfiguration()).exists(stored)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema.
 

@@ -31,7 +31,7 @@ from .operators.relational import newest_by_key, oldest_by_key
 from .schemas import FOLLOW_EDGES, PAGE_VISITS, USER_PROFILES
 from .session import materialize
 from .sources import delimited
-from .sources.tables import TableSet
+from .sources.tables import TableSet, path_exists
 
 PART_IDS = 1 << 24
 TOTALS = ["n_following", "n_followers", "n_actions", "n_pages", "n_visits_received"]
@@ -88,8 +88,7 @@ class Store:
     def loads(self) -> list[str]:
         """The finished loads, oldest first; none if the store is new."""
         log = f"{self.folder}/loads"
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(log)
-        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+        if not path_exists(self.spark, log):
             return []
         return sorted(r[0] for r in self.spark.read.schema("load string").parquet(log).collect())
 

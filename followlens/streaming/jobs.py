@@ -11,34 +11,29 @@ Most result tables are of two kinds:
 
 * **append tables** (de-duplicated visits, late-row flags) use Spark's file
   sink or batch-numbered partitions, both exactly once;
-* **keyed tables** (running counts) receive, after every
-  batch, the rows whose value changed (streaming aggregation in ``update``
-  mode).  Each batch's changes go to the partition ``batch_id=<n>``, which
-  a retried batch overwrites, so a replay never double counts; a reader takes
-  each key's row from its newest batch (:func:`read_keyed_table`).  Only
-  changed keys are written per batch, whatever the size of the table.
-
-The table of latest hours, one row per visitor, is small beside the log.  Each
-batch merges into it and writes it as a new version.
+* **keyed tables** (running counts, latest hours) are the state of a streaming
+  aggregation itself.  A batch upserts the keys that it changes and nothing
+  else, whatever the size of the table, and the state is committed with the
+  batch, so a replay never counts twice.  :func:`read_keyed_table` reads the
+  table as of the last finished batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..functions.text import space_tokens, strip_one_cr
-from ..operators.relational import newest_by_key
 from ..plans.text import WORD_COUNT_SQL
 from ..plans.visits import DEFAULT_NOW, DEFAULT_WINDOW
-from ..schemas import FOLLOW_EDGES, PAGE_VISITS, RAW_LINES, nullable
+from ..schemas import FOLLOW_EDGES, PAGE_VISITS, RAW_LINES, UNFOLLOW_EVENTS, nullable
 from ..session import new_work_dir
-from ..sources.tables import table_path
+from ..sources.tables import path_exists, table_path
 
 VISIT_COLUMNS = [f.name for f in PAGE_VISITS.fields]
 
@@ -81,24 +76,14 @@ class StreamPaths:
         return cls(checkpoint=f"{root}/checkpoint", output=f"{root}/output")
 
 
-def _keyed_sink(output: str) -> Callable[[DataFrame, int], None]:
-    def write(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
-    return write
-
-
-def read_keyed_table(
-    spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str
-) -> DataFrame:
-    """The current keyed table: for every key, its row of the newest batch.
-    ``schema`` (DDL of keys and values) types the table before any batch has
-    written to it."""
-    try:
-        changes = spark.read.parquet(output)
-    except AnalysisException:
+def read_keyed_table(spark: SparkSession, paths: StreamPaths, schema: str) -> DataFrame:
+    """The current keyed table of a job, one row per key.  ``schema`` (DDL of
+    keys, then values) names its columns, also before the first batch."""
+    if not path_exists(spark, f"{paths.checkpoint}/commits"):
         return spark.createDataFrame([], schema)
-    return newest_by_key(changes, list(keys), ["batch_id"], list(values))
+    state = spark.read.format("statestore").load(paths.checkpoint)
+    values = [F.col(f"value.`{v}`") for v in state.schema["value"].dataType.names]
+    return state.select("key.*", *values).toDF(*StructType.fromDDL(schema).names)
 
 
 def _start_keyed(
@@ -107,7 +92,7 @@ def _start_keyed(
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_keyed_sink(paths.output))
+        .format("noop")
         .queryName(name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -140,61 +125,41 @@ def start_word_count(lines: DataFrame, paths: StreamPaths, available_now: bool =
     return _start_keyed(counts, paths, "word_count", available_now)
 
 
-def _complete_versions(spark: SparkSession, output: str) -> list[int]:
-    """Numbers of the completely written versions under ``output``, ascending."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    fs = path(output).getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path(output)):
-        return []
-    found = [s.getPath() for s in fs.listStatus(path(output)) if fs.exists(path(s.getPath(), "_SUCCESS"))]
-    return sorted(int(p.getName().removeprefix("version=")) for p in found)
-
-
-def read_last_seen(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
-    """The table of :func:`start_last_seen`, one row per actor (as it was
-    before batch ``before``, if given)."""
-    versions = [v for v in _complete_versions(spark, output) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], "actor_id bigint, last_time bigint")
-    return spark.read.parquet(f"{output}/version={versions[-1]}")
+LAST_SEEN = "actor_id bigint, last_time bigint"
 
 
 def start_last_seen(visits: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Each actor's latest non-null visit hour so far; a late row with an
-    older hour never lowers it (the state is a running maximum).
-
-    Every batch merges its changes into the table and writes the result, one
-    row per actor, as a new version.  Versions that this run wrote are removed
-    once two newer ones exist, so a reader of the newest is never cut off.
-    """
+    older hour never lowers it (the state is a running maximum)."""
     latest = visits.groupBy("actor_id").agg(F.max("action_time").alias("last_time"))
-    written: list[str] = []
-
-    def merge(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        merged = read_last_seen(spark, paths.output, before=batch_id).unionByName(changes)
-        version = f"{paths.output}/version={batch_id}"
-        merged.groupBy("actor_id").agg(F.max("last_time").alias("last_time")).write.mode("overwrite").parquet(version)
-        written.append(version)
-        if len(written) > 2:
-            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
-
-    writer = latest.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
-    writer = writer.foreachBatch(merge).queryName("last_seen")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start_keyed(latest, paths, "last_seen", available_now)
 
 
 def inactive_from_state(
-    spark: SparkSession, output: str, profiles: DataFrame, now: int = DEFAULT_NOW, window: int = DEFAULT_WINDOW
+    spark: SparkSession, paths: StreamPaths, profiles: DataFrame, now: int = DEFAULT_NOW, window: int = DEFAULT_WINDOW
 ) -> DataFrame:
     """Inactive profiles from the table of :func:`start_last_seen`.  Profiles
     join when it is read, so a renamed user has one state and the new name."""
-    idle = read_last_seen(spark, output).where(F.col("last_time") <= F.lit(now - window))
+    idle = read_keyed_table(spark, paths, LAST_SEEN).where(F.col("last_time") <= F.lit(now - window))
     return idle.select(F.col("actor_id").alias("user_id")).join(profiles.select("user_id", "nickname"), "user_id")
 
 
+def start_follower_losses(unfollows: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Unfollow rows per followee and hour, late ones in their own hour."""
+    timed = unfollows.where(F.col("unfollow_time").isNotNull())
+    lost = timed.groupBy(F.col("followee_id").alias("user_id"), F.col("unfollow_time").alias("hour"))
+    return _start_keyed(lost.agg(F.count(F.lit(1)).alias("n")), paths, "follower_losses", available_now)
+
+
+def follower_loss_alerts(spark: SparkSession, paths: StreamPaths, window: int = 24, min_lost: int = 10) -> DataFrame:
+    """Accounts that lose many followers at once, from the table of
+    :func:`start_follower_losses`: every hour in which an account lost any and
+    that ends a ``window`` of hours with ``min_lost`` losses or more."""
+    lost = read_keyed_table(spark, paths, "user_id bigint, hour bigint, n bigint")
+    recent = Window.partitionBy("user_id").orderBy("hour").rangeBetween(1 - window, 0)
+    return lost.select("user_id", "hour", F.sum("n").over(recent).alias("n_lost")).where(F.col("n_lost") >= min_lost)
+
+
 def start_daily_visit_counts(
     visits: DataFrame, paths: StreamPaths, available_now: bool = True
 ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -217,11 +182,11 @@ def start_daily_visit_counts(
     )
 
 
-def daily_from_state(spark: SparkSession, output: str) -> DataFrame:
+def daily_from_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The per-day result of :func:`start_daily_visit_counts`."""
-    rows = read_keyed_table(spark, f"{output}/rows", ["day"], ["n_visits"], "day bigint, n_visits bigint")
-    actors = read_keyed_table(spark, f"{output}/actors", ["day"], ["n_actors"], "day bigint, n_actors bigint")
-    return rows.join(actors, "day").select("day", "n_visits", "n_actors")
+    rows, actors = (StreamPaths(f"{paths.checkpoint}/{x}", "") for x in ("rows", "actors"))
+    visits = read_keyed_table(spark, rows, "day bigint, n_visits bigint")
+    return visits.join(read_keyed_table(spark, actors, "day bigint, n_actors bigint"), "day")
 
 
 # Append tables
@@ -264,8 +229,6 @@ def start_late_visits(
     hour is stored under ``marks/batch_id=<n>`` and its rows go to
     ``rows/batch_id=<n>``; a retried batch overwrites both with the same.
     """
-    from pyspark.sql import Window
-
     marks = f"{paths.output}/marks"
     rows_out = f"{paths.output}/rows"
     block = ["_modified", "_file", "_block"]
@@ -324,25 +287,25 @@ def _run(queries) -> None:
 def run_stream_page_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.under(new_work_dir(spark, "stream-page-visit-counts"))
     _run(start_page_visit_counts(table_stream(spark, folder, "page_visits", PAGE_VISITS), paths))
-    return read_keyed_table(spark, paths.output, ["page_id"], ["n_visits"], "page_id bigint, n_visits bigint")
+    return read_keyed_table(spark, paths, "page_id bigint, n_visits bigint")
 
 
 def run_stream_follower_counts(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.under(new_work_dir(spark, "stream-follower-counts"))
     _run(start_follower_counts(table_stream(spark, folder, "follow_edges", FOLLOW_EDGES), paths))
-    return read_keyed_table(spark, paths.output, ["user_id"], ["n_followers"], "user_id bigint, n_followers bigint")
+    return read_keyed_table(spark, paths, "user_id bigint, n_followers bigint")
 
 
 def run_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.under(new_work_dir(spark, "stream-word-count"))
     _run(start_word_count(table_stream(spark, folder, "note_lines", RAW_LINES), paths))
-    return read_keyed_table(spark, paths.output, ["word"], ["n"], "word string, n bigint")
+    return read_keyed_table(spark, paths, "word string, n bigint")
 
 
 def run_stream_last_seen_upsert(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.under(new_work_dir(spark, "stream-last-seen"))
     _run(start_last_seen(table_stream(spark, folder, "page_visits", PAGE_VISITS), paths))
-    return read_last_seen(spark, paths.output)
+    return read_keyed_table(spark, paths, LAST_SEEN)
 
 
 def run_stream_inactive_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,13 +314,13 @@ def run_stream_inactive_users(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.under(new_work_dir(spark, "stream-inactive-users"))
     profiles = read_table(spark, folder, "user_profiles")
     _run(start_last_seen(table_stream(spark, folder, "page_visits", PAGE_VISITS), paths))
-    return inactive_from_state(spark, paths.output, profiles)
+    return inactive_from_state(spark, paths, profiles)
 
 
 def run_stream_daily_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.under(new_work_dir(spark, "stream-daily-visit-counts"))
     _run(start_daily_visit_counts(table_stream(spark, folder, "page_visits", PAGE_VISITS), paths))
-    return daily_from_state(spark, paths.output)
+    return daily_from_state(spark, paths)
 
 
 def run_stream_dedup_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,6 +335,12 @@ def run_stream_late_visits(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{paths.output}/rows")
 
 
+def run_stream_follower_loss_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    paths = StreamPaths.under(new_work_dir(spark, "stream-follower-losses"))
+    _run(start_follower_losses(table_stream(spark, folder, "unfollow_events", UNFOLLOW_EVENTS), paths))
+    return follower_loss_alerts(spark, paths)
+
+
 # The final tables of the streaming jobs, stated as SQL over the whole table.
 STREAM_PAGE_VISIT_COUNTS_SQL = "SELECT page_id, count(*) AS n_visits FROM page_visits GROUP BY page_id"
 STREAM_FOLLOWER_COUNTS_SQL = "SELECT followee_id AS user_id, count(*) AS n_followers FROM follow_edges GROUP BY followee_id"
@@ -387,3 +356,10 @@ SELECT p.user_id, p.nickname FROM user_profiles p
 JOIN (SELECT actor_id, max(action_time) AS t FROM page_visits GROUP BY actor_id) a ON a.actor_id = p.user_id
 WHERE a.t <= 997840
 """
+STREAM_FOLLOWER_LOSS_ALERTS_SQL = """
+SELECT * FROM (
+  SELECT DISTINCT followee_id AS user_id, unfollow_time AS hour,
+         count(*) OVER (PARTITION BY followee_id ORDER BY unfollow_time RANGE BETWEEN 23 PRECEDING AND CURRENT ROW) AS n_lost
+  FROM unfollow_events WHERE unfollow_time IS NOT NULL) t
+WHERE n_lost >= 10
+"""

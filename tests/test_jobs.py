@@ -141,7 +141,7 @@ def test_cli_stream_once(spark, tiny_dir, tmp_path):
     cli.main(["stream", "page_visit_counts", "--source", str(source), "--state", state, "--once"])
     from followlens.streaming import jobs as stream_jobs
 
-    got = stream_jobs.read_keyed_table(spark, f"{state}/output", ["page_id"], ["n_visits"], "page_id bigint, n_visits bigint")
+    got = stream_jobs.read_keyed_table(spark, stream_jobs.StreamPaths.under(state), "page_id bigint, n_visits bigint")
     expected = runs.run_page_visit_counts(spark, tiny_dir).select("page_id", "n_visits")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 

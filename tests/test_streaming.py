@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from followlens.plans import text, visits
-from followlens.schemas import FOLLOW_EDGES, PAGE_VISITS, RAW_LINES, nullable
+from followlens.schemas import FOLLOW_EDGES, PAGE_VISITS, RAW_LINES, UNFOLLOW_EVENTS, nullable
 from followlens.sources.tables import TableSet
 from followlens.streaming import jobs
 
@@ -64,9 +64,8 @@ def _run_in_two_parts(spark, tmp_path, small_dir, table, schema, start):
 
 def test_page_visit_counts_resume(spark, tmp_path, small_dir):
     paths = _run_in_two_parts(spark, tmp_path, small_dir, "page_visits", PAGE_VISITS, jobs.start_page_visit_counts)
-    got = jobs.read_keyed_table(spark, paths.output, ["page_id"], ["n_visits"], "page_id bigint, n_visits bigint")
-    batches = spark.read.parquet(paths.output).select("batch_id").distinct().count()
-    assert batches == 4
+    got = jobs.read_keyed_table(spark, paths, "page_id bigint, n_visits bigint")
+    assert len([f for f in os.listdir(f"{paths.checkpoint}/commits") if f.isdigit()]) >= 4
     expected = visits.page_visit_counts(
         TableSet(spark, small_dir).page_visits, TableSet(spark, small_dir).user_profiles
     ).select("page_id", "n_visits")
@@ -75,14 +74,14 @@ def test_page_visit_counts_resume(spark, tmp_path, small_dir):
 
 def test_daily_visit_counts_resume(spark, tmp_path, small_dir):
     paths = _run_in_two_parts(spark, tmp_path, small_dir, "page_visits", PAGE_VISITS, jobs.start_daily_visit_counts)
-    got = jobs.daily_from_state(spark, paths.output)
+    got = jobs.daily_from_state(spark, paths)
     expected = visits.daily_visit_counts(TableSet(spark, small_dir).page_visits)
     assert _rows(got) == _rows(expected)
 
 
 def test_follower_counts_resume(spark, tmp_path, small_dir):
     paths = _run_in_two_parts(spark, tmp_path, small_dir, "follow_edges", FOLLOW_EDGES, jobs.start_follower_counts)
-    got = jobs.read_keyed_table(spark, paths.output, ["user_id"], ["n_followers"], "user_id bigint, n_followers bigint")
+    got = jobs.read_keyed_table(spark, paths, "user_id bigint, n_followers bigint")
     edges = TableSet(spark, small_dir).follow_edges
     expected = edges.groupBy(F.col("followee_id").alias("user_id")).agg(F.count(F.lit(1)).alias("n_followers"))
     assert _rows(got) == _rows(expected)
@@ -90,14 +89,14 @@ def test_follower_counts_resume(spark, tmp_path, small_dir):
 
 def test_word_count_resume(spark, tmp_path, small_dir):
     paths = _run_in_two_parts(spark, tmp_path, small_dir, "note_lines", RAW_LINES, jobs.start_word_count)
-    got = jobs.read_keyed_table(spark, paths.output, ["word"], ["n"], "word string, n bigint")
+    got = jobs.read_keyed_table(spark, paths, "word string, n bigint")
     expected = text.word_count(TableSet(spark, small_dir).note_lines)
     assert _rows(got) == _rows(expected)
 
 
 def test_last_seen_never_lowered_by_late_rows(spark, tmp_path, small_dir):
     paths = _run_in_two_parts(spark, tmp_path, small_dir, "page_visits", PAGE_VISITS, jobs.start_last_seen)
-    got = jobs.read_last_seen(spark, paths.output)
+    got = jobs.read_keyed_table(spark, paths, jobs.LAST_SEEN)
     assert got.count() == got.select("actor_id").distinct().count()
     expected = visits.last_action_time(TableSet(spark, small_dir).page_visits)
     assert _rows(got) == _rows(expected)
@@ -108,10 +107,31 @@ def test_inactive_users_stream(spark, tmp_path, small_dir):
     paths = _run_in_two_parts(spark, tmp_path, small_dir, "page_visits", PAGE_VISITS, jobs.start_last_seen)
     renamed = t.user_profiles.withColumn("nickname", F.concat(F.lit("new "), F.coalesce("nickname", F.lit(""))))
     for profiles in (t.user_profiles, renamed):
-        got = jobs.inactive_from_state(spark, paths.output, profiles)
+        got = jobs.inactive_from_state(spark, paths, profiles)
         assert _rows(got) == _rows(visits.inactive_users(t.page_visits, profiles))
 
 
+def test_follower_loss_alerts_resume(spark, tmp_path, small_dir):
+    paths = _run_in_two_parts(spark, tmp_path, small_dir, "unfollow_events", UNFOLLOW_EVENTS, jobs.start_follower_losses)
+    lost = {}
+    for r in TableSet(spark, small_dir).unfollow_events.collect():
+        if r.unfollow_time is not None:
+            lost.setdefault(r.followee_id, []).append(r.unfollow_time)
+    for window, least in ((24, 10), (100, 4)):
+        expected = [
+            (user, hour, n)
+            for user, hours in lost.items()
+            for hour in set(hours)
+            if (n := sum(hour - window < h <= hour for h in hours)) >= least
+        ]
+        assert expected and _rows(jobs.follower_loss_alerts(spark, paths, window, least)) == sorted(expected, key=repr)
+
+
+def test_keyed_tables_are_empty_before_the_first_batch(spark, tmp_path):
+    paths = jobs.StreamPaths.under(str(tmp_path))
+    assert jobs.follower_loss_alerts(spark, paths).count() == 0
+
+
 def test_dedup_visits_across_restarts(spark, tmp_path, small_dir):
     paths = _run_in_two_parts(spark, tmp_path, small_dir, "page_visits", PAGE_VISITS, jobs.start_dedup_visits)
     src = tmp_path / "page_visits-source"
