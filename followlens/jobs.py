@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 
 from . import runs
 from .functions.format import render
+from .operators.relational import full_join_defaults
 from .plans import loads, visits
+from .plans.profiles import HOBBY_FREQUENCY_SQL, hobby_frequency
 from .session import new_work_dir
 from .sources import delimited
+from .sources.reports import read_report_back
 from .sources.reports import write_report as _write_lines
 from .sources.tables import TableSet
 from .store import Store, store_of_tables
@@ -258,6 +261,42 @@ WHERE old.user_id IS NULL OR now IS DISTINCT FROM old
 """
 
 
+def _write_hobby_counts(profiles: DataFrame, out: str) -> None:
+    """The hobby report without hobbies that a line can't carry."""
+    counts = hobby_frequency(profiles).where(~F.col("hobby").rlike("[\t\n]"))
+    _write_lines(counts, out, REPORTS["hobby_frequency"].line(), [F.col("hobby").asc()])
+
+
+def hobby_report_changes(spark: SparkSession, last: str, profiles: DataFrame, out: str) -> DataFrame:
+    """Write the hobby report of ``profiles`` to the new folder ``out``, and
+    return the hobbies whose number of members differs from the report in
+    folder ``last``: ``hobby``, ``n_before`` and ``n_after``, 0 where a report
+    lacks the hobby."""
+    _write_hobby_counts(profiles, out)
+    before, after = (
+        read_report_back(spark, folder).select(F.col("key").alias("hobby"), F.col("value").cast("bigint").alias(n))
+        for folder, n in ((last, "n_before"), (out, "n_after"))
+    )
+    return full_join_defaults(before, after, "hobby", {"n_before": 0, "n_after": 0}).where("n_before != n_after")
+
+
+def run_hobby_report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes from the report on the stored profiles to the one after their drop."""
+    t, last, out = TableSet(spark, folder), new_work_dir(spark, "last-hobbies"), new_work_dir(spark, "hobbies")
+    _write_hobby_counts(t.user_profiles, last)
+    merged = loads.merge_profile_updates(t.user_profiles, loads.load_profile_lines(t.profile_lines))
+    return hobby_report_changes(spark, last, merged, out)
+
+
+HOBBY_REPORT_CHANGES_SQL = f"""
+WITH old AS ({HOBBY_FREQUENCY_SQL}), merged AS ({loads.MERGE_PROFILE_UPDATES_SQL}),
+     new AS ({HOBBY_FREQUENCY_SQL.replace("user_profiles", "merged")})
+SELECT hobby, coalesce(old.n_users, 0) AS n_before, coalesce(new.n_users, 0) AS n_after
+FROM old FULL JOIN new USING (hobby)
+WHERE n_before <> n_after AND NOT regexp_matches(hobby, '[\\t\\n]')
+"""
+
+
 def write_user_reports(
     spark: SparkSession, tables: str, out: str, hobby: str, k: int, now: int, window: int, since: int, target: int
 ) -> DataFrame:

@@ -141,23 +141,33 @@ def graph_vertices(edges: DataFrame) -> DataFrame:
     )
 
 
+def adjacency_pages(edges: DataFrame, page_ids: int = 1 << 16) -> DataFrame:
+    """The neighbours of every user in pages: ``user_id``, ``direction``
+    (``out`` or ``in``), ``page`` and ``neighbours``, an array of (``other_id``,
+    ``n_edges``) in order of id.
+
+    A page covers ``page_ids`` consecutive ids, so no row is longer than that,
+    however many followers a user has, and repeated edges are one entry."""
+    counts = edge_incidence(edges).groupBy("user_id", "direction", "other_id").agg(F.count(F.lit(1)).alias("n_edges"))
+    return counts.groupBy("user_id", "direction", F.expr(f"other_id div {page_ids}").alias("page")).agg(
+        F.sort_array(F.collect_list(F.struct("other_id", "n_edges"))).alias("neighbours")
+    )
+
+
 def adjacency_lists(edges: DataFrame) -> DataFrame:
     """Per user, the ascending lists of followees and of followers, one
     entry per edge row (repeats kept), ``[]`` when empty.
 
-    The lists are the result, so one row holds a user's whole neighbourhood;
-    ``collect_list`` is partially aggregated before the shuffle and each list
-    is sorted once after it.
-    """
-    inc = edge_incidence(edges)
-    return inc.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("direction") == "out", F.col("other_id")))).alias(
-            "following"
-        ),
-        F.sort_array(F.collect_list(F.when(F.col("direction") == "in", F.col("other_id")))).alias(
-            "followers"
-        ),
-    )
+    The lists are the result, so one row holds a user's whole neighbourhood.
+    They are put together from the sorted pages of :func:`adjacency_pages`."""
+    pages = adjacency_pages(edges)
+
+    def whole(direction: str):
+        own = F.sort_array(F.collect_list(F.when(F.col("direction") == direction, F.struct("page", "neighbours"))))
+        entries = F.flatten(F.transform(own, lambda page: page["neighbours"]))
+        return F.flatten(F.transform(entries, lambda x: F.array_repeat(x["other_id"], x["n_edges"].cast("int"))))
+
+    return pages.groupBy("user_id").agg(whole("out").alias("following"), whole("in").alias("followers"))
 
 
 def two_hop_reach(edges: DataFrame) -> DataFrame:

@@ -181,12 +181,15 @@ def flag_missing(df: DataFrame, key: str, profiles: DataFrame, flag: str) -> Dat
 def full_join_defaults(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], defaults: dict[str, object]
 ) -> DataFrame:
-    """Full outer join on ``on`` (the key columns are coalesced), with NULLs
-    from a missing side replaced by ``defaults``.  A sort-merge join: both
-    sides are shuffled once by the key."""
+    """Full outer join on ``on`` (the key columns are coalesced), with
+    ``defaults`` for the columns of a side that has no row.  NULLs that a row
+    holds stay.  A sort-merge join: both sides are shuffled once by the key."""
     keys = [on] if isinstance(on, str) else list(on)
-    joined = left.join(right, keys, "full")
-    return joined.fillna(defaults) if defaults else joined
+    joined = left.withColumn("_in_left", F.lit(True)).join(right.withColumn("_in_right", F.lit(True)), keys, "full")
+    for c, default in defaults.items():
+        missing = F.col("_in_left" if c in left.columns else "_in_right").isNull()
+        joined = joined.withColumn(c, F.when(missing, F.lit(default)).otherwise(F.col(c)))
+    return joined.drop("_in_left", "_in_right")
 
 
 def lookup_inner(df: DataFrame, dim: DataFrame, key: str, dim_key: str, columns: Sequence[str]) -> DataFrame:

@@ -91,6 +91,24 @@ WHERE follower_id = followee_id OR NOT EXISTS (
 """
 
 
+def adjacency_pages(edges: DataFrame) -> DataFrame:
+    """Followees and followers of every user in pages of bounded length:
+    ``other_ids`` in order and, in the same order, the edge rows ``n_edges``."""
+    pages = g.adjacency_pages(edges)
+    return pages.select(
+        "user_id", "direction", "page", F.col("neighbours.other_id").alias("other_ids"), F.col("neighbours.n_edges").alias("n_edges")
+    )
+
+
+ADJACENCY_PAGES_SQL = """
+WITH inc AS (SELECT follower_id AS user_id, followee_id AS other, 'out' AS direction FROM follow_edges
+             UNION ALL SELECT followee_id, follower_id, 'in' FROM follow_edges),
+     c AS (SELECT user_id, direction, other, count(*) AS n FROM inc GROUP BY ALL)
+SELECT user_id, direction, other // 65536 AS page, list(other ORDER BY other) AS other_ids, list(n ORDER BY other) AS n_edges
+FROM c GROUP BY user_id, direction, page
+"""
+
+
 def adjacency_lists(edges: DataFrame) -> DataFrame:
     """Sorted followee and follower lists of every id in the graph."""
     return g.adjacency_lists(edges)

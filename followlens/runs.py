@@ -250,6 +250,10 @@ def run_one_way_edges(spark: SparkSession, folder: str) -> DataFrame:
     return graph.one_way_edges(_t(spark, folder).follow_edges)
 
 
+def run_adjacency_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.adjacency_pages(_t(spark, folder).follow_edges)
+
+
 def run_adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
     return graph.adjacency_lists(_t(spark, folder).follow_edges)
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import pytest
 
+from followlens.operators import graph as g
 from followlens.plans import follows, graph, profiles, text, visits
 from followlens.schemas import FOLLOW_EDGES, PAGE_VISITS, USER_PROFILES, nullable
 
@@ -166,6 +167,12 @@ def test_dangling(tables):
     assert got == {5: "actor", 6: "page"}
 
 
+def test_pages_of_neighbours_are_bounded(spark):
+    edges = spark.createDataFrame([(n, 1, other, 1, "") for n, other in enumerate([5, 9, 9, 12, 31, -3])], FOLLOW_EDGES)
+    pages = g.adjacency_pages(edges, page_ids=10).where("direction = 'out'").orderBy("page").collect()
+    assert [(p.page, [tuple(x) for x in p.neighbours]) for p in pages] == [(0, [(-3, 1), (5, 1), (9, 2)]), (1, [(12, 1)]), (3, [(31, 1)])]
+
+
 def test_adjacency_lists(tables):
     _, e, _ = tables
     rows = {r.user_id: (r.following, r.followers) for r in graph.adjacency_lists(e).collect()}

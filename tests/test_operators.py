@@ -59,6 +59,9 @@ def test_full_join_defaults_and_lookups(spark):
     right = spark.createDataFrame([(2, "b"), (3, "c")], "k int, name string")
     got = sorted(map(tuple, rel.full_join_defaults(left, right, "k", {"n": 0, "name": "UNKNOWN"}).collect()))
     assert got == [(1, 10, "UNKNOWN"), (2, 20, "b"), (3, 0, "c")]
+    stored_nulls = left.withColumn("n", F.lit(None).cast("int")), right.withColumn("name", F.lit(None).cast("string"))
+    got = {r.k: (r.n, r["name"]) for r in rel.full_join_defaults(*stored_nulls, "k", {"n": 0, "name": "UNKNOWN"}).collect()}
+    assert got == {1: (None, "UNKNOWN"), 2: (None, None), 3: (0, None)}
     inner = rel.lookup_inner(left, right.withColumnRenamed("k", "id"), "k", "id", ["name"]).collect()
     assert [(r.k, r.name) for r in inner] == [(2, "b")]
 
