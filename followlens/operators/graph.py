@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.pairs import canonical_pair
+from ..session import materialize
 from .skew import hot_key_join, hot_keys_for, right_side_is_small
 
 
@@ -239,6 +240,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         F.when(lo_first, F.col("lo")).otherwise(F.col("hi")).alias("a"),
         F.when(lo_first, F.col("hi")).otherwise(F.col("lo")).alias("b"),
     )
+    oriented = materialize(oriented)  # used three times
     ab = oriented
     bc = oriented.select(F.col("a").alias("_b"), F.col("b").alias("c"))
     if right_side_is_small(bc):

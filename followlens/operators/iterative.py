@@ -14,6 +14,9 @@ join on the partitioned old state, so it keeps that partitioning).  A
 checkpointed DataFrame keeps its partitioning, so each round's join reads
 both sides in place: only the small per-vertex results move, never the
 edges.
+
+A vertex with more links than an average partition holds has them cut into
+pieces (:class:`StoredLinks`), and its state meets each piece.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ from ..session import checkpoint_root
 from .graph import both_directions, distinct_arcs, graph_vertices, undirected_edges
 
 
+FRONTIERS = 16
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
@@ -42,6 +48,37 @@ def _cut_by(df: DataFrame, key: str, n: int) -> DataFrame:
     return _cut(df.repartition(n, key))
 
 
+class StoredLinks:
+    """Links partitioned into ``n`` parts by the vertex in column ``key`` and
+    stored, so that every round can join them with what it knows of vertices.
+
+    Vertices with over an ``n``-th of all links, fewer than ``n``, have them
+    cut into pieces of about that size; without such vertices there are no
+    pieces, and joins are by the vertex alone."""
+
+    def __init__(self, links: DataFrame, key: str, n: int):
+        self.key, self.on = key, [key]
+        sizes = _cut(links.groupBy(key).agg(F.count(F.lit(1)).alias("_links")))
+        most = max(1, -(-(sizes.agg(F.sum("_links")).first()[0] or 0) // n))
+        hot = sizes.where(F.col("_links") > most).select(key, F.ceil(F.col("_links") / most).cast("int").alias("_pieces"))
+        rows = [tuple(r) for r in hot.collect()]
+        if not rows:
+            self.links = _cut_by(links, key, n)
+            return
+        self.on = [key, "_piece"]
+        self.hot = F.broadcast(links.sparkSession.createDataFrame(rows, f"{key} bigint, _pieces int"))
+        piece = F.pmod(F.xxhash64(*links.columns), F.coalesce("_pieces", F.lit(1))).cast("int")
+        marked = links.join(self.hot, key, "left").withColumn("_piece", piece).drop("_pieces")
+        self.links = _cut(marked.repartition(n, *self.on))
+
+    def join(self, state: DataFrame) -> DataFrame:
+        """All links with the row of ``state`` that has the same ``key``."""
+        if len(self.on) > 1:
+            pieces = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
+            state = state.join(self.hot, self.key, "left").withColumn("_piece", pieces).drop("_pieces")
+        return self.links.join(state, self.on).drop("_piece")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Components of an undirected graph given by its links ``(src, dst)``,
     one row ``(vertex, component)`` for every vertex that a link joins to
@@ -104,7 +141,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> Data
     arcs = distinct_arcs(edges)
     out_deg = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     parts = _partitions(edges)
-    weighted = _cut_by(
+    weighted = StoredLinks(
         arcs.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")), "src", parts
     )
     vertices = graph_vertices(edges)
@@ -123,7 +160,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> Data
     while delta >= tol:
         src_rank = ranks.select(F.col("user_id").alias("src"), F.col("rank").alias("r"))
         contrib = (
-            weighted.join(src_rank, "src")
+            weighted.join(src_rank)
             .groupBy("dst")
             .agg(F.sum(F.col("r") * F.col("w")).alias("c"))
         )
@@ -150,29 +187,26 @@ def hop_distance_to(edges: DataFrame, target: int) -> DataFrame:
     """Fewest follow steps from every user that can reach ``target``.
 
     Breadth-first search backwards from ``target``: each round joins the
-    frontier with the reversed arcs and removes users already reached.  The
-    frontier and the reached set are checkpointed every round.
+    frontier with the reversed arcs and removes users already reached.  Every
+    frontier is stored once.  The reached set is their union; on long chains
+    the frontiers so far are put together now and then, so plans stay small.
     """
     spark = edges.sparkSession
-    back = _cut_by(
+    back = StoredLinks(
         distinct_arcs(edges).select(F.col("dst").alias("user_id"), F.col("src").alias("prev")),
         "user_id",
         _partitions(edges),
     )
-    reached = _cut(spark.range(1).select(F.lit(target).cast("bigint").alias("user_id"), F.lit(0).alias("hops")))
-    frontier = reached.select("user_id")
+    reached = frontier = spark.range(1).select(F.lit(target).cast("bigint").alias("user_id"), F.lit(0).alias("hops"))
     for depth in count(1):
-        nxt = (
-            frontier.join(back, "user_id")
-            .select(F.col("prev").alias("user_id"))
-            .distinct()
-            .join(reached.select("user_id"), "user_id", "left_anti")
-        )
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
+        found = back.join(frontier.select("user_id")).select(F.col("prev").alias("user_id")).distinct()
+        new = found.join(reached.select("user_id"), "user_id", "left_anti")
+        frontier = _cut(new.select("user_id", F.lit(depth).alias("hops")))
+        if frontier.isEmpty():
             break
-        reached = _cut(reached.unionByName(nxt.select("user_id", F.lit(depth).alias("hops"))))
-        frontier = nxt
+        reached = reached.unionByName(frontier)
+        if depth % FRONTIERS == 0:
+            reached = _cut(reached)
     return reached.select("user_id", F.col("hops").cast("int").alias("hops"))
 
 
@@ -187,12 +221,12 @@ def label_propagation(edges: DataFrame) -> DataFrame:
     states.
     """
     n = _partitions(edges)
-    links = _cut_by(both_directions(undirected_edges(edges)), "dst", n)
+    links = StoredLinks(both_directions(undirected_edges(edges)), "dst", n)
     labels = _cut_by(graph_vertices(edges).select("user_id", F.col("user_id").alias("label")), "user_id", n)
     labels, moved = labels.withColumn("old", F.lit(None).cast("bigint")), True
     while moved:
         neighbour = labels.select(F.col("user_id").alias("dst"), F.col("label").alias("nl"))
-        votes = links.join(neighbour, "dst").groupBy("src", "nl").agg(F.count(F.lit(1)).alias("v"))
+        votes = links.join(neighbour).groupBy("src", "nl").agg(F.count(F.lit(1)).alias("v"))
         best = votes.groupBy("src").agg(
             F.max(F.struct(F.col("v"), (-F.col("nl")).alias("neg"))).alias("b")
         ).select("src", (-F.col("b.neg")).alias("m"))

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .skew import hot_key_join
+from ..session import materialize
+from .skew import broadcast_threshold, hot_key_join, hot_keys_for
 
 UNKNOWN = "UNKNOWN"
 
@@ -157,25 +158,23 @@ def filter_same_attribute(df: DataFrame, left: str, right: str, missing=0) -> Da
     return df.where((F.col(left) == F.col(right)) & (F.col(left) != F.lit(missing)))
 
 
-def _missing_ids(df: DataFrame, key: str, profiles: DataFrame) -> DataFrame:
-    """Distinct values of ``key`` that have no profile, aggregated before the
-    anti-join so that a hot id is one row."""
-    ids = df.select(F.col(key).alias("_id")).distinct()
-    return ids.join(profiles.select(F.col("user_id").alias("_id")), "_id", "left_anti")
-
-
-def flag_missing(df: DataFrame, key: str, profiles: DataFrame, flag: str) -> DataFrame:
-    """``df`` with boolean ``flag``: true when ``key`` has no profile.
-
-    The row-level join meets only the set of ids without a profile, usually
-    a small fraction, which AQE broadcasts when it is small at run time.
-    """
-    missing = _missing_ids(df, key, profiles).select(F.col("_id").alias(f"_m_{flag}"), F.lit(True).alias(flag))
-    return (
-        hot_key_join(df, missing, key, f"_m_{flag}", "left")
-        .drop(f"_m_{flag}")
-        .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-    )
+def flag_missing(df: DataFrame, flags: dict[str, str], profiles: DataFrame) -> DataFrame:
+    """``df`` with a boolean column for each key column that ``flags`` maps to
+    its name: true when that key has no profile.
+
+    The ids without a profile are found in one pass over all keys and stored
+    once.  They are usually few: then they are broadcast, after their number
+    was checked.  Otherwise hot keys of ``df`` are split."""
+    ids = df.select(F.explode(F.array(*flags)).alias("_id")).distinct()
+    missing = materialize(ids.join(profiles.select(F.col("user_id").alias("_id")), "_id", "left_anti"))
+    few = missing.count() * 16 <= broadcast_threshold(df)
+    sides = {key: missing.select(F.col("_id").alias(f"_m_{flag}"), F.lit(True).alias(flag)) for key, flag in flags.items()}
+    hot = dict.fromkeys(flags, []) if few else hot_keys_for(df, sides)
+    for key, flag in flags.items():
+        side = F.broadcast(sides[key]) if few else sides[key]
+        df = hot_key_join(df, side, key, f"_m_{flag}", "left", hot=hot[key]).drop(f"_m_{flag}")
+        df = df.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return df
 
 
 def full_join_defaults(

@@ -61,7 +61,8 @@ def _estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def _broadcast_threshold(df: DataFrame) -> int:
+def broadcast_threshold(df: DataFrame) -> int:
+    """The size in bytes up to which the session broadcasts a table."""
     return int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
 
 
@@ -71,7 +72,7 @@ def right_side_is_small(dim: DataFrame) -> bool:
     by AQE from the materialised size), and a broadcast join has no skewed
     partition to split."""
     size = _estimated_bytes(dim)
-    threshold = _broadcast_threshold(dim)
+    threshold = broadcast_threshold(dim)
     return size is not None and threshold > 0 and size <= threshold
 
 

@@ -204,8 +204,7 @@ def dangling_follows(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     missing end(s).  Only the set of ids without a profile meets the edge
     rows, so the most-followed user (who has a profile) adds no join work."""
     rows = edges.select("follow_id", "follower_id", "followee_id")
-    rows = flag_missing(rows, "follower_id", profiles, "_no_src")
-    rows = flag_missing(rows, "followee_id", profiles, "_no_dst")
+    rows = flag_missing(rows, {"follower_id": "_no_src", "followee_id": "_no_dst"}, profiles)
     missing = (
         F.when(F.col("_no_src") & F.col("_no_dst"), "both")
         .when(F.col("_no_src"), "follower")

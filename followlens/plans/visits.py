@@ -215,8 +215,7 @@ def dangling_visits(visits: DataFrame, profiles: DataFrame) -> DataFrame:
     missing end(s).  Rows are flagged first and only flagged rows are
     de-duplicated by ``action_id``."""
     rows = visits.select("action_id", "actor_id", "page_id")
-    rows = flag_missing(rows, "actor_id", profiles, "_no_actor")
-    rows = flag_missing(rows, "page_id", profiles, "_no_page")
+    rows = flag_missing(rows, {"actor_id": "_no_actor", "page_id": "_no_page"}, profiles)
     missing = (
         F.when(F.col("_no_actor") & F.col("_no_page"), "both")
         .when(F.col("_no_actor"), "actor")

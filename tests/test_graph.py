@@ -7,7 +7,9 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from followlens.operators.iterative import StoredLinks
 from followlens.plans import graph
 from followlens.schemas import FOLLOW_EDGES, nullable
 from followlens.sources.tables import TableSet
@@ -182,3 +184,20 @@ def test_label_propagation_two_cliques(spark):
     assert len({got[v] for v in (10, 11, 12)}) == 1
     assert len({got[v] for v in (21, 22, 23)}) == 1
     assert got[10] != got[21]
+
+
+def test_links_of_a_hot_vertex_are_cut(spark):
+    # Vertex 0 has a third of all links.
+    links = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) as src", "id as dst")
+    stored = StoredLinks(links, "src", 16)
+    sizes = [r["count"] for r in stored.links.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 15 and max(sizes) < 4 * sorted(sizes)[len(sizes) // 2]
+    joined = stored.join(links.select("src").distinct().withColumn("twice", F.col("src") * 2))
+    assert joined.columns == ["src", "dst", "twice"] and joined.where("twice = 2 * src").count() == 9000
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "dst" not in "".join(line for line in plan.split("\n") if "Exchange hashpartitioning" in line)
+
+
+def test_hop_distance_on_a_long_chain(spark):
+    chain = _edges(spark, [(n + 1, n) for n in range(1, 40)])
+    assert {r.user_id: r.hops for r in graph.hop_distance_to_user(chain, 1).collect()} == {n: n - 1 for n in range(1, 41)}
