@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
+from ..session import materialize
+
+MOST_BYTES = 256 << 20
+
 
 def labelled_features(
     docs: DataFrame,
@@ -19,12 +23,15 @@ def labelled_features(
     label_col: str,
     sample: int,
     features: Callable[[pa.Array], list[bytes]],
+    most_bytes: int = MOST_BYTES,
 ) -> tuple[list[bytes], np.ndarray]:
     """The ``features`` and labels of at most ``sample`` labelled documents.
 
     The sample holds the ids with the smallest hashes, so it is the same for
     every layout of the tables.  Its ids are few and broadcast; one scan of
-    ``docs`` finds their texts, and only features reach the driver.  Rows with
+    ``docs`` finds their texts, and only features reach the driver.  Should very
+    long texts make these larger than ``most_bytes``, the sample ends there: at
+    least one example stays, and those left are still the smallest hashes.  Rows with
     a null id or label are no examples; of an id labelled more than once the
     mean label counts, and of an id with several texts the one with the
     smallest hash.
@@ -45,5 +52,8 @@ def labelled_features(
     rows = texts.select("_id", "_label", F.xxhash64("_text").alias("_hash"), arrow_udf(batch, "binary")("_text").alias("_features"))
     # One row an id, so repeated ids push out no others.
     rows = rows.groupBy("_id", "_label").agg(F.min_by("_features", "_hash").alias("_features"))
-    found = rows.orderBy("_id").limit(sample).toArrow()
+    rows, order = materialize(rows), [F.xxhash64("_id"), F.col("_id")]
+    sizes = rows.select("_id", F.octet_length("_features").alias("size")).orderBy(*order).limit(sample).toPandas()["size"]
+    fits = max(1, int((sizes.to_numpy(np.int64).cumsum() <= most_bytes).sum()))
+    found = rows.orderBy(*order).limit(fits).orderBy("_id").toArrow()
     return found["_features"].to_pylist(), np.array(found["_label"].to_pylist(), np.float64)

@@ -115,35 +115,51 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> tuple[np.n
     return posterior, fires, discount
 
 
+def _solved(times: Callable[[np.ndarray], np.ndarray], right: np.ndarray) -> np.ndarray:
+    """The ``x`` for which ``times(x)``, a symmetric positive product, gives ``right``."""
+    x, rest = np.zeros_like(right), right.copy()
+    way, size = rest.copy(), rest @ rest
+    goal = 1e-16 * size
+    for _ in range(4 * len(right)):
+        if size <= goal:
+            break
+        turned = times(way)
+        far = size / (way @ turned)
+        x += far * way
+        rest -= far * turned
+        size, before = rest @ rest, size
+        way = rest + size / before * way
+    return x
+
+
 def train(
-    rows: np.ndarray, terms: np.ndarray, n: int, target: np.ndarray, most: int = 256, penalty: float = 0.05
+    rows: np.ndarray, terms: np.ndarray, n: int, target: np.ndarray, penalty: float = 0.05
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """A logistic regression of ``target`` on the terms of ``n`` texts, by
     Newton's method with a small penalty: the terms used, in order, their
     weights, and the bias.
 
-    Most terms are rare names of single texts.  The regression takes up to
-    ``most`` terms that at least one in a thousand texts hold (and three), and
-    whose texts have a mean target 4.5 standard errors above that of all."""
+    Most terms are rare names of single texts.  The regression takes the terms
+    that at least one in a thousand texts hold (and three), and whose texts have
+    a mean target 4.5 standard errors above that of all.  Newton's steps are
+    solved by conjugate gradients over the terms that texts hold, so any number
+    of terms fits in memory."""
     size, base = int(terms.max(initial=0)) + 1, float(np.clip(target.mean(), 1e-3, 1 - 1e-3))
     held = np.bincount(terms, minlength=size)
     excess = np.bincount(terms, target[rows], minlength=size) - held * base
     surprise = excess / np.sqrt(np.maximum(held, 1) * base * (1 - base))
     used = np.flatnonzero((held >= max(3, n / 1000)) & (surprise >= 4.5))
-    used = np.sort(used[np.argsort(-surprise[used], kind="stable")[:most]])
     column = np.full(size, -1)
     column[used] = np.arange(len(used))
-    x = np.zeros((n, len(used) + 1), np.float32)
-    x[:, -1] = 1
     own = column[terms] >= 0
-    x[rows[own], column[terms[own]]] = 1
+    text, place = np.append(rows[own], np.arange(n)), np.append(column[terms[own]], np.full(n, len(used)))
     w = np.zeros(len(used) + 1)
-    ridge = np.full(len(w), penalty)
+    by_text = lambda weights: np.bincount(text, weights[place], minlength=n)
+    by_term = lambda values: np.bincount(place, values[text], minlength=len(w))
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - target) + ridge * w
-        bend = (x * (p * (1 - p) + 1e-6)[:, None].astype(np.float32)).T @ x + np.diag(ridge)
-        step = np.linalg.solve(bend, slope)
+        p = 1 / (1 + np.exp(-np.clip(by_text(w), -30, 30)))
+        spread = p * (1 - p) + 1e-6
+        step = _solved(lambda v: by_term(spread * by_text(v)) + penalty * v, by_term(p - target) + penalty * w)
         w -= step * min(1, 3 / max(np.abs(step).max(), 1e-9))
     return used, w[:-1], float(w[-1])
 

@@ -2,7 +2,8 @@
 
 Writing: each task writes one archive of gzipped records.  Of pages with the
 same payload the first (by id) is stored as a response, the others as revisits
-that refer to it.
+that refer to it.  Only ids and digests meet to find the first; payloads are dealt
+out by row, so one error page on a third of all URLs burdens no single task.
 
 Index: captures are sorted by URL key, the URL with its host reversed
 (``com,example)/path``), and packed into compressed blocks.  Each index part
@@ -34,10 +35,12 @@ import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.skew import hot_key_join
 from ..session import materialize
 from .text_bytes import ready_workers, with_row_ids
 
 BLOCK_ENTRIES = 1000
+READ_BYTES = 64 << 20
 _RESPONSE = "capture string, page_id string, payload_bytes bigint, payload_digest string, record_type string, refers_to string"
 
 
@@ -52,22 +55,30 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + parts.path + ("?" + parts.query if parts.query else "")
 
 
-def record(capture: str, page_id: str, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
+def record_id(run: str, capture: str) -> str:
+    """The id of a capture's record, unlike that of any other run."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.UUID(run), capture)}>"
+
+
+def record(
+    own_id: str, page_id: str, url: str | None, payload: bytes, digest: str, refers_to: tuple[str, str] | None
+) -> bytes:
     """One WARC record, gzipped: a response with its payload or a revisit
-    with the headers alone, which still tell the payload's length."""
+    with the headers alone, which still tell the payload's length.
+    ``refers_to`` has the record id and the page of the response."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = head + (payload if refers_to is None else b"")
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:capture:{capture}>",
+        f"WARC-Record-ID: {own_id}",
         "WARC-Date: 1970-01-01T00:00:00Z",
         f"WARC-Target-URI: {quote(url or '', safe=':/?#[]@!$&()*+,;=%~' + chr(39))}",
         f"WARC-Payload-Digest: sha1:{digest}",
         f"Page-ID: {page_id}",
     ]
     if refers_to is not None:
-        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+        lines += [f"WARC-Refers-To: {refers_to[0]}", f"Refers-To-Page-ID: {refers_to[1]}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
     return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n", 4, mtime=0)
 
@@ -98,11 +109,17 @@ def write_archives(
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = with_row_ids(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), html.alias("html")))
     rows = rows.withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
-    first = rows.groupBy("digest").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first"))
-    joined = rows.join(first, "digest").select(
-        "id", "url", "html", "_row", "digest",
-        F.when((F.col("first._row") != F.col("_row")) & (F.octet_length("html") >= revisit_from), F.coalesce(F.col("first.id").cast("string"), F.lit(""))).alias("refers"),
+    known = materialize(rows.select("_row", "id", "digest", F.octet_length("html").alias("size"), F.xxhash64("digest").alias("short")))
+    first = known.groupBy("digest", F.col("short").alias("first_short")).agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first"), F.count(F.lit(1)).alias("n")
+    )
+    first = first.where("n > 1").select(F.col("digest").alias("first_digest"), "first_short", "first")
+    again = hot_key_join(known.where(F.col("size") >= revisit_from), first, "short", "first_short")
+    again = again.where("digest = first_digest and _row != first._row").select(
+        "_row", F.col("first._row").alias("first_row"), F.coalesce(F.col("first.id").cast("string"), F.lit("")).alias("first_id")
     )
+    joined = rows.join(again, "_row", "left").select("id", "url", "html", "_row", "digest", "first_row", "first_id")
+    run = str(uuid.uuid4())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = _open(folder)
@@ -114,7 +131,8 @@ def write_archives(
                 out = out or store.open_output_stream(f"{top}/{name}", compression=None)
                 digest = base64.b32encode(bytes.fromhex(row["digest"])).decode()
                 page = "" if row["id"] is None else str(row["id"])
-                data = record(str(row["_row"]), page, row["url"], row["html"].encode(), digest, row["refers"])
+                refers = None if row["first_row"] is None else (record_id(run, str(row["first_row"])), row["first_id"])
+                data = record(record_id(run, str(row["_row"])), page, row["url"], row["html"].encode(), digest, refers)
                 out.write(data)
                 found.append({"key": url_key(row["url"]), "capture": str(row["_row"]), "file": name, "place": place, "length": len(data)})
                 place += len(data)
@@ -189,7 +207,10 @@ def read_captures(wanted: DataFrame, folder: str, parts: list[tuple]) -> DataFra
     """Look up each ``key`` and ``capture`` of ``wanted`` and read its record
     back: id, length and digest of the payload, and what kind of record it is.
     The digest of a stored payload is computed again from its bytes.
-    ``wanted`` is sorted by key first, so neighbours share blocks."""
+    ``wanted`` is sorted by key first, so neighbours share blocks, and dealt to as
+    many tasks as the bytes of its records need."""
+    size = (wanted.agg(F.sum("length")).first()[0] or 0) if "length" in wanted.columns else 0
+    parts_to_read = max(int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // READ_BYTES))
     shared = wanted.sparkSession.sparkContext.broadcast(parts)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,12 +225,12 @@ def read_captures(wanted: DataFrame, folder: str, parts: list[tuple]) -> DataFra
                 kind, digest = warc["WARC-Type"], warc["WARC-Payload-Digest"].removeprefix("sha1:")
                 if kind == "response":
                     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                refers = warc.get("WARC-Refers-To", "").removeprefix("<urn:page:").removesuffix(">")
+                refers = warc.get("Refers-To-Page-ID")
                 found.append((capture, warc["Page-ID"] or None, int(http["Content-Length"]), digest, kind, refers or None))
             names = [c.split()[0] for c in _RESPONSE.split(", ")]
             kinds = [pa.int64() if n == "payload_bytes" else pa.string() for n in names]
             columns = zip(*found, strict=True) if found else [[]] * len(names)
             yield pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, kinds, strict=True)], names=names)
 
-    ordered = wanted.select("key", "capture").repartitionByRange("key", "capture").sortWithinPartitions("key", "capture")
+    ordered = wanted.select("key", "capture").repartitionByRange(parts_to_read, "key", "capture").sortWithinPartitions("key", "capture")
     return ordered.mapInArrow(read, _RESPONSE)

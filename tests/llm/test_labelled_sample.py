@@ -16,3 +16,11 @@ def test_repeated_ids_push_out_no_examples(spark):
     features, y = labelled_features(docs, labels, "doc_id", "text", "quality", 4, as_bytes)
     assert features[0].startswith(b"copy") and features[1:] == [b"text 1", b"text 2", b"text 3"]
     assert y.tolist() == [0, 1, 0, 1]
+
+
+def test_long_texts_end_the_sample_early(spark):
+    docs = spark.createDataFrame([(i, "x" * 100) for i in range(40)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id bigint, quality int")
+    for most, n in ((1050, 10), (10, 1), (10**6, 30)):
+        features, y = labelled_features(docs, labels, "doc_id", "text", "quality", 30, as_bytes, most)
+        assert len(features) == len(y) == n

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import re
 
 from followlens.llm import web_archive
 
@@ -34,6 +36,20 @@ def test_round_trip_through_the_index(spark, tmp_path):
         assert all(r.refers_to == least for r in same if r.record_type == "revisit")
 
 
+def test_revisits_name_the_record_of_their_response(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://x.org/{i}", "gone" if i % 3 else f"page {i}") for i in range(60)], "page_id bigint, url string, html string")
+    for folder in (tmp_path / "a", tmp_path / "b"):
+        web_archive.write_archives(stored(pages.repartition(3), f"{folder}-pages"), str(folder)).count()
+    ids = []
+    for folder in (tmp_path / "a", tmp_path / "b"):
+        data = b"".join(gzip.decompress(f.read_bytes()) for f in folder.glob("*.warc.gz"))
+        kinds = dict(zip(re.findall(rb"WARC-Record-ID: (\S+)", data), re.findall(rb"WARC-Type: (\S+)", data), strict=True))
+        refers = re.findall(rb"WARC-Refers-To: (\S+)", data)
+        assert len(refers) == 39 and {kinds[r] for r in refers} == {b"response"} and len(set(refers)) == 1
+        ids += kinds
+    assert len(set(ids)) == 120
+
+
 def test_missing_captures_and_no_pages(spark, tmp_path):
     none = spark.createDataFrame([], "page_id bigint, url string, html string")
     captures = web_archive.write_archives(none, str(tmp_path / "a"))
