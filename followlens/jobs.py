@@ -28,7 +28,7 @@ from .session import new_work_dir
 from .sources import delimited
 from .sources.reports import read_report_back
 from .sources.reports import write_report as _write_lines
-from .sources.tables import TableSet
+from .sources.tables import TableSet, read_table, table_path
 from .store import Store, store_of_tables
 
 
@@ -261,6 +261,59 @@ WHERE old.user_id IS NULL OR now IS DISTINCT FROM old
 """
 
 
+# Columns that hold user ids, by table.  Raw lines hold them anywhere.
+USER_COLUMNS = {
+    "user_profiles": ["user_id"],
+    "follow_edges": ["follower_id", "followee_id"],
+    "unfollow_events": ["follower_id", "followee_id"],
+    "page_visits": ["actor_id", "page_id"],
+    "user_posts": ["author_id"],
+    "profile_lines": None,
+    "follow_lines": None,
+    "visit_lines": None,
+}
+
+
+def erase_users(spark: SparkSession, tables: str, users: list[int], out: str) -> DataFrame:
+    """Write every table of ``tables`` to the new folder ``out`` without what it
+    holds about ``users``.  Returns ``table_name``, ``n_erased`` and ``n_kept``.
+
+    A stored row goes if one of its user columns holds a listed id; a raw line,
+    well formed or not, if any whole run of digits in it is one, zeros in front
+    aside.  Each table is read once; row counts come from the files' footers."""
+    counts = []
+    for name, columns in USER_COLUMNS.items():
+        if columns:
+            gone = F.lit(False)
+            for c in columns:
+                gone |= F.coalesce(F.col(c).isin(users), F.lit(False))
+        else:
+            numbers = F.regexp_extract_all("line", F.lit("0*([0-9]+)"), 1)
+            gone = F.exists(numbers, lambda x: x.isin([str(u) for u in users]))
+        rows = read_table(spark, tables, name)
+        rows.where(~gone).write.mode("errorifexists").parquet(table_path(out, name))
+        n_kept = read_table(spark, out, name).count()
+        counts.append((name, rows.count() - n_kept, n_kept))
+    return spark.createDataFrame(counts, "table_name string, n_erased bigint, n_kept bigint")
+
+
+def run_erase_users(spark: SparkSession, folder: str, users: tuple[int, ...] = (5_000_000_000, 5_000_000_005)) -> DataFrame:
+    """:func:`erase_users` into a new folder under the shared checkpoint folder."""
+    return erase_users(spark, folder, list(users), new_work_dir(spark, "erased"))
+
+
+ERASE_USERS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) FILTER (WHERE gone) AS n_erased, count(*) FILTER (WHERE NOT gone) AS n_kept FROM (SELECT "
+    + (
+        " OR ".join(f"{c} IN (5000000000, 5000000005)" for c in columns)
+        if columns
+        else "regexp_matches(line, '(^|[^0-9])0*(5000000000|5000000005)([^0-9]|$)')"
+    )
+    + f" AS gone FROM {name})"
+    for name, columns in USER_COLUMNS.items()
+)
+
+
 def _write_hobby_counts(profiles: DataFrame, out: str) -> None:
     """The hobby report without hobbies that a line can't carry."""
     counts = hobby_frequency(profiles).where(~F.col("hobby").rlike("[\t\n]"))

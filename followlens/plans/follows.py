@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import space_tokens, trim_control
-from ..operators.graph import attach_endpoints, pair_directions
-from ..session import materialize
+from ..operators.graph import attach_endpoints, edge_incidence, pair_directions
 from ..operators.relational import (
     UNKNOWN,
     above_mean,
@@ -24,6 +23,8 @@ from ..operators.relational import (
     mean_group_size,
     zero_filled_counts,
 )
+from ..operators.skew import hot_key_join
+from ..session import materialize
 
 DEFAULT_RECENT_SINCE = 997_840
 
@@ -257,11 +258,10 @@ def region_follow_matrix(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     region turns the most-followed user's many rows into at most one row per
     region, so the second join carries no hot key.
     """
-    src = profiles.select(F.col("user_id").alias("follower_id"), F.col("region_code").alias("follower_region"))
+    src = profiles.select(F.col("user_id").alias("src"), F.col("region_code").alias("follower_region"))
     dst = profiles.select(F.col("user_id").alias("followee_id"), F.col("region_code").alias("followee_region"))
     partial = (
-        edges.select("follower_id", "followee_id")
-        .join(src, "follower_id")
+        hot_key_join(edges.select("follower_id", "followee_id"), src, "follower_id", "src")
         .groupBy("follower_region", "followee_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -286,11 +286,10 @@ def same_hobby_follow_share(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     hobbies = profiles.where(F.col("hobby").isNotNull()).select(
         "user_id", trim_control(F.col("hobby")).alias("hobby")
     )
-    src = hobbies.select(F.col("user_id").alias("follower_id"), F.col("hobby").alias("src_hobby"))
+    src = hobbies.select(F.col("user_id").alias("src"), F.col("hobby").alias("src_hobby"))
     dst = hobbies.select(F.col("user_id").alias("followee_id"), F.col("hobby").alias("dst_hobby"))
     partial = (
-        edges.select("follower_id", "followee_id")
-        .join(src, "follower_id")
+        hot_key_join(edges.select("follower_id", "followee_id"), src, "follower_id", "src")
         .groupBy("src_hobby", "followee_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -600,3 +599,58 @@ LEFT JOIN e r ON r.a = e.b AND r.b = e.a
 WHERE p.region_code <> q.region_code AND p.region_code <> 0 AND q.region_code <> 0
 GROUP BY 1, 2
 """
+
+
+def campaign_accounts(edges: DataFrame, unfollows: DataFrame, k: int = 10) -> DataFrame:
+    """Up to ``k`` accounts whose followers together are many different users.
+
+    Each pick is the account that the most users follow now whom no earlier
+    pick reaches, ties to the smaller id: ``rank``, ``user_id``, ``n_followers``,
+    ``n_new`` and ``n_reached``.  It ends early when nobody new is left.
+
+    A round counts the follows that are left per account and drops those of
+    the users it reached, so the rows shrink from round to round; the driver sees
+    one row a round."""
+    follows = materialize(current_follows(edges, unfollows).select(F.col("followee_id").alias("user_id"), "follower_id"))
+    picks, reached, left = [], 0, follows
+    while len(picks) < k:
+        best = count_by(left, "user_id", "n_new").orderBy(F.desc("n_new"), "user_id").first()
+        if best is None:
+            break
+        reached += best.n_new
+        picks.append((len(picks) + 1, best.user_id, best.n_new, reached))
+        users = follows.where(F.col("user_id") == best.user_id).select("follower_id")
+        left = materialize(left.join(users, "follower_id", "left_anti"))
+    rows = edges.sparkSession.createDataFrame(picks, "rank int, user_id bigint, n_new bigint, n_reached bigint")
+    sizes = count_by(follows.where(F.col("user_id").isin([p[1] for p in picks])), "user_id", "n_followers")
+    return rows.join(sizes, "user_id").select("rank", "user_id", "n_followers", "n_new", "n_reached")
+
+
+def region_prediction(profiles: DataFrame, edges: DataFrame, homophily: float = 0.3) -> DataFrame:
+    """The region that each profile most likely belongs to, by the regions of
+    those it follows and is followed by; its own region is not used.
+
+    A share ``homophily`` of follows is taken to stay inside a region and the
+    rest to fall on all users alike.  By Bayes' rule, a neighbour from a region
+    then speaks for it the more, the smaller the region is, and the region's size
+    is the prior; without neighbours the most common region wins.  Ties go to
+    the smaller code.  Without any known region the prediction is null."""
+    known = profiles.where("region_code != 0").select("user_id", "region_code")
+    sizes = materialize(known.groupBy("region_code").agg(F.count(F.lit(1)).alias("_size")))
+    total = sizes.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
+    ends = edge_incidence(edges).where("user_id != other_id").select("user_id", "other_id")
+    region_of = known.select(F.col("user_id").alias("_other"), F.col("region_code").alias("region"))
+    votes = hot_key_join(ends, region_of, "other_id", "_other").groupBy("user_id", "region").agg(F.count(F.lit(1)).alias("votes"))
+    # Two regions, as leaving a profile out may change which is the most common.
+    common = [F.lit(r.region_code) for r in sizes.orderBy(F.desc("_size"), "region_code").limit(2).collect()]
+    common = F.array(*common).cast("array<int>")
+    priors = profiles.select("user_id", F.explode(common).alias("region"), F.lit(0).cast("bigint").alias("votes"))
+    scored = votes.unionByName(priors).join(sizes.withColumnRenamed("region_code", "region"), "region")
+    scored = profiles.select("user_id", "region_code").join(scored, "user_id")
+    own = F.coalesce(F.col("region_code") != 0, F.lit(False)).cast("int")
+    others = F.col("_size") - F.coalesce(F.col("region_code") == F.col("region"), F.lit(False)).cast("int")
+    share = (others + 0.5) / (F.lit(total) - own + 1)
+    speaks = F.log((homophily + (1 - homophily) * share) / ((1 - homophily) * share))
+    scored = scored.withColumn("_score", F.log(share) + F.col("votes") * speaks)
+    best = scored.groupBy("user_id").agg(F.max_by("region", F.struct("_score", -F.col("region"))).alias("predicted_region"))
+    return profiles.select("user_id", "region_code").join(best, "user_id", "left")

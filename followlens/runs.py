@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import follows, graph, loads, profiles, text, visits
+from .plans import follows, graph, loads, posts, profiles, text, visits
 from .session import new_work_dir
 from .sources import reports
 from .sources.tables import TableSet
@@ -417,6 +417,26 @@ def run_current_follows(spark: SparkSession, folder: str) -> DataFrame:
     return follows.current_follows(t.follow_edges, t.unfollow_events)
 
 
+def run_campaign_accounts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    t = _t(spark, folder)
+    return follows.campaign_accounts(t.follow_edges, t.unfollow_events, k)
+
+
+def run_region_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return follows.region_prediction(t.user_profiles, t.follow_edges)
+
+
+def run_home_feed(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    t = _t(spark, folder)
+    return posts.home_feed(t.follow_edges, t.unfollow_events, t.user_posts, k)
+
+
+def run_post_impact(spark: SparkSession, folder: str, window: int = 720) -> DataFrame:
+    t = _t(spark, folder)
+    return posts.post_impact(t.user_posts, t.page_visits, t.follow_edges, window)
+
+
 def run_follower_churn(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return follows.follower_churn(t.follow_edges, t.unfollow_events)

@@ -7,14 +7,14 @@ import pytest
 
 from followlens import jobs as batch
 from followlens import runs
-from followlens.plans import follows, graph, loads, profiles, text, visits
+from followlens.plans import follows, graph, loads, posts, profiles, text, visits
 from followlens.sources import delimited
 from followlens.streaming import jobs
 
 from .compare import assert_same_rows
 from .conftest import duck_for
 
-MODULES = [profiles, follows, visits, graph, text, loads, delimited, runs, jobs, batch]
+MODULES = [profiles, follows, posts, visits, graph, text, loads, delimited, runs, jobs, batch]
 RUNNERS = [runs, jobs, batch]
 
 
