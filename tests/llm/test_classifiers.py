@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+from math import log
+
+import numpy as np
+
 from followlens.llm import neighbour_quality, weak_toxicity
 
 from .rows import ODD_TEXTS, documents, prose
@@ -45,3 +49,34 @@ def test_without_examples_and_rows(spark):
         model = fit(docs, none)
         assert docs.select(score(docs, model)("text").alias("s")).where("s between 0 and 1").count() == 2
         assert documents(spark, []).select(score(docs, model)("text")).count() == 0
+
+
+def test_votes_equal_a_plain_neighbour_search():
+    draw = np.random.default_rng(3)
+    counts = draw.poisson(0.3, (70, neighbour_quality.TERMS + 1)).astype(np.float32)
+    weights, projection = draw.random(counts.shape[1]).astype(np.float32), draw.normal(size=(counts.shape[1], 8)).astype(np.float32)
+    labels = draw.integers(0, 2, 40).astype(float)
+    model = neighbour_quality.NeighbourModel(weights, projection, np.zeros((0, 8)), labels, 0.4)
+    model.vectors = model.embed(counts[:40])
+
+    def vector(row: np.ndarray) -> np.ndarray:
+        row = np.log1p(row) * weights
+        row = row / np.linalg.norm(row) @ projection
+        return row / np.linalg.norm(row)
+
+    for row, score in zip(counts[40:], model.votes(counts[40:], 5), strict=True):
+        near = sorted(((float(vector(row) @ vector(c)), y) for c, y in zip(counts[:40], labels, strict=True)), reverse=True)[:5]
+        mass = [max(0.0, s) ** 4 for s, _ in near]
+        assert abs(score - (sum(m * y for m, (_, y) in zip(mass, near, strict=True)) + 0.4) / (sum(mass) + 1)) < 1e-4
+
+
+def test_posterior_labels_come_close_to_bayes_rule():
+    draw = np.random.default_rng(4)
+    toxic, rates = draw.random(6000) < 0.3, [(0.8, 0.02), (0.6, 0.05), (0.7, 0.01), (0.5, 0.03)]
+    votes = np.stack([np.where(toxic, draw.random(6000) < a, draw.random(6000) < b) for a, b in rates], axis=1).astype(float)
+    posterior, _, discount = weak_toxicity.label_model(np.column_stack((votes, votes[:, 3])), 0.3)
+    # Bayes' rule with the true rates, for voters that abstain unless they fire.
+    silent = ~votes.any(axis=1) * sum(log((1 - a) / (1 - b)) for a, b in rates)
+    odds = log(0.3 / 0.7) + silent + votes @ [log(a / b) for a, b in rates]
+    assert ((posterior >= 0.5) == toxic).mean() > ((odds >= 0) == toxic).mean() - 0.02
+    assert discount[3] == discount[4] < discount[:3].min()  # voters that repeat each other count less
