@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import follows, graph, loads, posts, profiles, text, visits
+from .plans import follows, graph, loads, posts, profiles, robots, text, visits
 from .session import new_work_dir
 from .sources import reports
 from .sources.tables import TableSet
@@ -422,6 +422,11 @@ def run_campaign_accounts(spark: SparkSession, folder: str, k: int = 10) -> Data
     return follows.campaign_accounts(t.follow_edges, t.unfollow_events, k)
 
 
+def run_robot_accounts(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    t = _t(spark, folder)
+    return robots.robot_accounts(t.page_visits, t.follow_edges, t.unfollow_events, t.user_posts, k)
+
+
 def run_region_prediction(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return follows.region_prediction(t.user_profiles, t.follow_edges)
