@@ -41,6 +41,8 @@ _ROOT = np.uint64(0x9E3779B97F4A7C15)
 _BITS, _PAGE = 26, 1 << 15
 _BLOCK = 1 << 15
 HOT = _BLOCK
+# Pieces find their matches by two hashes, 96 bits: by one of 64 some of 10 ** 12 pieces would get those of others.
+_CHECK = "hash(piece, at) AS check"
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -160,13 +162,13 @@ def _bucket(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     leading bytes."""
 
     def done(rows: pa.Table) -> pa.RecordBatch:
-        mark, piece, at, n = (rows[c].combine_chunks() for c in ("mark", "piece", "at", "n"))
+        mark, check, piece, at, n = (rows[c].combine_chunks() for c in ("mark", "check", "piece", "at", "n"))
         at = at.to_numpy().astype(np.int64)
         least, largest = repeated_offsets(piece.to_pylist(), at, n.to_numpy())
         some = np.flatnonzero(least >= 0)
         return pa.record_batch(
-            [mark.take(pa.array(some)), pa.array((at - largest)[some]), pa.array((at - least + LENGTH)[some])],
-            names=["mark", "first", "last"],
+            [mark.take(pa.array(some)), check.take(pa.array(some)), pa.array((at - largest)[some]), pa.array((at - least + LENGTH)[some])],
+            names=["mark", "check", "first", "last"],
         )
 
     held = None
@@ -206,11 +208,11 @@ without.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Ar
 def hot_matches(merged: DataFrame) -> DataFrame:
     """What buckets find, for suffixes with very frequent leading bytes: the
     strings of every distinct piece are hashed and counted."""
-    strings = merged.select("mark", "piece", "n", F.explode(F.sequence(F.lit(0), F.length("piece") - LENGTH)).alias("i"))
-    strings = strings.select("mark", "n", "i", F.xxhash64(F.expr(f"substring(piece, i + 1, {LENGTH})")).alias("string"))
+    strings = merged.select("mark", F.expr(_CHECK), "piece", "n", F.explode(F.sequence(F.lit(0), F.length("piece") - LENGTH)).alias("i"))
+    strings = strings.select("mark", "check", "n", "i", F.xxhash64(F.expr(f"substring(piece, i + 1, {LENGTH})")).alias("string"))
     repeated = strings.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string")
     ends = F.min("i").cast("bigint").alias("first"), (F.max("i") + LENGTH).cast("bigint").alias("last")
-    return strings.join(repeated, "string").groupBy("mark").agg(*ends)
+    return strings.join(repeated, "string").groupBy("mark", "check").agg(*ends)
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -265,14 +267,14 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = found.withColumn("mark", F.xxhash64("piece", "at"))
     merged = lambda own: own.groupBy("mark", "piece", "at").agg(F.count(F.lit(1)).alias("n"))
     lead = F.expr(f"substring(piece, at + 1, {GRAM})")
-    buckets = merged(found.where("not hot")).withColumn("lead", lead).repartitionByRange("lead").sortWithinPartitions("lead")
-    matches = buckets.mapInArrow(_bucket, "mark bigint, first bigint, last bigint")
+    buckets = merged(found.where("not hot")).withColumn("lead", lead).repartitionByRange("lead").sortWithinPartitions("lead").select("*", F.expr(_CHECK))
+    matches = buckets.mapInArrow(_bucket, "mark bigint, check int, first bigint, last bigint")
     if any_hot:
         matches = matches.unionByName(hot_matches(materialize(merged(found.where("hot")))))
     matches = materialize(matches)
     spans = (
-        found.select("_at", "start", "mark")
-        .join(matches, "mark")
+        found.select("_at", "start", "mark", F.expr(_CHECK))
+        .join(matches, ["mark", "check"])
         .select("_at", F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")).alias("span"))
         .groupBy("_at")
         .agg(F.collect_list("span").alias("spans"))

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from followlens.llm import repeated_text
 
@@ -40,6 +41,15 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, hot):
     assert got == expected
 
 
+def test_texts_keep_their_bytes_when_hashes_collide(spark, monkeypatch):
+    real = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.pmod(real(*columns), F.lit(2)))
+    # All texts repeat some bytes, and each also holds others that no text repeats.
+    texts = [prose(s // 2, 60) + prose(50 + s, 60) + "ab" * (99 + s % 3) for s in range(12)]
+    rows = repeated_text.remove_repeated(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows] == brute_force(texts)
+
+
 def test_long_texts_are_cut_into_blocks(spark):
     long = prose(5, 400_000)
     texts = [long, "x" + long[1_500_000:1_501_000] + "y"]
