@@ -34,14 +34,10 @@ def _rhythm(visits: DataFrame, edges: DataFrame, posts: DataFrame) -> DataFrame:
     """The habits that show in the hours of all actions.  Once these are counted
     per account and hour, an account has at most as many rows as the clock has
     hours, and all later steps share one partitioning by account."""
-    sources = [(visits, "action_id", "actor_id", "action_time"), (edges, "follow_id", "follower_id", "follow_time"), (posts, "post_id", "author_id", "post_time")]
-    actions = [
-        df.select(F.col(user).alias("user_id"), F.col(hour).alias("hour"), F.lit(kind).alias("kind"), F.col(key).alias("id"))
-        for kind, (df, key, user, hour) in enumerate(sources)
-    ]
-    # The visit log repeats rows that were delivered twice.
-    once = reduce(DataFrame.unionAll, actions).where("hour is not null").distinct()
-    hours = once.groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n")).repartition("user_id")
+    once = visits.select("action_id", "actor_id", "action_time").distinct()  # the log repeats rows that were delivered twice
+    sources = [(once, "actor_id", "action_time"), (edges, "follower_id", "follow_time"), (posts, "author_id", "post_time")]
+    actions = reduce(DataFrame.unionAll, [df.select(F.col(user).alias("user_id"), F.col(hour).alias("hour")) for df, user, hour in sources])
+    hours = actions.where("hour is not null").groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n")).repartition("user_id")
     in_order = Window.partitionBy("user_id").orderBy("hour")
     hours = hours.withColumn("pause", F.col("hour") - F.lag("hour").over(in_order))
     hours = hours.withColumn("before", F.lag("pause").over(in_order))
