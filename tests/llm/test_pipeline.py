@@ -20,8 +20,9 @@ def test_each_stage_decides_and_clean_texts_stay(spark, tmp_path):
     spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     docs, columns = spark.read.parquet(f"{folder}/documents.parquet"), None
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stage(spark, docs, folder)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, folder).write.parquet(f"{folder}/{name}")  # rows keep their ids in stored tables only
+        docs = spark.read.parquet(f"{folder}/{name}")
         columns = columns or docs.columns
         assert docs.columns == columns
     kept = {r.doc_id: r for r in docs.collect()}
