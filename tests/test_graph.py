@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from followlens.operators import two_steps
 from followlens.operators.iterative import StoredLinks
 from followlens.plans import graph
 from followlens.schemas import FOLLOW_EDGES, nullable
@@ -164,6 +165,18 @@ def test_two_hop_reach_same_without_broadcast(spark, edges):
     assert hub_fan[5002] == (31, 30 + 1)
 
 
+def test_paths_are_counted_where_follows_meet(edges):
+    # A join on the middle user would make a row of every two-step path.
+    found = graph.follow_recommendations(edges)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_paths_counted_in_parts(edges):
+    # With 50 paths at a time, most users have more than fit in one go.
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(two_steps.recommendations(edges, 7, 50)) == rows(two_steps.recommendations(edges, 7))
+
+
 def test_label_propagation_properties(spark, edges, pairs):
     got = {r.user_id: r.community_id for r in graph.label_propagation_communities(edges).collect()}
     vertices = {v for p in pairs for v in p}
