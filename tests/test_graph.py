@@ -167,13 +167,14 @@ def test_two_hop_reach_same_without_broadcast(spark, edges):
 
 def test_paths_are_counted_where_follows_meet(edges):
     # A join on the middle user would make a row of every two-step path.
-    found = graph.follow_recommendations(edges)
-    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    for found in (graph.two_hop_reach(edges), graph.follow_recommendations(edges)):
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_paths_counted_in_parts(edges):
     # With 50 paths at a time, most users have more than fit in one go.
     rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(two_steps.reach(edges, 50)) == rows(two_steps.reach(edges))
     assert rows(two_steps.recommendations(edges, 7, 50)) == rows(two_steps.recommendations(edges, 7))
 
 
