@@ -21,6 +21,7 @@ pieces (:class:`StoredLinks`), and its state meets each piece.
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,8 @@ from .graph import both_directions, distinct_arcs, graph_vertices, undirected_ed
 
 
 FRONTIERS = 16
+#: Follow rows per partition that PageRank keeps, at most.
+BLOCK_ROWS = 8_000_000
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -43,9 +46,23 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _cut_by(df: DataFrame, key: str, n: int) -> DataFrame:
-    """Hash partition ``df`` on ``key`` into ``n`` parts, then checkpoint."""
-    return _cut(df.repartition(n, key))
+def _cut_in_place(df: DataFrame) -> DataFrame:
+    """As :func:`_cut`, for a result whose partitioning later joins rely on.
+
+    Spark forgets how the result of an adaptive plan is partitioned, and would
+    shuffle it again for every join, so this plan is not adaptive."""
+    conf, name = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    adaptive = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return _cut(df)
+    finally:
+        conf.set(name, adaptive)
+
+
+def _cut_by(df: DataFrame, n: int, *keys: str) -> DataFrame:
+    """Hash partition ``df`` on ``keys`` into ``n`` parts, then checkpoint."""
+    return _cut_in_place(df.repartition(n, *keys))
 
 
 class StoredLinks:
@@ -54,22 +71,23 @@ class StoredLinks:
 
     Vertices with over an ``n``-th of all links, fewer than ``n``, have them
     cut into pieces of about that size; without such vertices there are no
-    pieces, and joins are by the vertex alone."""
+    pieces, and joins are by the vertex alone.  ``sizes`` has each vertex's
+    number of ``_links``."""
 
     def __init__(self, links: DataFrame, key: str, n: int):
         self.key, self.on = key, [key]
-        sizes = _cut(links.groupBy(key).agg(F.count(F.lit(1)).alias("_links")))
+        self.sizes = sizes = _cut(links.groupBy(key).agg(F.count(F.lit(1)).alias("_links")))
         most = max(1, -(-(sizes.agg(F.sum("_links")).first()[0] or 0) // n))
         hot = sizes.where(F.col("_links") > most).select(key, F.ceil(F.col("_links") / most).cast("int").alias("_pieces"))
         rows = [tuple(r) for r in hot.collect()]
         if not rows:
-            self.links = _cut_by(links, key, n)
+            self.links = _cut_by(links, n, key)
             return
         self.on = [key, "_piece"]
         self.hot = F.broadcast(links.sparkSession.createDataFrame(rows, f"{key} bigint, _pieces int"))
         piece = F.pmod(F.xxhash64(*links.columns), F.coalesce("_pieces", F.lit(1))).cast("int")
         marked = links.join(self.hot, key, "left").withColumn("_piece", piece).drop("_pieces")
-        self.links = _cut(marked.repartition(n, *self.on))
+        self.links = _cut_by(marked, n, *self.on)
 
     def join(self, state: DataFrame) -> DataFrame:
         """All links with the row of ``state`` that has the same ``key``."""
@@ -132,38 +150,32 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> Data
     """PageRank over distinct follow pairs of different users, with the rank
     of vertices without outgoing edges spread evenly over all vertices.
 
-    Power iteration: each round joins arcs (weighted by 1/out-degree) with
-    the ranks of their sources and sums the contributions per target, a
-    partially aggregated shuffle even for the most-followed user.  It stops
+    Power iteration: each round joins arcs with their sources' ranks, divided
+    by out-degree, and sums the contributions per target.  These are summed in
+    each partition before they move, so arcs are kept in few, large partitions:
+    at most one row per vertex and partition is shuffled.  It stops
     when no rank moves by more than ``tol`` relative to its value; the error
     left is then about ``tol * damping / (1 - damping)`` relative.
     """
-    arcs = distinct_arcs(edges)
-    out_deg = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    parts = _partitions(edges)
-    weighted = StoredLinks(
-        arcs.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")), "src", parts
-    )
-    vertices = graph_vertices(edges)
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+    parts = max(tasks, math.ceil(edges.count() / BLOCK_ROWS))
+    follows = StoredLinks(distinct_arcs(edges), "src", parts)
+    vertices, out_deg = graph_vertices(edges), follows.sizes
     base = vertices.join(out_deg, vertices["user_id"] == out_deg["src"], "left").select(
-        "user_id", F.coalesce("out", F.lit(0)).alias("out")
+        "user_id", F.coalesce("_links", F.lit(0)).alias("out")
     )
     base = _cut(base)
     n = base.count()
     if n == 0:
         return base.select("user_id", F.lit(0.0).alias("rank"))
-    ranks = _cut_by(base.select("user_id", "out", F.lit(1.0 / n).alias("rank")), "user_id", parts)
+    ranks = _cut_by(base.select("user_id", "out", F.lit(1.0 / n).alias("rank")), parts, "user_id")
     teleport = (1.0 - damping) / n
     dangling_rank = F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0))
     dangling = ranks.agg(dangling_rank).first()[0]
     delta = 1.0
     while delta >= tol:
-        src_rank = ranks.select(F.col("user_id").alias("src"), F.col("rank").alias("r"))
-        contrib = (
-            weighted.join(src_rank)
-            .groupBy("dst")
-            .agg(F.sum(F.col("r") * F.col("w")).alias("c"))
-        )
+        share = ranks.where("out > 0").select(F.col("user_id").alias("src"), (F.col("rank") / F.col("out")).alias("r"))
+        contrib = follows.join(share).groupBy("dst").agg(F.sum("r").alias("c")).repartition(parts, "dst")
         new = ranks.join(contrib, ranks["user_id"] == contrib["dst"], "left").select(
             "user_id",
             "out",
@@ -173,7 +185,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> Data
                 + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(float(n)))
             ).alias("rank"),
         )
-        new = _cut(new)
+        new = _cut_in_place(new)
         # One pass over the new ranks gives both the stopping test and the
         # dangling rank of the next round.
         delta, dangling = new.agg(
@@ -222,7 +234,7 @@ def label_propagation(edges: DataFrame) -> DataFrame:
     """
     n = _partitions(edges)
     links = StoredLinks(both_directions(undirected_edges(edges)), "dst", n)
-    labels = _cut_by(graph_vertices(edges).select("user_id", F.col("user_id").alias("label")), "user_id", n)
+    labels = _cut_by(graph_vertices(edges).select("user_id", F.col("user_id").alias("label")), n, "user_id")
     labels, moved = labels.withColumn("old", F.lit(None).cast("bigint")), True
     while moved:
         neighbour = labels.select(F.col("user_id").alias("dst"), F.col("label").alias("nl"))
@@ -236,7 +248,7 @@ def label_propagation(edges: DataFrame) -> DataFrame:
             F.col("label").alias("old"),
             F.col("old").alias("older"),
         )
-        step = _cut(step)
+        step = _cut_in_place(step)
         differs = lambda c: F.coalesce(F.max(~F.col("label").eqNullSafe(F.col(c))), F.lit(False))
         moved = all(step.agg(differs("old"), differs("older")).first())
         labels = step.select("user_id", "label", "old")

@@ -212,6 +212,16 @@ def test_links_of_a_hot_vertex_are_cut(spark):
     assert "dst" not in "".join(line for line in plan.split("\n") if "Exchange hashpartitioning" in line)
 
 
+def test_stored_links_stay_in_place(spark):
+    links = spark.range(2000).selectExpr("id % 500 as src", "id as dst")
+    stored = StoredLinks(links, "src", 16)
+    joined = stored.join(links.select("src").distinct().hint("merge").repartition(16, "src"))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and joined.count() == 2000
+    # Only the state is dealt out, by its own distinct step and for the join.
+    assert "Exchange" not in plan[plan.index("SortMergeJoin"):].split("Scan ExistingRDD")[0]
+
+
 def test_hop_distance_on_a_long_chain(spark):
     chain = _edges(spark, [(n + 1, n) for n in range(1, 40)])
     assert {r.user_id: r.hops for r in graph.hop_distance_to_user(chain, 1).collect()} == {n: n - 1 for n in range(1, 41)}
